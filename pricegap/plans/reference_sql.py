@@ -1,0 +1,584 @@
+"""Reference SQL (DuckDB dialect) stating what each dataset returns.
+
+These are independent, single-machine formulations of the datasets in plain
+SQL over the bronze tables registered as views under their own names.  The
+test-suite runs them in DuckDB and compares the results with the Spark plans;
+they are never used by the Spark code itself.
+
+Conventions: ``timezone('UTC', ts)`` gives the UTC wall clock of an instant,
+so casting it to DATE yields the UTC day; JSON text that ``json_valid``
+rejects is read as NULL; ``İ`` is expanded to ``i`` + combining dot before
+``lower`` so that lower-casing follows the full Unicode mapping.
+"""
+
+from __future__ import annotations
+
+# --- shared building blocks (CTE bodies) ---------------------------------------------------
+
+# Decimal odds to implied probability, NULL for NULL or zero odds.
+_IMPLIED = "CASE WHEN {p} = 0 THEN NULL ELSE 1.0 / {p} END"
+
+# Matching key of a team name: edge Unicode spaces removed, full lower-case.
+_TEAM_KEY = ("lower(replace(regexp_replace({t}, '^\\p{{Zs}}+|\\p{{Zs}}+$', '', 'g'), "
+             "'İ', 'i̇'))")
+
+_UTC_DATE = "CAST(timezone('UTC', {ts}) AS DATE)"
+
+_PLAIN_NUMBER = "'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?'"
+
+_PRICE = ("CASE WHEN regexp_full_match({x}, " + _PLAIN_NUMBER + ") "
+          "THEN TRY_CAST({x} AS DOUBLE) END")
+
+_JSON_ITEM = "json_extract_string(CASE WHEN json_valid({t}) THEN {t} END, '$[{i}]')"
+
+NESTED_QUOTES_CTE = f"""
+nested_quotes AS (
+    SELECT e.snapshot_ts, e.sport_key_requested AS sport_key, e.home_team, e.away_team,
+           bk.key AS bookmaker, mk.key AS market_type, oc.name AS outcome_name,
+           oc.price AS decimal_odds,
+           {_IMPLIED.format(p='oc.price')} AS implied_probability
+    FROM odds_events e, unnest(e.bookmakers) AS t1(bk), unnest(bk.markets) AS t2(mk),
+         unnest(mk.outcomes) AS t3(oc)
+)"""
+
+SPLIT_QUOTES_CTE = f"""
+split_quotes AS (
+    SELECT r.snapshot_ts, r.sport_key_requested AS sport_key, r.home_team, r.away_team,
+           b.key AS bookmaker, m.key AS market_type, o.name AS outcome_name,
+           o.price AS decimal_odds,
+           {_IMPLIED.format(p='o.price')} AS implied_probability
+    FROM odds_outcomes o
+    JOIN odds_book_markets m ON o._dlt_parent_id = m._dlt_id
+    JOIN odds_bookmakers b ON m._dlt_parent_id = b._dlt_id
+    JOIN odds_roots r ON b._dlt_parent_id = r._dlt_id
+)"""
+
+QUOTES_CTE = f"""{NESTED_QUOTES_CTE},{SPLIT_QUOTES_CTE},
+quotes AS (
+    SELECT * FROM split_quotes WHERE decimal_odds > 1.0
+    UNION ALL
+    SELECT * FROM nested_quotes WHERE decimal_odds > 1.0
+)"""
+
+MARKETS_CTE = f"""
+open_binary AS (
+    SELECT *,
+           {_JSON_ITEM.format(t='outcome_prices', i=0)} AS yes_text,
+           {_JSON_ITEM.format(t='outcome_prices', i=1)} AS no_text
+    FROM market_snapshots
+    WHERE active AND NOT closed AND outcomes = '["Yes", "No"]'
+),
+parsed AS (
+    SELECT *,
+           {_PRICE.format(x='yes_text')} AS yes_price,
+           {_PRICE.format(x='no_text')} AS no_price,
+           {_JSON_ITEM.format(t='outcomes', i=0)} AS outcome_yes_label,
+           nullif(regexp_extract(question, 'Will (.+) win the 2026 FIFA World Cup', 1), '')
+               AS world_cup_team
+    FROM open_binary
+),
+markets AS (
+    SELECT snapshot_ts, question, slug, end_date, volume_num, outcome_yes_label,
+           yes_price, no_price, world_cup_team, id
+    FROM parsed WHERE yes_price IS NOT NULL
+)"""
+
+FAIR_CTE = """
+book AS (
+    SELECT snapshot_ts, outcome_name AS team, implied_probability AS raw_prob,
+           sum(implied_probability) OVER (PARTITION BY snapshot_ts) AS total
+    FROM quotes
+    WHERE sport_key = 'soccer_fifa_world_cup_winner' AND bookmaker = 'draftkings'
+      AND market_type = 'outrights'
+),
+fair AS (
+    SELECT snapshot_ts, team, raw_prob,
+           CASE WHEN total = 0 THEN NULL ELSE raw_prob / total END AS fair_prob
+    FROM book
+)"""
+
+BOOK_DAILY_CTE = f"""
+book_daily AS (
+    SELECT {_UTC_DATE.format(ts='snapshot_ts')} AS snapshot_date, team,
+           avg(fair_prob) AS book_prob, avg(raw_prob) AS raw_prob
+    FROM fair GROUP BY 1, 2
+)"""
+
+MARKET_DAILY_CTE = f"""
+market_daily AS (
+    SELECT {_UTC_DATE.format(ts='snapshot_ts')} AS snapshot_date, world_cup_team AS team,
+           avg(yes_price) AS market_prob
+    FROM markets WHERE world_cup_team IS NOT NULL GROUP BY 1, 2
+)"""
+
+GOLD_CTE = f"""{QUOTES_CTE},{MARKETS_CTE},{FAIR_CTE},{BOOK_DAILY_CTE},{MARKET_DAILY_CTE},
+gold AS (
+    SELECT b.snapshot_date, b.team,
+           round(b.book_prob, 4) AS draftkings_prob,
+           round(p.market_prob, 4) AS polymarket_prob,
+           round(b.book_prob - p.market_prob, 4) AS divergence,
+           round(abs(b.book_prob - p.market_prob), 4) AS abs_divergence,
+           round(b.raw_prob - b.book_prob, 4) AS vig_share
+    FROM book_daily b JOIN market_daily p
+      ON b.snapshot_date = p.snapshot_date
+     AND {_TEAM_KEY.format(t='b.team')} = {_TEAM_KEY.format(t='p.team')}
+),
+latest_gold AS (
+    SELECT * FROM gold WHERE snapshot_date = (SELECT max(snapshot_date) FROM gold)
+)"""
+
+_QUOTE_COLS = ("snapshot_ts, sport_key, home_team, away_team, bookmaker, market_type, "
+               "outcome_name, decimal_odds, implied_probability")
+_MARKET_COLS = ("snapshot_ts, question, slug, end_date, volume_num, outcome_yes_label, "
+                "yes_price, no_price, world_cup_team")
+_GOLD_COLS = ("snapshot_date, team, draftkings_prob, polymarket_prob, divergence, "
+              "abs_divergence, vig_share")
+
+# --- silver ---------------------------------------------------------------------------------
+
+FLATTEN_ODDS_SQL = f"WITH {NESTED_QUOTES_CTE} SELECT {_QUOTE_COLS} FROM nested_quotes"
+
+SILVER_ODDS_SQL = (f"WITH {NESTED_QUOTES_CTE} SELECT {_QUOTE_COLS} FROM nested_quotes "
+                   "WHERE decimal_odds > 1.0")
+
+SILVER_ODDS_SPLIT_SQL = (f"WITH {SPLIT_QUOTES_CTE} SELECT {_QUOTE_COLS} FROM split_quotes "
+                         "WHERE decimal_odds > 1.0")
+
+SILVER_ODDS_ALL_HISTORY_SQL = f"WITH {QUOTES_CTE} SELECT {_QUOTE_COLS} FROM quotes"
+
+SILVER_MARKETS_SQL = f"WITH {MARKETS_CTE} SELECT {_MARKET_COLS} FROM markets"
+
+# --- gold -----------------------------------------------------------------------------------
+
+FAIR_PROBABILITIES_SQL = f"WITH {QUOTES_CTE},{FAIR_CTE} SELECT * FROM fair"
+
+DAILY_BOOK_MEAN_SQL = f"WITH {QUOTES_CTE},{FAIR_CTE},{BOOK_DAILY_CTE} SELECT * FROM book_daily"
+
+DAILY_MARKET_MEAN_SQL = f"WITH {MARKETS_CTE},{MARKET_DAILY_CTE} SELECT * FROM market_daily"
+
+DAILY_DIVERGENCE_SQL = f"WITH {GOLD_CTE} SELECT {_GOLD_COLS} FROM gold"
+
+DAILY_DIVERGENCE_BY_BOOKMAKER_SQL = f"""WITH {QUOTES_CTE},{MARKETS_CTE},{MARKET_DAILY_CTE},
+books AS (
+    SELECT snapshot_ts, bookmaker, outcome_name AS team, implied_probability AS raw_prob,
+           sum(implied_probability) OVER (PARTITION BY snapshot_ts, bookmaker) AS total
+    FROM quotes
+    WHERE sport_key = 'soccer_fifa_world_cup_winner' AND market_type = 'outrights'
+      AND bookmaker IS NOT NULL
+),
+books_daily AS (
+    SELECT {_UTC_DATE.format(ts='snapshot_ts')} AS snapshot_date, bookmaker, team,
+           avg(CASE WHEN total = 0 THEN NULL ELSE raw_prob / total END) AS book_prob,
+           avg(raw_prob) AS raw_prob
+    FROM books GROUP BY 1, 2, 3
+)
+SELECT b.snapshot_date, b.bookmaker, b.team,
+       round(b.book_prob, 4) AS book_prob, round(p.market_prob, 4) AS market_prob,
+       round(b.book_prob - p.market_prob, 4) AS divergence,
+       round(abs(b.book_prob - p.market_prob), 4) AS abs_divergence,
+       round(b.raw_prob - b.book_prob, 4) AS vig_share
+FROM books_daily b JOIN market_daily p
+  ON b.snapshot_date = p.snapshot_date
+ AND {_TEAM_KEY.format(t='b.team')} = {_TEAM_KEY.format(t='p.team')}"""
+
+CONSENSUS_FAIR_PROBABILITY_SQL = f"""WITH {QUOTES_CTE},
+books AS (
+    SELECT snapshot_ts, bookmaker, outcome_name AS team, implied_probability AS p,
+           sum(implied_probability) OVER (PARTITION BY snapshot_ts, bookmaker) AS total
+    FROM quotes
+    WHERE sport_key = 'soccer_fifa_world_cup_winner' AND market_type = 'outrights'
+      AND bookmaker IS NOT NULL
+)
+SELECT snapshot_ts, team, count(DISTINCT bookmaker) AS books,
+       avg(CASE WHEN total = 0 THEN NULL ELSE p / total END) AS consensus_prob
+FROM books GROUP BY 1, 2"""
+
+MATCH_FAIR_PROBABILITIES_SQL = f"""WITH {QUOTES_CTE},
+h2h AS (
+    SELECT *, sum(implied_probability) OVER (
+               PARTITION BY snapshot_ts, sport_key, home_team, away_team, bookmaker) AS total
+    FROM quotes WHERE market_type = 'h2h'
+)
+SELECT snapshot_ts, sport_key, home_team, away_team, bookmaker, outcome_name,
+       implied_probability,
+       CASE WHEN total = 0 THEN NULL ELSE implied_probability / total END AS fair_prob
+FROM h2h"""
+
+BOOKMAKER_OVERROUND_SQL = f"""WITH {QUOTES_CTE}
+SELECT snapshot_ts, sport_key, home_team, away_team, bookmaker, market_type,
+       count(*) AS outcomes, sum(implied_probability) AS overround
+FROM quotes GROUP BY 1, 2, 3, 4, 5, 6"""
+
+# --- reports --------------------------------------------------------------------------------
+
+DIVERGENCE_HISTORY_SQL = (f"WITH {GOLD_CTE} SELECT {_GOLD_COLS} FROM gold "
+                          "ORDER BY snapshot_date NULLS LAST, team NULLS LAST")
+
+PRICE_HISTORY_SQL = (f"WITH {MARKETS_CTE} SELECT snapshot_ts, world_cup_team AS team, yes_price "
+                     "FROM markets WHERE world_cup_team IS NOT NULL "
+                     "ORDER BY snapshot_ts NULLS LAST")
+
+TEAM_LIST_SQL = (f"WITH {MARKETS_CTE} SELECT DISTINCT world_cup_team AS team FROM markets "
+                 "WHERE world_cup_team IS NOT NULL ORDER BY team")
+
+_BOARD_CTE = """
+board AS (
+    SELECT bookmaker, outcome_name AS team, implied_probability
+    FROM quotes
+    WHERE sport_key = 'soccer_fifa_world_cup_winner' AND market_type = 'outrights'
+      AND snapshot_ts = (SELECT max(snapshot_ts) FROM quotes
+                         WHERE sport_key = 'soccer_fifa_world_cup_winner')
+)"""
+
+LATEST_BOOKMAKER_BOARD_SQL = f"WITH {QUOTES_CTE},{_BOARD_CTE} SELECT * FROM board"
+
+HEADLINE_METRICS_SQL = f"""WITH {GOLD_CTE},
+top_row AS (
+    SELECT team, abs_divergence FROM latest_gold WHERE abs_divergence IS NOT NULL
+    ORDER BY abs_divergence DESC, team ASC LIMIT 1
+),
+agg AS (
+    SELECT max(snapshot_date) AS latest_date, count(DISTINCT team) AS teams_tracked,
+           avg(vig_share) AS mean_vig
+    FROM latest_gold
+)
+SELECT a.latest_date, a.teams_tracked, t.abs_divergence AS largest_divergence,
+       t.team AS largest_team, a.mean_vig,
+       strftime(a.latest_date, '%d %b %Y') AS latest_label,
+       printf('%.1f pts', t.abs_divergence * 100) AS largest_label,
+       printf('%.1f pts', a.mean_vig * 100) AS mean_vig_label
+FROM agg a LEFT JOIN top_row t ON TRUE"""
+
+SOURCE_COMPARISON_SQL = f"""WITH {GOLD_CTE}
+SELECT team, 'DraftKings (vig-normalized)' AS source, draftkings_prob AS probability
+FROM latest_gold
+UNION ALL
+SELECT team, 'Polymarket' AS source, polymarket_prob AS probability FROM latest_gold
+ORDER BY probability DESC NULLS LAST, team ASC"""
+
+DIVERGENCE_LEADERBOARD_SQL = f"""WITH {GOLD_CTE}
+SELECT team, draftkings_prob, polymarket_prob, divergence FROM latest_gold
+ORDER BY abs_divergence DESC NULLS LAST, team ASC"""
+
+_TOP_CTE = """
+ranked AS (
+    SELECT CAST(row_number() OVER (ORDER BY polymarket_prob DESC NULLS LAST, team ASC) AS INTEGER)
+               AS rank, team, polymarket_prob
+    FROM latest_gold
+)"""
+
+TOP_TEAMS_SQL = f"WITH {GOLD_CTE},{_TOP_CTE} SELECT * FROM ranked WHERE rank <= 4"
+
+PRICE_MOVEMENT_SQL = f"""WITH {GOLD_CTE},{_TOP_CTE}
+SELECT snapshot_ts, world_cup_team AS team, yes_price FROM markets
+WHERE world_cup_team IN (SELECT team FROM ranked WHERE rank <= 4)
+ORDER BY snapshot_ts"""
+
+BOOKMAKER_COMPARISON_SQL = f"""WITH {GOLD_CTE},{_TOP_CTE},{_BOARD_CTE}
+SELECT bookmaker, team, implied_probability FROM board
+WHERE team IN (SELECT team FROM ranked WHERE rank <= 6)"""
+
+TOP_MARKETS_BY_VOLUME_SQL = """
+WITH ranked AS (
+    SELECT snapshot_ts, id, question, volume_num,
+           CAST(row_number() OVER (PARTITION BY snapshot_ts
+                                   ORDER BY volume_num DESC NULLS LAST, id ASC) AS INTEGER) AS rank
+    FROM market_snapshots WHERE active AND NOT closed
+)
+SELECT * FROM ranked WHERE rank <= 300"""
+
+LATEST_MARKET_STATE_SQL = f"""
+WITH latest AS (
+    SELECT m.* FROM market_snapshots m
+    JOIN (SELECT id, max(snapshot_ts) AS ts FROM market_snapshots GROUP BY id) t
+      ON m.id = t.id AND m.snapshot_ts = t.ts
+)
+SELECT id, snapshot_ts, question, volume_num, active, closed,
+       {_PRICE.format(x=_JSON_ITEM.format(t='outcome_prices', i=0))} AS yes_price,
+       {_PRICE.format(x=_JSON_ITEM.format(t='outcome_prices', i=1))} AS no_price
+FROM latest"""
+
+# --- monitoring -----------------------------------------------------------------------------
+
+FEED_HEALTH_SQL = """
+SELECT 'polymarket_markets' AS source, count(*) AS rows, max(snapshot_ts) AS latest_snapshot
+FROM market_snapshots
+UNION ALL
+SELECT 'bookmaker_odds', count(*), max(snapshot_ts)
+FROM (SELECT snapshot_ts FROM odds_events UNION ALL SELECT snapshot_ts FROM odds_roots)"""
+
+SNAPSHOT_SIZES_SQL = f"""WITH {MARKETS_CTE},
+per_ts AS (
+    SELECT snapshot_ts, count(*) AS rows,
+           count(*) FILTER (WHERE active AND NOT closed) AS open_rows
+    FROM market_snapshots GROUP BY 1
+),
+silver AS (
+    SELECT snapshot_ts, count(*) AS silver_rows,
+           count(*) FILTER (WHERE world_cup_team IS NOT NULL) AS team_rows
+    FROM markets GROUP BY 1
+)
+SELECT p.snapshot_ts, p.rows, p.open_rows, coalesce(s.silver_rows, 0) AS silver_rows,
+       coalesce(s.team_rows, 0) AS team_rows, p.open_rows > 300 AS over_cap
+FROM per_ts p LEFT JOIN silver s ON p.snapshot_ts = s.snapshot_ts"""
+
+ODDS_SNAPSHOT_SIZES_SQL = """
+WITH nested_events AS (
+    SELECT snapshot_ts, sport_key_requested, 1 AS events,
+           coalesce(len(bookmakers), 0) AS books,
+           coalesce((SELECT sum(coalesce(len(mk.outcomes), 0))
+                     FROM unnest(bookmakers) AS t1(bk), unnest(bk.markets) AS t2(mk)), 0) AS quotes,
+           coalesce((SELECT count(*)
+                     FROM unnest(bookmakers) AS t1(bk), unnest(bk.markets) AS t2(mk),
+                          unnest(mk.outcomes) AS t3(oc)
+                     WHERE oc.price > 1.0), 0) AS valid_quotes
+    FROM odds_events
+),
+split_books AS (
+    SELECT b._dlt_id, r.snapshot_ts, r.sport_key_requested
+    FROM odds_bookmakers b JOIN odds_roots r ON b._dlt_parent_id = r._dlt_id
+),
+split_outcomes AS (
+    SELECT sb.snapshot_ts, sb.sport_key_requested, o.price
+    FROM odds_outcomes o
+    JOIN odds_book_markets m ON o._dlt_parent_id = m._dlt_id
+    JOIN split_books sb ON m._dlt_parent_id = sb._dlt_id
+),
+split_events AS (
+    SELECT snapshot_ts, sport_key_requested, 1 AS events, 0 AS books, 0 AS quotes,
+           0 AS valid_quotes FROM odds_roots
+    UNION ALL
+    SELECT snapshot_ts, sport_key_requested, 0, 1, 0, 0 FROM split_books
+    UNION ALL
+    SELECT snapshot_ts, sport_key_requested, 0, 0, 1, CASE WHEN price > 1.0 THEN 1 ELSE 0 END
+    FROM split_outcomes
+),
+all_events AS (SELECT * FROM nested_events UNION ALL SELECT * FROM split_events)
+SELECT snapshot_ts, sport_key_requested, sum(events) AS events, sum(books) AS books,
+       sum(quotes) AS quotes, sum(valid_quotes) AS valid_quotes
+FROM all_events GROUP BY 1, 2"""
+
+DAILY_MARKET_PRICES_SQL = f"""WITH {MARKETS_CTE}
+SELECT {_UTC_DATE.format(ts='snapshot_ts')} AS snapshot_date, id, count(*) AS snapshots,
+       avg(yes_price) AS mean_yes, min(yes_price) AS min_yes, max(yes_price) AS max_yes
+FROM markets GROUP BY 1, 2"""
+
+SPLIT_LAYOUT_ORPHANS_SQL = """
+WITH reach_books AS (
+    SELECT b._dlt_id FROM odds_bookmakers b WHERE b._dlt_parent_id IN (SELECT _dlt_id FROM odds_roots)
+),
+reach_markets AS (
+    SELECT m._dlt_id FROM odds_book_markets m
+    WHERE m._dlt_parent_id IN (SELECT _dlt_id FROM reach_books)
+)
+SELECT 'odds_bookmakers' AS table_name, count(*) AS rows,
+       count(*) FILTER (WHERE _dlt_parent_id IS NULL
+                        OR _dlt_parent_id NOT IN (SELECT _dlt_id FROM odds_roots)) AS orphans,
+       count(*) FILTER (WHERE _dlt_parent_id IS NULL
+                        OR _dlt_parent_id NOT IN (SELECT _dlt_id FROM odds_roots)) AS lost
+FROM odds_bookmakers
+UNION ALL
+SELECT 'odds_book_markets', count(*),
+       count(*) FILTER (WHERE _dlt_parent_id IS NULL
+                        OR _dlt_parent_id NOT IN (SELECT _dlt_id FROM odds_bookmakers)),
+       count(*) FILTER (WHERE _dlt_parent_id IS NULL
+                        OR _dlt_parent_id NOT IN (SELECT _dlt_id FROM reach_books))
+FROM odds_book_markets
+UNION ALL
+SELECT 'odds_outcomes', count(*),
+       count(*) FILTER (WHERE _dlt_parent_id IS NULL
+                        OR _dlt_parent_id NOT IN (SELECT _dlt_id FROM odds_book_markets)),
+       count(*) FILTER (WHERE _dlt_parent_id IS NULL
+                        OR _dlt_parent_id NOT IN (SELECT _dlt_id FROM reach_markets))
+FROM odds_outcomes"""
+
+SELECT_REQUESTED_MARKETS_SQL = """
+SELECT e.* FROM odds_events e
+WHERE EXISTS (SELECT 1 FROM request_plan p
+              WHERE p.sport_key = e.sport_key_requested AND p.market = e.market_requested)"""
+
+# --- quality --------------------------------------------------------------------------------
+
+PROBABILITY_VIOLATIONS_SQL = (f"WITH {QUOTES_CTE} SELECT {_QUOTE_COLS} FROM quotes "
+                              "WHERE implied_probability <= 0 OR implied_probability >= 1")
+
+MARKET_PRICE_VIOLATIONS_SQL = (f"WITH {MARKETS_CTE} SELECT {_MARKET_COLS} FROM markets "
+                               "WHERE yes_price < 0 OR yes_price > 1 "
+                               "OR yes_price + no_price < 0.95 OR yes_price + no_price > 1.05")
+
+_NULLS_CTE = f"""{GOLD_CTE},
+nulls AS (
+    SELECT 'silver_odds' AS model, 'snapshot_ts' AS column_name,
+           count(*) FILTER (WHERE snapshot_ts IS NULL) AS nulls FROM quotes
+    UNION ALL SELECT 'silver_odds', 'bookmaker', count(*) FILTER (WHERE bookmaker IS NULL) FROM quotes
+    UNION ALL SELECT 'silver_odds', 'decimal_odds',
+                     count(*) FILTER (WHERE decimal_odds IS NULL) FROM quotes
+    UNION ALL SELECT 'silver_odds', 'implied_probability',
+                     count(*) FILTER (WHERE implied_probability IS NULL) FROM quotes
+    UNION ALL SELECT 'silver_markets', 'snapshot_ts',
+                     count(*) FILTER (WHERE snapshot_ts IS NULL) FROM markets
+    UNION ALL SELECT 'silver_markets', 'question', count(*) FILTER (WHERE question IS NULL) FROM markets
+    UNION ALL SELECT 'silver_markets', 'yes_price', count(*) FILTER (WHERE yes_price IS NULL) FROM markets
+    UNION ALL SELECT 'gold_divergence', 'team', count(*) FILTER (WHERE team IS NULL) FROM gold
+    UNION ALL SELECT 'gold_divergence', 'draftkings_prob',
+                     count(*) FILTER (WHERE draftkings_prob IS NULL) FROM gold
+    UNION ALL SELECT 'gold_divergence', 'polymarket_prob',
+                     count(*) FILTER (WHERE polymarket_prob IS NULL) FROM gold
+    UNION ALL SELECT 'gold_divergence', 'divergence',
+                     count(*) FILTER (WHERE divergence IS NULL) FROM gold
+)"""
+
+NULL_COUNTS_SQL = f"WITH {_NULLS_CTE} SELECT model, column_name, nulls FROM nulls"
+
+QUALITY_REPORT_SQL = f"""WITH {_NULLS_CTE},
+checks AS (
+    SELECT model, 'not_null_' || column_name AS "check", nulls AS failures FROM nulls
+    UNION ALL
+    SELECT 'silver_odds', 'probabilities_valid', count(*) FROM quotes
+    WHERE implied_probability <= 0 OR implied_probability >= 1
+    UNION ALL
+    SELECT 'silver_markets', 'polymarket_prices_valid', count(*) FROM markets
+    WHERE yes_price < 0 OR yes_price > 1 OR yes_price + no_price < 0.95
+       OR yes_price + no_price > 1.05
+)
+SELECT model, "check", failures, failures = 0 AS passed FROM checks"""
+
+# --- landing --------------------------------------------------------------------------------
+
+_DISTINCT_RESPONSES = "(SELECT DISTINCT ON (response_id) * FROM landed_responses)"
+
+TRIAGE_RESPONSES_SQL = f"""
+SELECT response_id, source, status,
+       CASE WHEN source = 'odds' AND status IN (404, 422) THEN 'skip'
+            WHEN status >= 400 THEN 'fail' ELSE 'load' END AS action,
+       CASE WHEN source = 'odds' AND status IN (404, 422) THEN left(body, 120) END AS reason
+FROM {_DISTINCT_RESPONSES}"""
+
+_HEADER = ("coalesce(list_filter(map_entries(headers), lambda e: lower(e.key) = '{h}')[1].value, "
+           "'?')")
+
+QUOTA_USAGE_SQL = f"""
+SELECT response_id, CAST(snapshot_ts AS TIMESTAMPTZ) AS snapshot_ts, sport_key,
+       {_HEADER.format(h='x-requests-used')} AS credits_used,
+       {_HEADER.format(h='x-requests-remaining')} AS credits_remaining
+FROM {_DISTINCT_RESPONSES}
+WHERE source = 'odds' AND status < 400"""
+
+_LOADABLE_CTE = f"""
+responses AS {_DISTINCT_RESPONSES},
+failed_runs AS (
+    SELECT DISTINCT source, snapshot_ts FROM responses
+    WHERE status >= 400 AND NOT (source = 'odds' AND status IN (404, 422))
+),
+loadable AS (
+    SELECT r.* FROM responses r
+    WHERE r.status = 200
+      AND NOT EXISTS (SELECT 1 FROM failed_runs f
+                      WHERE f.source = r.source AND f.snapshot_ts = r.snapshot_ts)
+)"""
+
+_MARKET_RECORDS_CTE = f"""{_LOADABLE_CTE},
+market_pages AS (
+    SELECT CAST(snapshot_ts AS TIMESTAMPTZ) AS snapshot_ts,
+           CASE WHEN json_valid(body) THEN CAST(body AS JSON) END AS body
+    FROM loadable WHERE source = 'markets'
+),
+market_records AS (
+    SELECT p.snapshot_ts, rec FROM market_pages p, unnest(CAST(p.body AS JSON[])) AS t(rec)
+),
+loaded_markets AS (
+    SELECT rec ->> 'id' AS id, snapshot_ts, rec ->> 'question' AS question,
+           rec ->> 'slug' AS slug, rec ->> 'eventSlug' AS event_slug,
+           TRY_CAST(rec ->> 'endDate' AS TIMESTAMPTZ) AS end_date,
+           TRY_CAST(rec ->> 'volumeNum' AS DOUBLE) AS volume_num,
+           TRY_CAST(rec ->> 'liquidityNum' AS DOUBLE) AS liquidity_num,
+           TRY_CAST(rec ->> 'active' AS BOOLEAN) AS active,
+           TRY_CAST(rec ->> 'closed' AS BOOLEAN) AS closed,
+           rec ->> 'outcomes' AS outcomes, rec ->> 'outcomePrices' AS outcome_prices,
+           TRY_CAST(rec ->> 'oneDayPriceChange' AS DOUBLE) AS one_day_price_change
+    FROM market_records
+)"""
+
+LOAD_MARKET_RESPONSES_SQL = f"WITH {_MARKET_RECORDS_CTE} SELECT * FROM loaded_markets"
+
+_ODDS_RECORDS_CTE = f"""{_LOADABLE_CTE},
+odds_pages AS (
+    SELECT CAST(snapshot_ts AS TIMESTAMPTZ) AS snapshot_ts, sport_key, market,
+           CASE WHEN json_valid(body) THEN CAST(body AS JSON) END AS body
+    FROM loadable WHERE source = 'odds'
+),
+loaded_odds AS (
+    SELECT p.snapshot_ts, p.sport_key AS sport_key_requested, p.market AS market_requested,
+           ev ->> 'id' AS id
+    FROM odds_pages p, unnest(CAST(p.body AS JSON[])) AS t(ev)
+)"""
+
+LOAD_ODDS_RESPONSES_SQL = f"""WITH {_ODDS_RECORDS_CTE}
+SELECT id, snapshot_ts, sport_key_requested, market_requested FROM loaded_odds"""
+
+REFRESH_TOUCHED_DATES_SQL = f"""WITH {_MARKET_RECORDS_CTE},
+odds_pages AS (
+    SELECT CAST(snapshot_ts AS TIMESTAMPTZ) AS snapshot_ts,
+           CASE WHEN json_valid(body) THEN CAST(body AS JSON) END AS body
+    FROM loadable WHERE source = 'odds'
+),
+odds_rows AS (SELECT p.snapshot_ts FROM odds_pages p, unnest(CAST(p.body AS JSON[])) AS t(ev))
+SELECT 'markets' AS source, {_UTC_DATE.format(ts='snapshot_ts')} AS snapshot_date,
+       count(*) AS records FROM loaded_markets GROUP BY 1, 2
+UNION ALL
+SELECT 'odds', {_UTC_DATE.format(ts='snapshot_ts')}, count(*) FROM odds_rows GROUP BY 1, 2"""
+
+INGEST_LANDING_STREAM_SQL = f"""WITH {_MARKET_RECORDS_CTE},
+odds_pages AS (
+    SELECT CAST(snapshot_ts AS TIMESTAMPTZ) AS snapshot_ts,
+           CASE WHEN json_valid(body) THEN CAST(body AS JSON) END AS body
+    FROM loadable WHERE source = 'odds'
+),
+odds_rows AS (SELECT p.snapshot_ts FROM odds_pages p, unnest(CAST(p.body AS JSON[])) AS t(ev))
+SELECT 'markets' AS source, snapshot_ts, count(*) AS records FROM loaded_markets GROUP BY 1, 2
+UNION ALL
+SELECT 'odds', snapshot_ts, count(*) FROM odds_rows GROUP BY 1, 2"""
+
+# Name of each dataset and the SQL that states its result.
+REFERENCE_SQL = {
+    "flatten_odds": FLATTEN_ODDS_SQL,
+    "silver_odds": SILVER_ODDS_SQL,
+    "silver_odds_split": SILVER_ODDS_SPLIT_SQL,
+    "silver_odds_all_history": SILVER_ODDS_ALL_HISTORY_SQL,
+    "silver_markets": SILVER_MARKETS_SQL,
+    "fair_probabilities": FAIR_PROBABILITIES_SQL,
+    "daily_book_mean": DAILY_BOOK_MEAN_SQL,
+    "daily_market_mean": DAILY_MARKET_MEAN_SQL,
+    "daily_divergence": DAILY_DIVERGENCE_SQL,
+    "daily_divergence_by_bookmaker": DAILY_DIVERGENCE_BY_BOOKMAKER_SQL,
+    "consensus_fair_probability": CONSENSUS_FAIR_PROBABILITY_SQL,
+    "match_fair_probabilities": MATCH_FAIR_PROBABILITIES_SQL,
+    "bookmaker_overround": BOOKMAKER_OVERROUND_SQL,
+    "divergence_history": DIVERGENCE_HISTORY_SQL,
+    "price_history": PRICE_HISTORY_SQL,
+    "team_list": TEAM_LIST_SQL,
+    "latest_bookmaker_board": LATEST_BOOKMAKER_BOARD_SQL,
+    "headline_metrics": HEADLINE_METRICS_SQL,
+    "source_comparison": SOURCE_COMPARISON_SQL,
+    "divergence_leaderboard": DIVERGENCE_LEADERBOARD_SQL,
+    "top_teams": TOP_TEAMS_SQL,
+    "price_movement": PRICE_MOVEMENT_SQL,
+    "bookmaker_comparison": BOOKMAKER_COMPARISON_SQL,
+    "top_markets_by_volume": TOP_MARKETS_BY_VOLUME_SQL,
+    "latest_market_state": LATEST_MARKET_STATE_SQL,
+    "feed_health": FEED_HEALTH_SQL,
+    "snapshot_sizes": SNAPSHOT_SIZES_SQL,
+    "odds_snapshot_sizes": ODDS_SNAPSHOT_SIZES_SQL,
+    "daily_market_prices": DAILY_MARKET_PRICES_SQL,
+    "split_layout_orphans": SPLIT_LAYOUT_ORPHANS_SQL,
+    "select_requested_markets": SELECT_REQUESTED_MARKETS_SQL,
+    "probability_violations": PROBABILITY_VIOLATIONS_SQL,
+    "market_price_violations": MARKET_PRICE_VIOLATIONS_SQL,
+    "null_counts": NULL_COUNTS_SQL,
+    "quality_report": QUALITY_REPORT_SQL,
+    "triage_responses": TRIAGE_RESPONSES_SQL,
+    "quota_usage": QUOTA_USAGE_SQL,
+    "load_market_responses": LOAD_MARKET_RESPONSES_SQL,
+    "refresh_touched_dates": REFRESH_TOUCHED_DATES_SQL,
+    "ingest_landing_stream": INGEST_LANDING_STREAM_SQL,
+}
