@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from pricegap.operators import orphan_counts, split_nested
 from pricegap.plans import gold as gold_plan
-from pricegap.plans import monitoring, quality, reports, silver
+from pricegap.plans import layers, load, monitoring, quality, reports, silver
 from pricegap.session import new_work_dir
-from pricegap.sources import Bronze, publish_table, read_gold
+from pricegap.sources import Bronze, publish_table, read_gold, table_path
 from pricegap.sources import landing
+from pricegap.sources.bronze import LANDED
+from pricegap.streaming import ingest
 
 log = logging.getLogger("pricegap")
 
@@ -242,3 +244,57 @@ def select_requested_markets(spark: SparkSession, root: str) -> DataFrame:
     b = _bronze(spark, root)
     from pricegap.plans.requests import select_requested_markets as select
     return select(b.odds, b.request_plan)
+
+
+# --- loading and refresh ------------------------------------------------------------------
+# Jobs that write tables do so under a fresh folder below the shared folder and
+# return what they read back from it.
+
+def _landed(spark: SparkSession, root: str) -> DataFrame:
+    return _bronze(spark, root).landed
+
+
+def load_market_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Append the landed market responses to a fresh bronze market table."""
+    warehouse = new_work_dir(spark, "load-markets")
+    load.load_market_responses(_landed(spark, root), warehouse)
+    return load.loaded_markets(spark, warehouse)
+
+
+def load_odds_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Append the landed odds responses to a fresh bronze odds table."""
+    warehouse = new_work_dir(spark, "load-odds")
+    load.load_odds_responses(_landed(spark, root), warehouse)
+    return load.loaded_odds(spark, warehouse)
+
+
+def refresh_touched_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed and UTC day, the bronze rows a load of the landed responses adds."""
+    return load.touched_dates(_landed(spark, root))
+
+
+def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Scheduled refresh over ``root``'s history into a fresh warehouse folder."""
+    warehouse = new_work_dir(spark, "refresh")
+    return load.refresh_warehouse(spark, _landed(spark, root), warehouse, history=[root])
+
+
+def ingest_landing_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream ``root``'s landed responses into fresh bronze tables; summary per run."""
+    warehouse = new_work_dir(spark, "ingest")
+    ingest.ingest_landing(spark, table_path(root, LANDED), warehouse,
+                          warehouse + "/_checkpoint")
+    return ingest.streamed_runs(spark, warehouse)
+
+
+def refresh_gold_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Gold over ``root``'s history, kept current by streaming its landed responses."""
+    warehouse = new_work_dir(spark, "incremental")
+    ingest.refresh_gold_incremental(spark, [root], table_path(root, LANDED), warehouse,
+                                    warehouse + "/_checkpoint")
+    return read_gold(spark, ingest.gold_path(warehouse))
+
+
+def query_layers(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per UTC day in bronze, silver and gold, by ad hoc SQL over the layers."""
+    return layers.query_layers(spark, _bronze(spark, root))

@@ -36,8 +36,17 @@ def scan_bronze(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("mergeSchema", "true").parquet(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def try_scan(spark: SparkSession, path: str) -> DataFrame | None:
     """``scan_bronze``, or ``None`` when nothing was written there yet."""
+    if not path_exists(spark, path):
+        return None
     try:
         return scan_bronze(spark, path)
     except AnalysisException as exc:
