@@ -20,10 +20,14 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    conf = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    conf = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g",
+            "spark.ui.showConsoleProgress": "false"}
     session = build_session("local[*]", "pricegap-tests", conf)
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="pricegap-ckpt-"))
+        # The shared folder is a static setting: start again with one of our own.
+        session.stop()
+        conf["spark.checkpoint.dir"] = tempfile.mkdtemp(prefix="pricegap-ckpt-")
+        session = build_session("local[*]", "pricegap-tests", conf)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -179,3 +179,33 @@ def test_query_layers_counts(spark, sf0001):
     gold = jobs.daily_divergence(spark, sf0001).groupBy("snapshot_date").count().collect()
     for r in gold:
         assert got[r["snapshot_date"]]["gold_rows"] == r["count"]
+
+
+def test_refresh_gate_keeps_previous_gold(spark, sf0001):
+    """A history that passes every silver check gets gold rebuilt; a later
+    refresh whose silver fails leaves that gold in place."""
+    from pricegap.plans import quality, silver
+    from pricegap.sources.bronze import SPLIT_TABLES
+    history = tempfile.mkdtemp(prefix="clean-")
+    markets = spark.read.parquet(f"{sf0001}/market_snapshots.parquet")
+    bad = quality.market_price_violations(silver.parsed_markets(markets)).select("id",
+                                                                                 "snapshot_ts")
+    clean = (markets.where(F.col("question").isNotNull())
+             .join(bad, ["id", "snapshot_ts"], "left_anti"))
+    clean.write.parquet(f"{history}/market_snapshots.parquet")
+    for name in ("odds_events", *SPLIT_TABLES):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{history}/{name}.parquet")
+    nothing = _landed(spark, sf0001).limit(0)
+    warehouse = tempfile.mkdtemp(prefix="gate-")
+    first = load.refresh_warehouse(spark, nothing, warehouse, [history], "1").collect()
+    assert all(r["passed"] for r in first), first
+    gold_path = f"{warehouse}/{load.GOLD_TABLE}.parquet"
+    built = spark_rows(read_gold(spark, gold_path))
+    expected = ingest.build_gold(Bronze(spark, history))
+    assert_same_rows(built, spark_rows(expected), tol=1.0001e-4)
+    # Now refresh over the uncleaned history, whose rows fail a silver check.
+    second = load.refresh_warehouse(spark, nothing, warehouse, [sf0001], "2")
+    second = second.collect()
+    assert any(r["failures"] for r in second if r["model"] != quality.GOLD)
+    assert all(r["failures"] is None for r in second if r["model"] == quality.GOLD)
+    assert_same_rows(spark_rows(read_gold(spark, gold_path)), built)
