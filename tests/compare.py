@@ -1,4 +1,4 @@
-"""Row-multiset comparison of a Spark result with reference rows."""
+"""Row-multiset comparison of a Spark result with expected rows."""
 
 from __future__ import annotations
 

@@ -1,27 +1,28 @@
-"""Every dataset with a reference SQL statement matches it, at two scales."""
+"""Every dataset with a DuckDB statement of its result matches it, at two scales."""
 
 from __future__ import annotations
 
 import pytest
 
 from pricegap import jobs
-from pricegap.plans.reference_sql import REFERENCE_SQL
 from tests.compare import assert_same_rows, spark_rows
 from tests.conftest import duck
+from tests.statements import statements
 
 # Datasets whose values are rounded to 4 decimals: a value within 1e-9 of a
 # rounding tie may land on either neighbour.
 ROUNDED = {"daily_divergence", "daily_divergence_by_bookmaker", "divergence_history",
            "source_comparison", "divergence_leaderboard", "top_teams", "headline_metrics"}
-BATCH = sorted(n for n in REFERENCE_SQL if hasattr(jobs, n))
+SQL = statements()
+BATCH = sorted(n for n in SQL if hasattr(jobs, n))
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 @pytest.mark.parametrize("name", BATCH)
-def test_matches_reference_sql(spark, request, folder, name):
+def test_matches_sql(spark, request, folder, name):
     root = request.getfixturevalue(folder)
     actual = getattr(jobs, name)(spark, root)
-    expected = duck(root).execute(REFERENCE_SQL[name]).fetchall()
+    expected = duck(root).execute(SQL[name]).fetchall()
     tol = 1.0001e-4 if name in ROUNDED else 1e-9
     if name == "top_markets_by_volume":
         # Rows tied on volume and id may take their ranks in either order, so

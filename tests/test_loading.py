@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from pricegap import jobs
 from pricegap.plans import load
-from pricegap.plans.reference_sql import LOAD_ODDS_RESPONSES_SQL, QUALITY_REPORT_SQL
+from pricegap.plans.load_sql import LOAD_ODDS_RESPONSE_KEYS_SQL
+from pricegap.plans.quality_sql import QUALITY_REPORT_SQL
 from pricegap.sources import Bronze, read_gold
 from pricegap.streaming import ingest
 from tests.compare import assert_same_rows, spark_rows
@@ -43,7 +44,7 @@ def _batch_load(spark, root):
 
 def test_load_odds_matches_sql(spark, sf001):
     got = jobs.load_odds_responses(spark, sf001)
-    expected = duck(sf001).execute(LOAD_ODDS_RESPONSES_SQL).fetchall()
+    expected = duck(sf001).execute(LOAD_ODDS_RESPONSE_KEYS_SQL).fetchall()
     assert_same_rows(spark_rows(got.select("id", "snapshot_ts", "sport_key_requested",
                                            "market_requested")), expected)
     # Nested lists keep their order and their empty members.
