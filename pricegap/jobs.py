@@ -41,6 +41,17 @@ def _gold(b: Bronze) -> DataFrame:
     return gold_plan.daily_divergence(_quotes(b), _markets(b))
 
 
+def _stored_gold(spark: SparkSession, b: Bronze) -> DataFrame:
+    """Build gold once, replace the gold table in full and read it back.
+
+    Reports and checks then read the small stored table (pruned by date)
+    instead of re-running the plan over the whole bronze history for every
+    pass they make, and the table cuts the lineage."""
+    out = new_work_dir(spark, "gold") + "/gold_divergence"
+    publish_table(_gold(b), out)
+    return read_gold(spark, out)
+
+
 # --- silver -------------------------------------------------------------------------------
 
 def silver_odds(spark: SparkSession, root: str) -> DataFrame:
@@ -87,12 +98,10 @@ def daily_market_mean(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_divergence(spark: SparkSession, root: str) -> DataFrame:
     """Build gold, replace the gold table in full, check it and read it back."""
-    out = new_work_dir(spark, "gold") + "/gold_divergence"
-    publish_table(_gold(_bronze(spark, root)), out)
-    gold = read_gold(spark, out)
+    gold = _stored_gold(spark, _bronze(spark, root))
     failures = quality.gold_checks(gold).where(F.col("failures") > 0).count()
     if failures:
-        log.warning("gold %s: %d not-null checks failed", out, failures)
+        log.warning("gold: %d not-null checks failed", failures)
     return gold
 
 
@@ -116,7 +125,7 @@ def bookmaker_overround(spark: SparkSession, root: str) -> DataFrame:
 # --- reports ------------------------------------------------------------------------------
 
 def divergence_history(spark: SparkSession, root: str) -> DataFrame:
-    return reports.divergence_history(_gold(_bronze(spark, root)))
+    return reports.divergence_history(_stored_gold(spark, _bronze(spark, root)))
 
 
 def price_history(spark: SparkSession, root: str) -> DataFrame:
@@ -132,29 +141,29 @@ def latest_bookmaker_board(spark: SparkSession, root: str) -> DataFrame:
 
 
 def headline_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return reports.headline_metrics(_gold(_bronze(spark, root)))
+    return reports.headline_metrics(_stored_gold(spark, _bronze(spark, root)))
 
 
 def source_comparison(spark: SparkSession, root: str) -> DataFrame:
-    return reports.source_comparison(_gold(_bronze(spark, root)))
+    return reports.source_comparison(_stored_gold(spark, _bronze(spark, root)))
 
 
 def divergence_leaderboard(spark: SparkSession, root: str) -> DataFrame:
-    return reports.divergence_leaderboard(_gold(_bronze(spark, root)))
+    return reports.divergence_leaderboard(_stored_gold(spark, _bronze(spark, root)))
 
 
 def top_teams(spark: SparkSession, root: str) -> DataFrame:
-    return reports.top_teams(_gold(_bronze(spark, root)), 4)
+    return reports.top_teams(_stored_gold(spark, _bronze(spark, root)), 4)
 
 
 def price_movement(spark: SparkSession, root: str) -> DataFrame:
     b = _bronze(spark, root)
-    return reports.price_movement(_markets(b), _gold(b), k=4)
+    return reports.price_movement(_markets(b), _stored_gold(spark, b), k=4)
 
 
 def bookmaker_comparison(spark: SparkSession, root: str) -> DataFrame:
     b = _bronze(spark, root)
-    return reports.bookmaker_comparison(_quotes(b), _gold(b), k=6)
+    return reports.bookmaker_comparison(_quotes(b), _stored_gold(spark, b), k=6)
 
 
 def top_markets_by_volume(spark: SparkSession, root: str) -> DataFrame:
@@ -222,12 +231,12 @@ def market_price_violations(spark: SparkSession, root: str) -> DataFrame:
 
 def null_counts(spark: SparkSession, root: str) -> DataFrame:
     b = _bronze(spark, root)
-    return quality.null_counts(_quotes(b), _markets(b), _gold(b))
+    return quality.null_counts(_quotes(b), _markets(b), _stored_gold(spark, b))
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     b = _bronze(spark, root)
-    return quality.quality_report(_quotes(b), _markets(b), _gold(b))
+    return quality.quality_report(_quotes(b), _markets(b), _stored_gold(spark, b))
 
 
 # --- landing ------------------------------------------------------------------------------

@@ -6,15 +6,33 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def latest_value(df: DataFrame, column: str) -> Column | None:
+    """The greatest value of ``column`` as a literal, or ``None`` if there is none.
+
+    One global aggregate brings back a single value.  Instants travel as
+    epoch microseconds, so no time zone is involved, and the literal is
+    folded into a constant that Parquet scans can filter on."""
+    if isinstance(df.schema[column].dataType, T.TimestampType):
+        micros = df.agg(F.max(F.unix_micros(F.col(column)))).first()[0]
+        return None if micros is None else F.timestamp_micros(F.lit(micros))
+    value = df.agg(F.max(column)).first()[0]
+    return None if value is None else F.lit(value)
 
 
 def latest_rows(df: DataFrame, column: str) -> DataFrame:
     """Rows whose ``column`` equals its greatest value over the whole frame.
 
-    The maximum is a global aggregate (exactly one row), so broadcasting it
-    is always safe; the semi join keeps every matching row, repeats included."""
-    top = df.agg(F.max(column).alias("_latest"))
-    return df.join(F.broadcast(top), df[column] == top["_latest"], "left_semi")
+    The greatest value is found first and then applied as an equality
+    filter on a constant, which reaches the scan: row groups (and date
+    partitions) that cannot hold it are skipped, and nothing is joined or
+    shuffled.  Every matching row is kept, repeats included."""
+    latest = latest_value(df, column)
+    if latest is None:
+        return df.where(F.lit(False))
+    return df.where(F.col(column) == latest)
 
 
 def latest_per_key(df: DataFrame, key: Sequence[str], column: str) -> DataFrame:

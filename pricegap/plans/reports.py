@@ -1,7 +1,8 @@
 """Dashboard datasets over gold, silver and bronze.
 
-Every report is a lazy DataFrame: nothing is collected to the driver, and
-"latest" filters are semi joins to one-row global aggregates.
+Every report is a DataFrame plan.  The only value brought to the driver is
+the single greatest date or instant that a "latest" filter compares with, so
+the filter reaches the scan as a constant.
 """
 
 from __future__ import annotations
