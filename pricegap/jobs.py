@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pricegap.operators import orphan_counts, split_nested
 from pricegap.plans import gold as gold_plan
 from pricegap.plans import layers, load, monitoring, quality, reports, silver
-from pricegap.session import new_work_dir
+from pricegap.session import ensure_checkpoint_dir, new_work_dir
 from pricegap.sources import Bronze, publish_table, read_gold, table_path
 from pricegap.sources import landing
 from pricegap.sources.bronze import LANDED
@@ -42,14 +42,14 @@ def _gold(b: Bronze) -> DataFrame:
 
 
 def _stored_gold(spark: SparkSession, b: Bronze) -> DataFrame:
-    """Build gold once, replace the gold table in full and read it back.
+    """Gold built once and checkpointed to the shared checkpoint folder.
 
-    Reports and checks then read the small stored table (pruned by date)
-    instead of re-running the plan over the whole bronze history for every
-    pass they make, and the table cuts the lineage."""
-    out = new_work_dir(spark, "gold") + "/gold_divergence"
-    publish_table(_gold(b), out)
-    return read_gold(spark, out)
+    Reports and checks make several passes over gold (the newest day, then
+    its rows); reading the small checkpoint instead of re-running the plan
+    over the whole bronze history keeps every pass cheap and cuts the
+    lineage, so a lost executor re-reads the checkpoint."""
+    ensure_checkpoint_dir(spark)
+    return _gold(b).checkpoint(eager=True)
 
 
 # --- silver -------------------------------------------------------------------------------
@@ -98,7 +98,9 @@ def daily_market_mean(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_divergence(spark: SparkSession, root: str) -> DataFrame:
     """Build gold, replace the gold table in full, check it and read it back."""
-    gold = _stored_gold(spark, _bronze(spark, root))
+    out = new_work_dir(spark, "gold") + "/gold_divergence"
+    publish_table(_gold(_bronze(spark, root)), out)
+    gold = read_gold(spark, out)
     failures = quality.gold_checks(gold).where(F.col("failures") > 0).count()
     if failures:
         log.warning("gold: %d not-null checks failed", failures)
@@ -231,12 +233,12 @@ def market_price_violations(spark: SparkSession, root: str) -> DataFrame:
 
 def null_counts(spark: SparkSession, root: str) -> DataFrame:
     b = _bronze(spark, root)
-    return quality.null_counts(_quotes(b), _markets(b), _stored_gold(spark, b))
+    return quality.null_counts(_quotes(b), _markets(b), _gold(b))
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     b = _bronze(spark, root)
-    return quality.quality_report(_quotes(b), _markets(b), _stored_gold(spark, b))
+    return quality.quality_report(_quotes(b), _markets(b), _gold(b))
 
 
 # --- landing ------------------------------------------------------------------------------
