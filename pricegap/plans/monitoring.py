@@ -21,13 +21,21 @@ def table_freshness(df: DataFrame, source: str) -> DataFrame:
         F.lit(source).alias("source"), "rows", "latest_snapshot")
 
 
+def union_sources(*frames: DataFrame) -> DataFrame:
+    """Stack per-source results by column name, keeping duplicates."""
+    out = frames[0]
+    for df in frames[1:]:
+        out = out.unionByName(df)
+    return out
+
+
 def feed_health(markets: DataFrame, events: DataFrame, roots: DataFrame) -> DataFrame:
     """Rows and newest snapshot of both bronze feeds, before any cleaning.
 
     The odds feed counts root event rows of both layouts, not quotes."""
     odds_roots = events.select("snapshot_ts").unionByName(roots.select("snapshot_ts"))
-    return (table_freshness(markets.select("snapshot_ts"), "polymarket_markets")
-            .unionByName(table_freshness(odds_roots, "bookmaker_odds")))
+    return union_sources(table_freshness(markets.select("snapshot_ts"), "polymarket_markets"),
+                         table_freshness(odds_roots, "bookmaker_odds"))
 
 
 def snapshot_sizes(markets: DataFrame, cap: int = MARKET_CAP) -> DataFrame:

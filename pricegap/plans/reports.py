@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricegap.functions import format_day, format_points, source_label
-from pricegap.operators import latest_per_key, latest_rows, top_k, top_n_per_group
+from pricegap.operators import latest_per_key, latest_rows, latest_value, top_k, top_n_per_group
 from pricegap.plans.gold import OUTRIGHTS, WORLD_CUP_WINNER
 from pricegap.plans.silver import filter_open_markets, filter_team_markets, with_prices
 
@@ -28,11 +28,22 @@ def sort_by_metric(df: DataFrame, metric: str) -> DataFrame:
     return df.orderBy(F.desc_nulls_last(metric), F.asc("team"))
 
 
+def latest_time(df: DataFrame, column: str = "snapshot_ts"):
+    """The newest timestamp or date of ``column`` as a literal (``None`` if empty)."""
+    return latest_value(df, column)
+
+
 def latest_day(gold: DataFrame) -> DataFrame:
-    """All gold rows of the newest date overall."""
+    """All gold rows of the newest date overall (not each team's newest row)."""
     return latest_rows(gold, "snapshot_date")
 
 
+def latest_snapshot(quotes: DataFrame, sport: str = WORLD_CUP_WINNER) -> DataFrame:
+    """Quotes of ``sport`` at that sport's newest snapshot, over all bookmakers
+    and market types."""
+    return latest_rows(quotes.where(F.col("sport_key") == F.lit(sport)), "snapshot_ts")
+
+
 def divergence_history(gold: DataFrame) -> DataFrame:
     """All gold rows by date and team."""
     return sort_chronologically(gold, "snapshot_date", "team")
@@ -59,11 +70,32 @@ def latest_bookmaker_board(quotes: DataFrame, sport: str = WORLD_CUP_WINNER,
     The newest snapshot is taken over the sport before the market filter and
     across all bookmakers, so a book missing from it is absent and the board
     can be empty."""
-    sport_rows = quotes.where(F.col("sport_key") == F.lit(sport))
-    board = latest_rows(sport_rows, "snapshot_ts").where(F.col("market_type") == F.lit(market))
+    board = latest_snapshot(quotes, sport).where(F.col("market_type") == F.lit(market))
     return board.select("bookmaker", F.col("outcome_name").alias("team"), "implied_probability")
 
 
+def count_teams(team: str = "team") -> Column:
+    """Aggregate: distinct non-null teams, counted exactly."""
+    return F.count_distinct(F.col(team))
+
+
+def mean_vig(vig: str = "vig_share") -> Column:
+    """Aggregate: mean of the (already rounded) vig shares."""
+    return F.avg(F.col(vig))
+
+
+def largest_divergence(abs_column: str = "abs_divergence", team_column: str = "team") -> Column:
+    """Aggregate: ``struct(abs, team)`` of the row with the greatest absolute
+    divergence; NaN counts as the greatest value and ties go to the first
+    team by name.  Chosen with ``min_by`` over an ordering key, so it needs
+    no second pass or join."""
+    abs_divergence, team = F.col(abs_column), F.col(team_column)
+    order_key = F.when(abs_divergence.isNotNull(), F.struct(
+        F.when(F.isnan(abs_divergence), F.lit(0)).otherwise(F.lit(1)).alias("nan_last"),
+        (-abs_divergence).alias("neg"), team.alias("team")))
+    return F.min_by(F.struct(abs_divergence.alias("abs"), team.alias("team")), order_key)
+
+
 def headline_metrics(gold: DataFrame) -> DataFrame:
     """One row about the newest gold day: date, teams, largest divergence, mean vig.
 
@@ -72,15 +104,10 @@ def headline_metrics(gold: DataFrame) -> DataFrame:
     then smaller team), so no second pass or join is needed.  Empty gold
     gives one row with zero teams and NULLs."""
     latest = latest_day(gold)
-    a = F.col("abs_divergence")
-    order_key = F.when(a.isNotNull(), F.struct(
-        F.when(F.isnan(a), F.lit(0)).otherwise(F.lit(1)).alias("nan_last"),
-        (-a).alias("neg"), F.col("team").alias("team")))
-    pick = F.min_by(F.struct(a.alias("abs"), F.col("team").alias("team")), order_key)
     row = latest.agg(F.max("snapshot_date").alias("latest_date"),
-                     F.count_distinct("team").alias("teams_tracked"),
-                     pick.alias("_top"),
-                     F.avg("vig_share").alias("mean_vig"))
+                     count_teams().alias("teams_tracked"),
+                     largest_divergence().alias("_top"),
+                     mean_vig().alias("mean_vig"))
     return row.select(
         "latest_date", "teams_tracked",
         F.col("_top.abs").alias("largest_divergence"),

@@ -60,12 +60,17 @@ def with_prices(markets: DataFrame) -> DataFrame:
                                 "no_price": parse_price(F.get(prices, 1))})
 
 
+def filter_priced_markets(markets: DataFrame) -> DataFrame:
+    """Markets whose Yes price parsed as a number; the No price may be NULL."""
+    return markets.where(F.col("yes_price").isNotNull())
+
+
 def parsed_markets(markets: DataFrame) -> DataFrame:
     """Open binary markets with a numeric Yes price, all columns kept.
 
     The cheap flag and text filters run before any JSON is parsed."""
     m = with_prices(filter_binary_markets(filter_open_markets(markets)))
-    return (m.where(F.col("yes_price").isNotNull())
+    return (filter_priced_markets(m)
             .withColumns({"outcome_yes_label": json_array_item(F.col("outcomes"), 0),
                           "world_cup_team": extract_team(F.col("question"))}))
 

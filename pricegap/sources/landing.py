@@ -7,12 +7,14 @@ schemas; nothing here needs the network or the driver.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricegap.functions import header_value, parse_snapshot_time
-from pricegap.schemas import MARKET_JSON, ODDS_EVENT_JSON
+from pricegap.schemas import MARKET_BRONZE_COLUMNS, MARKET_JSON, ODDS_EVENT_JSON
 
 MARKETS_SOURCE = "markets"
 ODDS_SOURCE = "odds"
@@ -74,16 +76,21 @@ def read_market_snapshots(responses: DataFrame) -> DataFrame:
     ok = loadable_responses(responses, MARKETS_SOURCE)
     recs = ok.select(_ts(F.col("snapshot_ts")).alias("snapshot_ts"), "response_id",
                      F.inline(F.from_json("body", T.ArrayType(MARKET_JSON))))
-    return recs.select(
-        "id", "snapshot_ts", "question", "slug",
-        F.col("eventSlug").alias("event_slug"),
-        _ts(F.col("endDate")).alias("end_date"),
-        F.col("volumeNum").alias("volume_num"),
-        F.col("liquidityNum").alias("liquidity_num"),
-        "active", "closed", "outcomes",
-        F.col("outcomePrices").alias("outcome_prices"),
-        F.col("oneDayPriceChange").alias("one_day_price_change"),
-        "description", "response_id")
+    return normalize_schema(recs, timestamps=("endDate",)).select(
+        *MARKET_BRONZE_COLUMNS, "description", "response_id")
+
+
+def snake_case(name: str) -> str:
+    """``volumeNum`` becomes ``volume_num``; snake-case names stay as they are."""
+    return re.sub(r"(?<=[a-z0-9])([A-Z])", r"_\1", name).lower()
+
+
+def normalize_schema(df: DataFrame, timestamps=()) -> DataFrame:
+    """Snake-case every top-level column name and read the named ISO-8601
+    text columns (with their offsets) as instants; other values keep the
+    types their declared schema gave them."""
+    return df.select(*[(_ts(F.col(c)) if c in timestamps else F.col(c)).alias(snake_case(c))
+                       for c in df.columns])
 
 
 def _typed_bookmakers(books):
