@@ -61,10 +61,18 @@ class Bronze:
     def __init__(self, spark: SparkSession, roots: str | Iterable[str]):
         self.spark = spark
         self.roots = [roots] if isinstance(roots, str) else list(roots)
+        self._scans: dict[str, DataFrame | None] = {}
+
+    def scan(self, root: str, name: str) -> DataFrame | None:
+        """One folder's table, scanned once per ``Bronze``: merging the schemas
+        of a large history reads every file footer, so it is not repeated."""
+        path = table_path(root, name)
+        if path not in self._scans:
+            self._scans[path] = try_scan(self.spark, path)
+        return self._scans[path]
 
     def table(self, name: str, required: bool = True) -> DataFrame | None:
-        frames = [df for df in (try_scan(self.spark, table_path(r, name)) for r in self.roots)
-                  if df is not None]
+        frames = [df for df in (self.scan(r, name) for r in self.roots) if df is not None]
         if not frames:
             if required:
                 raise FileNotFoundError(f"no {name} table under {self.roots}")
@@ -79,7 +87,7 @@ class Bronze:
         each stored row that needs no shuffle to assign."""
         frames = []
         for r in self.roots:
-            df = try_scan(self.spark, table_path(r, name))
+            df = self.scan(r, name)
             if df is not None:
                 frames.append(df.withColumn("_row_id", F.concat_ws(
                     "#", F.col("_metadata.file_path"), F.col("_metadata.row_index"))))

@@ -138,8 +138,7 @@ class StreamBronze(Bronze):
 
     def table(self, name: str, required: bool = True) -> DataFrame | None:
         frames = [self._date_filter(df, False) for df in
-                  (try_scan(self.spark, table_path(r, name)) for r in self.roots)
-                  if df is not None]
+                  (self.scan(r, name) for r in self.roots) if df is not None]
         streamed = _scan(self.spark, stream_root(self.warehouse), name)
         if streamed is not None:
             streamed = self._date_filter(streamed, True)

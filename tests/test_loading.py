@@ -210,3 +210,17 @@ def test_refresh_gate_keeps_previous_gold(spark, sf0001):
     assert any(r["failures"] for r in second if r["model"] != quality.GOLD)
     assert all(r["failures"] is None for r in second if r["model"] == quality.GOLD)
     assert_same_rows(spark_rows(read_gold(spark, gold_path)), built)
+
+
+def test_later_snapshot_may_add_a_field(spark):
+    from pricegap.sources import append_snapshot, scan_bronze
+    from tests.builders import market, market_frame, question
+    path = tempfile.mkdtemp(prefix="drift-") + "/market_snapshots.parquet"
+    first = market_frame(spark, [market("2026-07-01 08:01", question("A"), "0.4", "0.6")])
+    append_snapshot(first.drop("one_day_price_change", "_dlt_load_id"), path, "1")
+    later = market_frame(spark, [market("2026-07-02 08:01", question("A"), "0.5", "0.5")])
+    later = later.drop("_dlt_load_id").withColumn("one_day_price_change", F.lit(0.1))
+    assert append_snapshot(later, path, "2") == 1
+    rows = {r["_dlt_load_id"]: r["one_day_price_change"]
+            for r in scan_bronze(spark, path).collect()}
+    assert rows == {"1": None, "2": 0.1}
