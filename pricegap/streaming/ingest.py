@@ -21,7 +21,6 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-import os
 import time
 from collections.abc import Callable, Iterable, Sequence
 
@@ -35,7 +34,8 @@ from pricegap.plans import silver
 from pricegap.plans.load import GOLD_TABLE, market_rows, odds_rows
 from pricegap.schemas import GOLD, LANDED_RESPONSES, MARKET_BRONZE_COLUMNS, ODDS_BRONZE_COLUMNS
 from pricegap.sources import overwrite_partitions, publish_table
-from pricegap.sources.bronze import MARKETS, ODDS, Bronze, path_exists, table_path, try_scan
+from pricegap.sources.bronze import (MARKETS, ODDS, Bronze, is_file, path_exists, table_path,
+                                     try_scan)
 from pricegap.sources.landing import action_of, distinct_responses
 
 log = logging.getLogger("pricegap")
@@ -59,9 +59,10 @@ def landing_stream(spark: SparkSession, path: str, max_files: int | None = None)
     reader = spark.readStream.schema(LANDED_RESPONSES)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    if path.endswith(".parquet") and os.path.isfile(path):
-        reader = reader.option("pathGlobFilter", os.path.basename(path))
-        path = os.path.dirname(path)
+    if is_file(spark, path):
+        folder, _, name = path.rstrip("/").rpartition("/")
+        reader = reader.option("pathGlobFilter", name)
+        path = folder
     return reader.parquet(path)
 
 
