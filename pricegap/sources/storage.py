@@ -38,10 +38,17 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def publish_table(df: DataFrame, path: str) -> None:
-    """Replace a table in full, partitioned by ``snapshot_date``."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("snapshot_date").parquet(path))
+def publish_table(df: DataFrame, path: str, by_date: bool = False) -> None:
+    """Replace a table in full.
+
+    A gold table holds one row per day and team, so it stays small at any
+    history length: a full rebuild writes it as a few files rather than one
+    folder per day.  ``by_date`` partitions it by ``snapshot_date`` instead,
+    for tables whose days are later replaced one at a time."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    if by_date:
+        writer = writer.partitionBy("snapshot_date")
+    writer.parquet(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str) -> None:

@@ -308,7 +308,7 @@ def refresh_gold_incremental(spark: SparkSession, history: Sequence[str], landin
     only the UTC days it touched, however late the rows are."""
     path = gold_path(warehouse)
     if not _has_table(spark, path):
-        publish_table(build_gold(StreamBronze(spark, history, warehouse)), path)
+        publish_table(build_gold(StreamBronze(spark, history, warehouse)), path, by_date=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         refresh_dates(spark, history, warehouse, ingest_batch(batch, batch_id, warehouse))
