@@ -13,12 +13,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricegap.operators import flatten_odds as nested_flatten
 from pricegap.operators import orphan_counts, split_nested
 from pricegap.plans import gold as gold_plan
-from pricegap.plans import layers, load, monitoring, quality, reports, silver
+from pricegap.plans import layers, load, monitoring, quality, reports, requests, silver
 from pricegap.session import ensure_checkpoint_dir, new_work_dir
-from pricegap.sources import Bronze, publish_table, read_gold, table_path
-from pricegap.sources import landing
+from pricegap.sources import Bronze, landing, publish_table, publish_view, read_gold, table_path
 from pricegap.sources.bronze import LANDED
 from pricegap.streaming import ingest
 
@@ -56,14 +56,12 @@ def _stored_gold(spark: SparkSession, b: Bronze) -> DataFrame:
 
 def silver_odds(spark: SparkSession, root: str) -> DataFrame:
     """Flat quotes of the nested odds history, published as view ``silver_odds``."""
-    from pricegap.sources import publish_view
     return publish_view(silver.silver_odds(_bronze(spark, root).odds), "silver_odds")
 
 
 def flatten_odds(spark: SparkSession, root: str) -> DataFrame:
     """Every quoted outcome of nested odds, invalid prices included."""
-    from pricegap.operators import flatten_odds as flatten
-    return flatten(_bronze(spark, root).odds)
+    return nested_flatten(_bronze(spark, root).odds)
 
 
 def silver_odds_split(spark: SparkSession, root: str) -> DataFrame:
@@ -78,7 +76,6 @@ def silver_odds_all_history(spark: SparkSession, root: str) -> DataFrame:
 
 def silver_markets(spark: SparkSession, root: str) -> DataFrame:
     """Parsed open binary markets, published as view ``silver_markets``."""
-    from pricegap.sources import publish_view
     return publish_view(_markets(_bronze(spark, root)), "silver_markets")
 
 
@@ -253,8 +250,7 @@ def quota_usage(spark: SparkSession, root: str) -> DataFrame:
 
 def select_requested_markets(spark: SparkSession, root: str) -> DataFrame:
     b = _bronze(spark, root)
-    from pricegap.plans.requests import select_requested_markets as select
-    return select(b.odds, b.request_plan)
+    return requests.select_requested_markets(b.odds, b.request_plan)
 
 
 # --- loading and refresh ------------------------------------------------------------------

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricegap.functions import snapshot_date
+from pricegap.functions import (BINARY_OUTCOMES, extract_team, json_array_item, parse_price,
+                                snapshot_date)
 from pricegap.operators import nested_sizes, split_sizes
-from pricegap.functions import BINARY_OUTCOMES, extract_team, json_array_item, parse_price
 from pricegap.plans.silver import parsed_markets
 
 # Markets the feed is asked for per snapshot.
