@@ -133,6 +133,9 @@ class StreamBronze(Bronze):
         wanted = [F.lit(d) for d in self.dates]
         if partitioned:
             return df.where(F.col("snapshot_date").isin(*wanted))
+        if "snapshot_date" in df.columns:
+            # Bronze appended by the loaders is partitioned by day: prune folders.
+            df = df.where(F.col("snapshot_date").isin(*wanted))
         # The instant range lets Parquet skip row groups; the day test is exact.
         return df.where((F.col("snapshot_ts") >= F.lit(lo)) & (F.col("snapshot_ts") < F.lit(hi))
                         & utc_date(F.col("snapshot_ts")).isin(*wanted))

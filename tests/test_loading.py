@@ -224,3 +224,23 @@ def test_later_snapshot_may_add_a_field(spark):
     rows = {r["_dlt_load_id"]: r["one_day_price_change"]
             for r in scan_bronze(spark, path).collect()}
     assert rows == {"1": None, "2": 0.1}
+
+
+def test_incremental_gold_over_loaded_history(spark, sf0001):
+    """History = the given tables plus a day-partitioned bronze folder the
+    batch loader wrote from the responses of some runs; the other runs
+    stream in.  Runs are split whole, so quarantine sees each run entire."""
+    landed = _landed(spark, sf0001).withColumn(
+        "_early", F.pmod(F.hash("source", "snapshot_ts"), F.lit(2)) == 0)
+    loaded = tempfile.mkdtemp(prefix="loaded-")
+    early = landed.where("_early").drop("_early")
+    load.load_market_responses(early, loaded, "1")
+    load.load_odds_responses(early, loaded, "1")
+    landing = tempfile.mkdtemp(prefix="landing-")
+    landed.where("not _early").drop("_early").coalesce(1).write.parquet(landing + "/part")
+    warehouse = tempfile.mkdtemp(prefix="gold-")
+    ingest.refresh_gold_incremental(spark, [sf0001, loaded], landing + "/part", warehouse,
+                                    warehouse + "/_ckpt")
+    got = read_gold(spark, ingest.gold_path(warehouse))
+    full = ingest.build_gold(Bronze(spark, [sf0001, _batch_load(spark, sf0001)]))
+    assert_same_rows(spark_rows(got), spark_rows(full), tol=1.0001e-4)
