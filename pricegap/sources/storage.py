@@ -14,18 +14,28 @@ from pricegap.schemas import GOLD
 log = logging.getLogger("pricegap")
 
 
-def append_snapshot(df: DataFrame, path: str, load_id: str | None = None) -> int:
-    """Append rows to a bronze table partitioned by UTC ``snapshot_date``.
+# Partition column naming the load that wrote each bronze row.
+LOAD_PARTITION = "_load"
+DYNAMIC = {"partitionOverwriteMode": "dynamic"}
+
 
-    Every append is tagged with a load id (Unix seconds of the load, as
-    text).  Returns the number of rows written, observed during the write
-    itself rather than by a second pass."""
+def append_snapshot(df: DataFrame, path: str, load_id: str | None = None) -> int:
+    """Add one load's rows to a bronze table partitioned by UTC ``snapshot_date``.
+
+    Every load is tagged with a load id (Unix seconds of the load, as text)
+    and written under its own ``_load=load-<id>`` partitions with dynamic
+    overwrite: rows of other loads are untouched, and writing the same load
+    again (a retried refresh) replaces its rows instead of adding them a
+    second time.  Returns the number of rows written, observed during the
+    write itself rather than by a second pass."""
     load_id = load_id or str(int(time.time()))
     obs = Observation("append")
     out = (df.withColumn("snapshot_date", snapshot_date(F.col("snapshot_ts")))
            .withColumn("_dlt_load_id", F.lit(load_id))
+           .withColumn(LOAD_PARTITION, F.lit(f"load-{load_id}"))
            .observe(obs, F.count(F.lit(1)).alias("rows")))
-    out.write.mode("append").partitionBy("snapshot_date").parquet(path)
+    (out.write.mode("overwrite").options(**DYNAMIC)
+     .partitionBy("snapshot_date", LOAD_PARTITION).parquet(path))
     rows = int(obs.get["rows"])
     log.info("appended %d rows to %s (load %s)", rows, path, load_id)
     return rows

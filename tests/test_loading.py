@@ -67,10 +67,15 @@ def test_load_reports_appended_rows(spark, odd):
     stored = load.loaded_markets(spark, warehouse)
     assert added == stored.count() > 0
     load.load_odds_responses(_landed(spark, odd), warehouse, "7")
-    log_rows = spark.read.parquet(f"{warehouse}/load_log.parquet")
+    log_rows = spark.read.parquet(f"{warehouse}/load_log.parquet").where("source = 'odds'")
     skipped = log_rows.where(F.col("action") == "skip")
     assert skipped.where(F.length("reason") > 120).count() == 0
     assert log_rows.where((F.col("action") == "load") & F.col("credits_used").isNull()).count() == 0
+    # Loading the same responses again, as a retry or as a new load, adds nothing.
+    again = load.load_market_responses(_landed(spark, odd), warehouse, "7")
+    assert again == added and load.loaded_markets(spark, warehouse).count() == added
+    assert load.load_market_responses(_landed(spark, odd), warehouse, "8") == 0
+    assert load.loaded_markets(spark, warehouse).count() == added
 
 
 def test_refresh_warehouse_report(spark, sf001):
