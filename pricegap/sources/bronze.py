@@ -24,6 +24,11 @@ LANDED = "landed_responses"
 REQUEST_PLAN = "request_plan"
 
 SPLIT_TABLES = (ODDS_ROOTS, ODDS_BOOKMAKERS, ODDS_BOOK_MARKETS, ODDS_OUTCOMES)
+# Per-response log the loaders keep beside the bronze tables they write.
+LOAD_LOG = "load_log"
+# Retracted response ids are broadcast to the bronze scans when there are at
+# most this many (8 bytes each); beyond it the anti join shuffles instead.
+BROADCAST_RETRACTIONS = 1_000_000
 
 
 def table_path(root: str, name: str) -> str:
@@ -79,8 +84,37 @@ class Bronze:
             self._scans[path] = try_scan(self.spark, path)
         return self._scans[path]
 
+    def retracted(self, root: str) -> DataFrame | None:
+        """Ids of responses a folder's loads stored whose run (one feed and
+        snapshot text) has since logged a failing response, or ``None``.
+
+        The ids come from the small load log; they are counted so that they
+        are broadcast only when few."""
+        key = f"{root}#retracted"
+        if key not in self._scans:
+            logged = self.scan(root, LOAD_LOG)
+            ids = None
+            if logged is not None and "run" in logged.columns:
+                failed = (logged.where(F.col("action") == F.lit("fail"))
+                          .select("source", "run").distinct())
+                ids = (logged.where(F.col("loaded"))
+                       .join(failed, ["source", "run"], "left_semi").select("response_id"))
+                n = ids.count()
+                ids = None if n == 0 else F.broadcast(ids) if n <= BROADCAST_RETRACTIONS else ids
+            self._scans[key] = ids
+        return self._scans[key]
+
+    def root_table(self, root: str, name: str) -> DataFrame | None:
+        """One folder's table without the rows of retracted responses."""
+        df = self.scan(root, name)
+        if df is not None and name in (MARKETS, ODDS) and "response_id" in df.columns:
+            ids = self.retracted(root)
+            if ids is not None:
+                df = df.join(ids, "response_id", "left_anti")
+        return df
+
     def table(self, name: str, required: bool = True) -> DataFrame | None:
-        frames = [df for df in (self.scan(r, name) for r in self.roots) if df is not None]
+        frames = [df for df in (self.root_table(r, name) for r in self.roots) if df is not None]
         if not frames:
             if required:
                 raise FileNotFoundError(f"no {name} table under {self.roots}")
@@ -95,7 +129,7 @@ class Bronze:
         each stored row that needs no shuffle to assign."""
         frames = []
         for r in self.roots:
-            df = self.scan(r, name)
+            df = self.root_table(r, name)
             if df is not None:
                 frames.append(df.withColumn("_row_id", F.concat_ws(
                     "#", F.col("_metadata.file_path"), F.col("_metadata.row_index"))))

@@ -34,17 +34,14 @@ from pricegap.plans import silver
 from pricegap.plans.load import GOLD_TABLE, market_rows, odds_rows
 from pricegap.schemas import GOLD, LANDED_RESPONSES, MARKET_BRONZE_COLUMNS, ODDS_BRONZE_COLUMNS
 from pricegap.sources import overwrite_partitions, publish_table
-from pricegap.sources.bronze import (MARKETS, ODDS, Bronze, is_file, path_exists, table_path,
-                                     try_scan)
+from pricegap.sources.bronze import (BROADCAST_RETRACTIONS, MARKETS, ODDS, Bronze, is_file,
+                                     path_exists, table_path, try_scan)
 from pricegap.sources.landing import action_of, distinct_responses
 
 log = logging.getLogger("pricegap")
 
 RESPONSES = "_responses"
 BATCH = "_batch"
-# Retracted response ids are broadcast to the bronze scans when there are at
-# most this many (8 bytes each); beyond it the anti join shuffles instead.
-BROADCAST_RETRACTIONS = 1_000_000
 DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 
 
@@ -142,7 +139,7 @@ class StreamBronze(Bronze):
 
     def table(self, name: str, required: bool = True) -> DataFrame | None:
         frames = [self._date_filter(df, False) for df in
-                  (self.scan(r, name) for r in self.roots) if df is not None]
+                  (self.root_table(r, name) for r in self.roots) if df is not None]
         streamed = _scan(self.spark, stream_root(self.warehouse), name)
         if streamed is not None:
             streamed = self._date_filter(streamed, True)

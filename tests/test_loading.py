@@ -249,3 +249,21 @@ def test_incremental_gold_over_loaded_history(spark, sf0001):
     got = read_gold(spark, ingest.gold_path(warehouse))
     full = ingest.build_gold(Bronze(spark, [sf0001, _batch_load(spark, sf0001)]))
     assert_same_rows(spark_rows(got), spark_rows(full), tol=1.0001e-4)
+
+
+def test_later_load_failure_retracts_earlier_rows(spark, sf0001):
+    """A failing response of a run that an earlier load stored removes that
+    run's rows, as if both loads had been one."""
+    landed = _landed(spark, sf0001)
+    run = (landed.where("source = 'markets' AND status = 200")
+           .select("snapshot_ts").orderBy("snapshot_ts").first()[0])
+    # A made-up server error for that run, landing after the run was loaded.
+    failure = (landed.where(F.col("snapshot_ts") == run).limit(1)
+               .withColumn("response_id", F.lit(10**12).cast("bigint"))
+               .withColumn("status", F.lit(502)).withColumn("body", F.lit("Bad Gateway")))
+    warehouse = tempfile.mkdtemp(prefix="late-")
+    load.load_market_responses(landed, warehouse, "1")
+    assert load.load_market_responses(failure, warehouse, "2") == 0
+    expected = spark_rows(load.market_rows(landed.unionByName(failure))
+                          .select(*load.MARKET_BRONZE_COLUMNS))
+    assert_same_rows(spark_rows(load.loaded_markets(spark, warehouse)), expected)
