@@ -33,6 +33,7 @@ from pricegap.plans import gold as gold_plan
 from pricegap.plans import silver
 from pricegap.plans.load import GOLD_TABLE, market_rows, odds_rows
 from pricegap.schemas import GOLD, LANDED_RESPONSES, MARKET_BRONZE_COLUMNS, ODDS_BRONZE_COLUMNS
+from pricegap.session import ensure_checkpoint_dir
 from pricegap.sources import overwrite_partitions, publish_table
 from pricegap.sources.bronze import (BROADCAST_RETRACTIONS, MARKETS, ODDS, Bronze, is_file,
                                      path_exists, table_path, try_scan)
@@ -281,17 +282,20 @@ def _has_table(spark: SparkSession, path: str) -> bool:
 def refresh_dates(spark: SparkSession, history: Sequence[str], warehouse: str,
                   days: Sequence[dt.date]) -> None:
     """Recompute gold for ``days`` from all their bronze rows and replace
-    exactly those date partitions; a day left with no rows is emptied."""
+    exactly those date partitions; a day left with no rows is emptied.
+
+    The recomputed rows (a few days of gold) are checkpointed first, so the
+    days they cover are known before the write: a dynamic overwrite leaves a
+    day without new rows untouched, so such a day is emptied explicitly."""
     if not days:
         return
     path = gold_path(warehouse)
-    rows = build_gold(StreamBronze(spark, history, warehouse, days))
+    ensure_checkpoint_dir(spark)
+    rows = build_gold(StreamBronze(spark, history, warehouse, days)).checkpoint(eager=True)
+    covered = {r[0] for r in rows.select("snapshot_date").distinct().collect()}
     overwrite_partitions(rows, path)
-    written = {r[0] for r in spark.read.schema(GOLD).parquet(path)
-               .where(F.col("snapshot_date").isin(*[F.lit(d) for d in days]))
-               .select("snapshot_date").distinct().collect()}
     empty = spark.createDataFrame([], GOLD).drop("snapshot_date")
-    for day in sorted(set(days) - written):
+    for day in sorted(set(days) - covered):
         part = f"{path}/snapshot_date={day.isoformat()}"
         if path_exists(spark, part):
             empty.write.mode("overwrite").parquet(part)

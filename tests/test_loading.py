@@ -4,17 +4,22 @@ its result (DuckDB SQL, or the batch path over the same input)."""
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from pricegap import jobs
-from pricegap.plans import load
+from pricegap.plans import load, quality, silver
 from pricegap.plans.load_sql import LOAD_ODDS_RESPONSE_KEYS_SQL
 from pricegap.plans.quality_sql import QUALITY_REPORT_SQL
-from pricegap.sources import Bronze, read_gold
+from pricegap.schemas import LANDED_RESPONSES
+from pricegap.sources import Bronze, append_snapshot, read_gold, scan_bronze
+from pricegap.sources.bronze import SPLIT_TABLES
 from pricegap.streaming import ingest
+from tests.builders import UTC, market, market_frame, odds_event, odds_frame, question
 from tests.compare import assert_same_rows, spark_rows
 from tests.conftest import duck
 
@@ -84,7 +89,6 @@ def test_refresh_warehouse_report(spark, sf001):
     assert len(rows) == 13
     warehouse = _batch_load(spark, sf001)
     b = Bronze(spark, [sf001, warehouse])
-    from pricegap.plans import quality, silver
     quotes = silver.silver_odds_all_history(b.odds, *b.split())
     markets = silver.silver_markets(b.markets)
     expected = {(m, c): f for m, c, f in
@@ -99,7 +103,6 @@ def test_refresh_warehouse_report(spark, sf001):
 
 
 def test_refresh_warehouse_builds_gold_when_silver_passes(spark, sf0001):
-    from pricegap.plans import quality
     report = jobs.refresh_warehouse(spark, sf0001)
     rows = report.collect()
     silver_failed = any(r["failures"] for r in rows if r["model"] != quality.GOLD)
@@ -190,8 +193,6 @@ def test_query_layers_counts(spark, sf0001):
 def test_refresh_gate_keeps_previous_gold(spark, sf0001):
     """A history that passes every silver check gets gold rebuilt; a later
     refresh whose silver fails leaves that gold in place."""
-    from pricegap.plans import quality, silver
-    from pricegap.sources.bronze import SPLIT_TABLES
     history = tempfile.mkdtemp(prefix="clean-")
     markets = spark.read.parquet(f"{sf0001}/market_snapshots.parquet")
     bad = quality.market_price_violations(silver.parsed_markets(markets)).select("id",
@@ -218,8 +219,6 @@ def test_refresh_gate_keeps_previous_gold(spark, sf0001):
 
 
 def test_later_snapshot_may_add_a_field(spark):
-    from pricegap.sources import append_snapshot, scan_bronze
-    from tests.builders import market, market_frame, question
     path = tempfile.mkdtemp(prefix="drift-") + "/market_snapshots.parquet"
     first = market_frame(spark, [market("2026-07-01 08:01", question("A"), "0.4", "0.6")])
     append_snapshot(first.drop("one_day_price_change", "_dlt_load_id"), path, "1")
@@ -267,3 +266,37 @@ def test_later_load_failure_retracts_earlier_rows(spark, sf0001):
     expected = spark_rows(load.market_rows(landed.unionByName(failure))
                           .select(*load.MARKET_BRONZE_COLUMNS))
     assert_same_rows(spark_rows(load.loaded_markets(spark, warehouse)), expected)
+
+
+def test_late_failure_empties_a_gold_day(spark, sf0001):
+    """A day whose only market rows are retracted loses its gold rows."""
+    history = tempfile.mkdtemp(prefix="hist-")
+    odds_frame(spark, [odds_event("2030-07-01 08:00", [
+        ("draftkings", "outrights", {"Spain": 2.0, "France": 2.5})])]).write.parquet(
+        f"{history}/odds_events.parquet")
+    market_frame(spark, []).write.parquet(f"{history}/market_snapshots.parquet")
+    for name in SPLIT_TABLES:
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{history}/{name}.parquet")
+    # Made-up responses of one market run: a page, then a server error.
+    record = {"id": "1", "question": "Will Spain win the 2026 FIFA World Cup?", "slug": "s",
+              "eventSlug": "fifa-world-cup-2026", "endDate": "2030-07-19T20:00:00Z",
+              "volumeNum": 100, "liquidityNum": 10, "active": True, "closed": False,
+              "outcomes": '["Yes", "No"]', "outcomePrices": '["0.4", "0.6"]'}
+    arrived = dt.datetime(2030, 7, 1, 9, 0, tzinfo=UTC)
+
+    def response(rid, status, body):
+        return (rid, "markets", "2030-07-01T08:01:00+00:00", None, None, 0, status, None, body,
+                arrived)
+
+    landing = tempfile.mkdtemp(prefix="landing-")
+    warehouse = tempfile.mkdtemp(prefix="gold-")
+    spark.createDataFrame([response(1, 200, json.dumps([record]))], LANDED_RESPONSES) \
+        .coalesce(1).write.mode("append").parquet(landing)
+    ingest.refresh_gold_incremental(spark, [history], landing, warehouse, warehouse + "/_ckpt")
+    day = F.col("snapshot_date") == F.lit(dt.date(2030, 7, 1))
+    gold_now = read_gold(spark, ingest.gold_path(warehouse)).where(day)
+    assert [r["team"] for r in gold_now.collect()] == ["Spain"]
+    spark.createDataFrame([response(2, 500, "Internal Server Error")], LANDED_RESPONSES) \
+        .coalesce(1).write.mode("append").parquet(landing)
+    ingest.refresh_gold_incremental(spark, [history], landing, warehouse, warehouse + "/_ckpt")
+    assert read_gold(spark, ingest.gold_path(warehouse)).where(day).count() == 0
