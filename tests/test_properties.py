@@ -70,3 +70,25 @@ def test_results_do_not_depend_on_partition_count(spark, sf001):
         assert_same_rows(results[0], results[1], tol=1.0001e-4)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_split_tables_count_every_list_entry(spark, sf001):
+    """The split job's tables hold one row per event, bookmaker, market and
+    outcome entry, counted directly from the nested lists; every child's
+    parent id names a row of its parent table."""
+    got = jobs.split_odds_tables(spark, sf001)
+    counts = {r[0]: r[1] for r in got.groupBy("table_name").count().collect()}
+    ev = spark.read.parquet(f"{sf001}/odds_events.parquet")
+    books = ev.select(F.explode("bookmakers").alias("b"))
+    mkts = books.select(F.explode("b.markets").alias("m"))
+    outs = mkts.select(F.explode("m.outcomes"))
+    assert counts == {"odds_roots": ev.count(), "odds_bookmakers": books.count(),
+                      "odds_book_markets": mkts.count(), "odds_outcomes": outs.count()}
+    ids = got.select(F.col("table_name").alias("parent_table"), F.col("_dlt_id").alias("pid"))
+    parent_of = {"odds_bookmakers": "odds_roots", "odds_book_markets": "odds_bookmakers",
+                 "odds_outcomes": "odds_book_markets"}
+    for child, parent in parent_of.items():
+        kids = got.where(F.col("table_name") == child).select(F.col("_dlt_parent_id").alias("pid"))
+        found = ids.where(F.col("parent_table") == parent).select("pid")
+        assert kids.join(found, "pid", "left_anti").count() == 0
+    assert got.select("_dlt_id").distinct().count() == got.count()
