@@ -14,17 +14,20 @@ from pricegap.plans import quality, silver
 from pricegap.sources import Bronze, publish_view
 from pricegap.sources.bronze import MARKETS, ODDS
 
+# UTC calendar day of an instant, whatever the session time zone.
+_UTC_DAY = "date_from_unix_date(CAST(floor(unix_micros({ts}) / 86400000000) AS INT))"
+
 # Rows per UTC day in each layer of the prediction-market side: how much of
 # the raw history survives cleaning, and how many gold rows it feeds.
-ROWS_PER_LAYER_SQL = """
+ROWS_PER_LAYER_SQL = f"""
 WITH bronze AS (
-    SELECT CAST(snapshot_ts AS DATE) AS snapshot_date, count(*) AS bronze_market_rows
+    SELECT {_UTC_DAY.format(ts="snapshot_ts")} AS snapshot_date, count(*) AS bronze_market_rows
     FROM market_snapshots GROUP BY 1
 ), odds AS (
-    SELECT CAST(snapshot_ts AS DATE) AS snapshot_date, count(*) AS bronze_odds_events
+    SELECT {_UTC_DAY.format(ts="snapshot_ts")} AS snapshot_date, count(*) AS bronze_odds_events
     FROM odds_events GROUP BY 1
 ), cleaned AS (
-    SELECT CAST(snapshot_ts AS DATE) AS snapshot_date, count(*) AS silver_market_rows,
+    SELECT {_UTC_DAY.format(ts="snapshot_ts")} AS snapshot_date, count(*) AS silver_market_rows,
            count(world_cup_team) AS team_market_rows
     FROM silver_markets GROUP BY 1
 ), gold AS (
