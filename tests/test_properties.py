@@ -92,3 +92,23 @@ def test_split_tables_count_every_list_entry(spark, sf001):
         found = ids.where(F.col("parent_table") == parent).select("pid")
         assert kids.join(found, "pid", "left_anti").count() == 0
     assert got.select("_dlt_id").distinct().count() == got.count()
+
+
+def _formatted(df) -> str:
+    return df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
+def test_silver_markets_scan_is_pruned_and_filtered(spark, sf0001):
+    plan = _formatted(jobs.silver_markets(spark, sf0001))
+    read = [line for line in plan.splitlines() if line.startswith("ReadSchema:")]
+    assert read and all("description" not in line for line in read)
+    pushed = " ".join(line for line in plan.splitlines() if line.startswith("PushedFilters:"))
+    for condition in ("EqualTo(active,true)", "EqualTo(outcomes,"):
+        assert condition in pushed
+
+
+def test_newest_snapshot_filter_reaches_the_scan(spark, sf0001):
+    plan = _formatted(jobs.latest_bookmaker_board(spark, sf0001))
+    pushed = [line for line in plan.splitlines()
+              if line.startswith("PushedFilters:") and "EqualTo(snapshot_ts," in line]
+    assert pushed, "the newest snapshot is not pushed to the odds scans"
