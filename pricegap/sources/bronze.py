@@ -4,6 +4,8 @@ A warehouse folder holds one Parquet table per feed, named ``<table>.parquet``
 (a single file or a folder of part files, optionally partitioned by
 ``snapshot_date``).  A ``Bronze`` reads the same table from several folders and
 stacks them, which is how rows appended by the loaders join the history.
+A folder the loaders wrote also holds their ``load_log``; rows of responses
+whose run later logged a failing response are dropped when it is read.
 """
 
 from __future__ import annotations
