@@ -208,8 +208,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, warehouse: str) -> list[dt.dat
             days |= {r[0] for r in undone.select(
                 snapshot_date(parse_snapshot_time(F.col("snapshot_ts")))).distinct().collect()}
         days.discard(None)
-        log.info("landing batch %d: %d new responses, days %s", batch_id,
-                 this.count(), sorted(days))
+        log.info("landing batch %d: days changed %s", batch_id, sorted(days))
         return sorted(days)
     finally:
         new.unpersist()
