@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricegap.llm import mixing, pii, rules, sharding
+from pricegap.llm import mixing, packing, pii, rules, sharding, topk
 from pricegap.llm.tables import read_table, stored, word_count
 
 SHARDS = 8
@@ -35,6 +35,13 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
                         pii.span_text(spans).alias("spans"))
 
 
+def packed_sequences(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2048 tokens."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    pieces = packing.cut_documents(docs, tokenizer or packing.default_tokenizer())
+    return packing.pack_pieces(stored(pieces, "packing-pieces"))
+
+
 def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
     """Each document's shard of eight, nearly equal in bytes, and its place there."""
     docs = read_table(spark, root, "documents")
@@ -47,6 +54,15 @@ def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
                          F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
 
 
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five best matches, by integer inner product, of every fiftieth vector."""
+    vectors = read_table(spark, root, "embeddings").select(
+        "vec_id", F.transform("embedding", lambda x: x.cast("double")).alias("real"))
+    finite = vectors.filter(~F.exists("real", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))))
+    whole = finite.select("vec_id", F.transform("real", lambda x: F.floor(256 * x)).alias("vector"))
+    return topk.top_k(whole, F.col("vec_id") % 50 == 0, 5)
+
+
 def quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Measurements, failure bits and the current policy's verdict for each document."""
     ledger = rules.rule_ledger(read_table(spark, root, "documents").select("doc_id", "text"))
