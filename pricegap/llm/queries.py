@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricegap.llm import mixing, packing, pii, rules, sharding, topk
+from pricegap.llm import mixing, near_duplicates, packing, pii, rules, sharding, topk
 from pricegap.llm.tables import read_table, stored, word_count
 
 SHARDS = 8
@@ -42,6 +42,11 @@ def packed_sequences(spark: SparkSession, root: str, tokenizer: str | None = Non
     return packing.pack_pieces(stored(pieces, "packing-pieces"))
 
 
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return near_duplicates.near_duplicates(read_table(spark, root, "documents"))
+
+
 def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
     """Each document's shard of eight, nearly equal in bytes, and its place there."""
     docs = read_table(spark, root, "documents")
