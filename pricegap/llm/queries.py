@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricegap.llm import mixing, near_duplicates, packing, pii, rules, sharding, topk
+from pricegap.llm import (mixing, near_duplicates, packing, pii, repeated_passages, rules, sharding,
+                          topk)
 from pricegap.llm.tables import read_table, stored, word_count
 
 SHARDS = 8
@@ -68,6 +69,13 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     return topk.top_k(whole, F.col("vec_id") % 50 == 0, 5)
 
 
+def unrepeated_text(spark: SparkSession, root: str) -> DataFrame:
+    """What remains of each document without passages of 100 bytes that occur earlier."""
+    done = repeated_passages.remove_repeated_passages(read_table(spark, root, "documents"))
+    return done.select("doc_id", "n_bytes", "n_removed", "n_spans",
+                       F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
 def quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Measurements, failure bits and the current policy's verdict for each document."""
     ledger = rules.rule_ledger(read_table(spark, root, "documents").select("doc_id", "text"))
