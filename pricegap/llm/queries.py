@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricegap.llm import (mixing, near_duplicates, packing, pii, repeated_passages, rules, sharding,
-                          topk)
+from pricegap.llm import (mixing, near_duplicates, packing, pii, quality_classifier, repeated_passages,
+                          rules, sharding, topk)
 from pricegap.llm.tables import read_table, stored, word_count
 
 SHARDS = 8
@@ -83,3 +83,10 @@ def quality_rules(spark: SparkSession, root: str) -> DataFrame:
     base = F.col("failures").bitwiseAND(F.lit(rules.policy_mask(1))) != 0
     return kept.select("document.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
                        "n_repeat_words", base.alias("base_failed"), "kept", "failures")
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The co-trained classifier's scores and verdict for each document."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "lang", "source")
+    found = quality_classifier.classify(docs, read_table(spark, root, "labels"))
+    return found.select("document.doc_id", "content_score", "metadata_score", "score", "kept")
