@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricegap.llm.components import connected_components
@@ -31,7 +31,7 @@ SMALL = 24               # members of a bucket of which all pairs are formed
 NEXT_BANDS = 5           # second bands that split a larger bucket
 AT_ONCE = 1 << 17        # set elements sketched together
 
-SKETCH = "doc_id bigint, n_shingles bigint, class binary, bands array<bigint>"
+SKETCH = "doc_id string, n_shingles bigint, class binary, bands array<bigint>"
 
 
 def super_minhash(elements: np.ndarray, owner: np.ndarray, owners: int, size: int) -> np.ndarray:
@@ -58,6 +58,11 @@ def super_minhash(elements: np.ndarray, owner: np.ndarray, owners: int, size: in
     return signature.reshape(owners, size)
 
 
+def _class_of(elements: np.ndarray) -> bytes:
+    """Two independent sums over a set identify it."""
+    return b"".join(mix(elements + np.uint64(k)).sum(dtype=np.uint64).tobytes() for k in (3, 5))
+
+
 def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         texts, start = batch["text"].tolist(), 0
@@ -73,23 +78,18 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             band = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), rows.shape[:2]).copy()
             for i in range(ROWS):
                 band = mix(band ^ rows[:, :, i]) + np.uint64(i)
-            # Two independent sums over the set identify it.
-            ends = np.concatenate([[0], np.cumsum(sizes)])
-            sums = np.stack([np.concatenate([[np.uint64(0)], np.cumsum(mix(all_ + np.uint64(k)))])
-                             for k in (3, 5)], axis=1)
-            key = sums[ends[1:]] - sums[ends[:-1]]
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"].iloc[start:start + len(sets)].to_numpy(),
                 "n_shingles": sizes,
-                "class": [k.tobytes() for k in key],
+                "class": [_class_of(s) for s in sets],
                 "bands": [b if n else None for b, n in zip(band.view(np.int64), sizes)]})
             start += len(sets)
 
 
 def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        yield pd.DataFrame({"class": batch["class"],
-                            "shingles": [shingle_set(t).tobytes() for t in batch["text"]]})
+        sets = [shingle_set(t) for t in batch["text"]]
+        yield pd.DataFrame({"class": [_class_of(s) for s in sets], "shingles": [s.tobytes() for s in sets]})
 
 
 def _similar(percent: int):
@@ -114,7 +114,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         _similar(percent), "a binary, b binary")
 
 
-def _ordered(one: str, two: str) -> DataFrame:
+def _ordered(one: str, two: str) -> Column:
     return F.struct(F.least(one, two).alias("a"), F.greatest(one, two).alias("b"))
 
 
@@ -147,10 +147,13 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     Returns one row per input row: doc_id, n_shingles, component_id (the
     smallest doc_id reachable) and kept (whether that is the document itself).
     A document without words is linked with nothing.  Repeated rows are equal
-    documents: they get the same result.  A null doc_id is in no component,
-    unless others of its group have one.
+    documents: they get the same result.  A document without doc_id is named by the
+    others of its group; without others it is kept.
     """
-    sketches = stored(docs.select("doc_id", "text").mapInPandas(_sketch, SKETCH), "near-sketches")
+    # As a nullable integer doc_id would turn into floating point in pandas.
+    named = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text")
+    sketches = stored(named.mapInPandas(_sketch, SKETCH).withColumn("doc_id", F.col("doc_id").cast("bigint")),
+                      "near-sketches")
     classes = sketches.filter("n_shingles > 0").groupBy("class").agg(
         F.min("doc_id").alias("first"), F.first("bands").alias("bands"))
     keyed = stored(classes.select("class", F.posexplode("bands").alias("band", "bucket")), "near-bands")
@@ -159,9 +162,9 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     fame = members.groupBy("class").agg(F.sum("n").alias("fame"))
     members = members.join(fame, "class")
 
-    wanted = fame.join(sketches, "class").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id")
-    sets = stored(texts.select("class", "text").mapInPandas(_sets, "class binary, shingles binary"), "near-sets")
+    wanted = fame.join(classes.select("class", F.col("first").alias("doc_id")), "class").select("doc_id")
+    texts = docs.select("doc_id", "text").join(wanted.distinct(), "doc_id").select("text")
+    sets = stored(texts.mapInPandas(_sets, "class binary, shingles binary").dropDuplicates(["class"]), "near-sets")
 
     # Everyone meets the most common member of each bucket.
     top = members.groupBy("bucket").agg(F.max(F.struct("fame", "class")).alias("top"))
@@ -191,4 +194,4 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
             .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id"))
                         .otherwise(F.col("doc_id")))
             .select("doc_id", "n_shingles", "component_id",
-                    F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)).alias("kept")))
+                    F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))

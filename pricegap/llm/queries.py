@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricegap.llm import (mixing, near_duplicates, packing, pii, quality_classifier, repeated_passages,
+from pricegap.llm import (language_model, mixing, near_duplicates, packing, pii, quality_classifier, repeated_passages,
                           rules, sharding, topk)
 from pricegap.llm.tables import read_table, stored, word_count
 
@@ -90,3 +90,9 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents").select("doc_id", "text", "lang", "source")
     found = quality_classifier.classify(docs, read_table(spark, root, "labels"))
     return found.select("document.doc_id", "content_score", "metadata_score", "score", "kept")
+
+
+def language_model_scores(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
+    """How likely each document's text is, by word counts and with the attention model."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return language_model.score_texts(docs, vocabulary or language_model.default_vocabulary())
