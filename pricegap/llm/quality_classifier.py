@@ -81,7 +81,7 @@ class ContentView:
     """Logistic model over hashed words; the last weight is the intercept."""
 
     def __init__(self, rows: list[np.ndarray], labels: np.ndarray):
-        flat = np.concatenate([*rows, np.empty(0, np.int32)])
+        flat = np.concatenate([*rows, np.empty(0)]).astype(np.int64)  # empty rows come as real numbers
         owner = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
         # Only words whose share differs clearly between good and bad documents count;
         # the many rare words would otherwise fit the sample by heart.
@@ -107,7 +107,7 @@ class ContentView:
         self.weights[told], self.weights[TOKENS] = fitted[:-1], fitted[-1]
 
     def score(self, rows) -> np.ndarray:
-        return np.array([self.weights[r].sum() + self.weights[TOKENS] for r in rows], float)
+        return np.array([self.weights[np.asarray(r, np.int64)].sum() + self.weights[TOKENS] for r in rows], float)
 
 
 class MetadataView:
