@@ -81,7 +81,7 @@ class ContentView:
     """Logistic model over hashed words; the last weight is the intercept."""
 
     def __init__(self, rows: list[np.ndarray], labels: np.ndarray):
-        flat = np.concatenate([*rows, np.empty(0)]).astype(np.int64)  # empty rows come as real numbers
+        flat = np.concatenate([*rows, np.empty(0, np.int32)])
         owner = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
         # Only words whose share differs clearly between good and bad documents count;
         # the many rare words would otherwise fit the sample by heart.
@@ -107,7 +107,7 @@ class ContentView:
         self.weights[told], self.weights[TOKENS] = fitted[:-1], fitted[-1]
 
     def score(self, rows) -> np.ndarray:
-        return np.array([self.weights[np.asarray(r, np.int64)].sum() + self.weights[TOKENS] for r in rows], float)
+        return np.array([self.weights[r].sum() + self.weights[TOKENS] for r in rows], float)
 
 
 class MetadataView:
@@ -170,8 +170,8 @@ def _features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         data = [(t or "").encode() for t in batch["text"]]
         yield pd.DataFrame({
             "label": batch["label"],
-            "content": [content(d) for d in data],
-            "metadata": [metadata(*x) for x in zip(batch["lang"], batch["source"], data)]})
+            "content": [content(d).tobytes() for d in data],
+            "metadata": [metadata(*x).tobytes() for x in zip(batch["lang"], batch["source"], data)]})
 
 
 def training_sample(docs: DataFrame, labels: DataFrame) -> pd.DataFrame:
@@ -187,8 +187,11 @@ def training_sample(docs: DataFrame, labels: DataFrame) -> pd.DataFrame:
             .orderBy(order, "doc_id").limit(UNLABELLED).withColumn("label", F.lit(None).cast("double")))
     chosen = docs.select("doc_id", "text", "lang", "source").join(
         F.broadcast(some.unionByName(rest)), "doc_id")  # LABELLED + UNLABELLED rows at most
-    return chosen.select("label", "text", "lang", "source").mapInPandas(
-        _features, "label double, content array<int>, metadata array<float>").toPandas()
+    sample = chosen.select("label", "text", "lang", "source").mapInPandas(
+        _features, "label double, content binary, metadata binary").toPandas()
+    for column, kind in (("content", np.int32), ("metadata", np.float32)):
+        sample[column] = [np.frombuffer(b, kind) for b in sample[column]]
+    return sample
 
 
 def classify(docs: DataFrame, labels: DataFrame) -> DataFrame:
