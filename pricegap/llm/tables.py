@@ -9,6 +9,8 @@ from pricegap.session import new_work_dir
 
 # A word is a run of characters other than the six ASCII white-space characters.
 WORD = r"[^\x20\x09-\x0D]+"
+# Shuffle files of a write go when it ends; otherwise they stay until the driver collects garbage.
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 SPACE = r"[\x20\x09-\x0D]"
 
 
@@ -20,10 +22,17 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to a new folder under the cluster's shared folder and read it back.
 
     This cuts the lineage: a lost executor costs a reread, not a recomputation.
+    The folder is new for each call, and nothing removes it.
     """
-    folder = new_work_dir(df.sparkSession, purpose)
-    df.write.option("compression", "zstd").parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    spark = df.sparkSession
+    folder = new_work_dir(spark, purpose)
+    before = spark.conf.get(CLEAN_UP)
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(folder)
+    finally:
+        spark.conf.set(CLEAN_UP, before)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def word_count(text: Column) -> Column:
