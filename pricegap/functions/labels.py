@@ -22,8 +22,8 @@ def source_label(source: Column) -> Column:
 
 def _fixed(x: Column, decimals: int) -> Column:
     # format_number rounds the exact binary value half to even, as Python's
-    # format() does; the grouping commas it adds never occur for percentages.
-    return F.format_number(x, decimals)
+    # format() does; a pattern of its own leaves out the grouping commas.
+    return F.call_function("format_number", x, F.lit("0." + "0" * decimals))
 
 
 def format_points(x: Column, decimals: int = 1) -> Column:

@@ -13,7 +13,7 @@ BINARY_OUTCOMES = '["Yes", "No"]'
 
 # A plain decimal number: optional sign, digits with an optional fraction
 # (or a bare fraction), optional exponent.  Anything else is not a price.
-PLAIN_NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+PLAIN_NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Leading or trailing Unicode space separators (includes the no-break space).
 EDGE_SPACES_PATTERN = r"^\p{Zs}+|\p{Zs}+$"
@@ -23,8 +23,10 @@ def json_string_array(text: Column) -> Column:
     """Parse text holding a JSON array into ``array<string>``.
 
     Malformed JSON, a non-array or NULL gives NULL; JSON nulls inside the
-    array stay NULL elements."""
-    return F.from_json(text, "array<string>")
+    array stay NULL elements.  The text is parsed as the value of an object,
+    since the parser ignores whatever follows a complete array."""
+    wrapped = F.concat(F.lit('{"v":'), text, F.lit("}"))
+    return F.from_json(wrapped, "v array<string>")["v"]
 
 
 def json_array_item(text: Column, index: int) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricegap.functions import share
@@ -16,14 +16,7 @@ def with_group_share(df: DataFrame, value: str, by: Sequence[str], name: str) ->
     NULL group keys form their own group.  The total is NULL-safe: a zero sum
     gives NULL, a NaN member makes the whole group NaN.
 
-    The totals are computed as an aggregate (partial sums are combined on the
-    map side, so only one row per group and task is shuffled) and joined back
-    on the keys.  Unlike a window partitioned by the keys, this never routes a
-    hot group's rows through one task: adaptive execution broadcasts the
-    totals when they are small and otherwise splits skewed join partitions."""
-    keys = [F.col(c).alias(f"_g{i}") for i, c in enumerate(by)]
-    totals = df.groupBy(*keys).agg(F.sum(value).alias("_group_total"))
-    cond = [df[c].eqNullSafe(totals[f"_g{i}"]) for i, c in enumerate(by)]
-    joined = df.join(totals, cond, "inner")
-    return joined.select(*[df[c] for c in df.columns],
-                         share(F.col(value), F.col("_group_total")).alias(name))
+    One window over the keys reads the input once.  A group is what one source
+    quotes at one moment, so it stays small however long the history grows."""
+    total = F.sum(value).over(Window.partitionBy(*by))
+    return df.select(*df.columns, share(F.col(value), total).alias(name))

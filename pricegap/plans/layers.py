@@ -33,13 +33,13 @@ WITH bronze AS (
 ), gold AS (
     SELECT snapshot_date, count(*) AS gold_rows FROM gold_divergence GROUP BY 1
 )
-SELECT snapshot_date, bronze_market_rows, coalesce(bronze_odds_events, 0) AS bronze_odds_events,
+SELECT snapshot_date, coalesce(bronze_market_rows, 0) AS bronze_market_rows, coalesce(bronze_odds_events, 0) AS bronze_odds_events,
        coalesce(silver_market_rows, 0) AS silver_market_rows,
        coalesce(team_market_rows, 0) AS team_market_rows, coalesce(gold_rows, 0) AS gold_rows
 FROM bronze
-LEFT JOIN odds USING (snapshot_date)
-LEFT JOIN cleaned USING (snapshot_date)
-LEFT JOIN gold USING (snapshot_date)
+FULL JOIN odds USING (snapshot_date)
+FULL JOIN cleaned USING (snapshot_date)
+FULL JOIN gold USING (snapshot_date)
 """
 
 

@@ -6,21 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-# A request plan is a configuration table of a handful of rows; it is
-# broadcast when its size is checked to be at most this many pairs.
-BROADCAST_PLAN_ROWS = 100_000
-
-
 def select_requested_markets(events: DataFrame, plan: DataFrame) -> DataFrame:
     """Odds events whose requested (sport, market) pair is in the request plan.
 
-    The plan's pairs are counted first and broadcast when few (the usual
-    case, so the events are never shuffled); a larger plan falls back to a
-    shuffled semi join.  The semi join keeps each event once however many
-    plan rows match, and NULL tags never match."""
+    The semi join keeps each event once however many plan rows match, and NULL
+    tags never match.  Adaptive execution broadcasts a plan of a few rows."""
     p = plan.select(F.col("sport_key").alias("sport_key_requested"),
                     F.col("market").alias("market_requested")).distinct()
-    if p.count() <= BROADCAST_PLAN_ROWS:
-        p = F.broadcast(p)
     kept = events.join(p, ["sport_key_requested", "market_requested"], "left_semi")
     return kept.select(*events.columns)

@@ -16,6 +16,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricegap.sources.storage import LOAD_PARTITION
+
 MARKETS = "market_snapshots"
 ODDS = "odds_events"
 ODDS_ROOTS = "odds_roots"
@@ -28,9 +30,8 @@ REQUEST_PLAN = "request_plan"
 SPLIT_TABLES = (ODDS_ROOTS, ODDS_BOOKMAKERS, ODDS_BOOK_MARKETS, ODDS_OUTCOMES)
 # Per-response log the loaders keep beside the bronze tables they write.
 LOAD_LOG = "load_log"
-# Retracted response ids are broadcast to the bronze scans when there are at
-# most this many (8 bytes each); beyond it the anti join shuffles instead.
-BROADCAST_RETRACTIONS = 1_000_000
+# Tables that loaders append to, and the feed each comes from.
+FEEDS = {MARKETS: "markets", ODDS: "odds"}
 
 
 def table_path(root: str, name: str) -> str:
@@ -88,10 +89,7 @@ class Bronze:
 
     def retracted(self, root: str) -> DataFrame | None:
         """Ids of responses a folder's loads stored whose run (one feed and
-        snapshot text) has since logged a failing response, or ``None``.
-
-        The ids come from the small load log; they are counted so that they
-        are broadcast only when few."""
+        snapshot text) has since logged a failing response, or ``None`` without a log."""
         key = f"{root}#retracted"
         if key not in self._scans:
             logged = self.scan(root, LOAD_LOG)
@@ -101,15 +99,20 @@ class Bronze:
                           .select("source", "run").distinct())
                 ids = (logged.where(F.col("loaded"))
                        .join(failed, ["source", "run"], "left_semi").select("response_id"))
-                n = ids.count()
-                ids = None if n == 0 else F.broadcast(ids) if n <= BROADCAST_RETRACTIONS else ids
             self._scans[key] = ids
         return self._scans[key]
 
     def root_table(self, root: str, name: str) -> DataFrame | None:
-        """One folder's table without the rows of retracted responses."""
+        """One folder's table without rows of unfinished loads and retracted responses."""
         df = self.scan(root, name)
-        if df is not None and name in (MARKETS, ODDS) and "response_id" in df.columns:
+        if df is not None and name in FEEDS and LOAD_PARTITION in df.columns:
+            # The log commits a load: rows it doesn't name are of a load that died.
+            logged = self.scan(root, LOAD_LOG)
+            if logged is None:
+                return df.where(F.lit(False))
+            done = logged.where(F.col("source") == F.lit(FEEDS[name])).select(LOAD_PARTITION)
+            df = df.join(done.distinct(), LOAD_PARTITION, "left_semi").select(*df.columns)
+        if df is not None and name in FEEDS and "response_id" in df.columns:
             ids = self.retracted(root)
             if ids is not None:
                 df = df.join(ids, "response_id", "left_anti")

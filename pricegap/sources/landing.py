@@ -8,6 +8,7 @@ schemas; nothing here needs the network or the driver.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -67,17 +68,39 @@ def _ts(c):
     return parse_snapshot_time(c)
 
 
-def read_market_snapshots(responses: DataFrame) -> DataFrame:
+def undeclared_fields(responses: DataFrame) -> list[str]:
+    """Names of fields that loadable market records carry but no schema declares.
+
+    The names are gathered on the executors; only the distinct ones, which a
+    feed's design bounds, reach the driver.  A name whose column would clash
+    with a declared one is left out."""
+    records = loadable_responses(responses, MARKETS_SOURCE).select(
+        F.explode(F.from_json("body", "array<map<string,string>>")).alias("record"))
+    names = records.select(F.explode(F.map_keys("record")).alias("name")).distinct()
+    taken = {snake_case(f.name) for f in MARKET_JSON} | {*MARKET_BRONZE_COLUMNS, "response_id",
+                                                         "snapshot_date", "_load"}
+    found: dict[str, str] = {}
+    for row in names.orderBy("name").collect():
+        if snake_case(row["name"]) not in taken:
+            found.setdefault(snake_case(row["name"]), row["name"])
+    return list(found.values())
+
+
+def read_market_snapshots(responses: DataFrame, new_fields: Iterable[str] = ()) -> DataFrame:
     """One bronze market row per record of each loadable markets page.
 
     Bodies are parsed with a declared schema; camelCase fields are
     snake-cased; text is kept byte for byte; an empty page adds nothing.
-    Extra columns ``response_id`` and ``description`` ride along for storage."""
+    Extra columns ``response_id`` and ``description`` ride along for storage,
+    and so do ``new_fields``, undeclared fields kept as text."""
+    new_fields = list(new_fields)
+    record = T.StructType([*MARKET_JSON, *(T.StructField(f, T.StringType()) for f in new_fields)])
     ok = loadable_responses(responses, MARKETS_SOURCE)
     recs = ok.select(_ts(F.col("snapshot_ts")).alias("snapshot_ts"), "response_id",
-                     F.inline(F.from_json("body", T.ArrayType(MARKET_JSON))))
+                     F.inline(F.from_json("body", T.ArrayType(record))))
     return normalize_schema(recs, timestamps=("endDate",)).select(
-        *MARKET_BRONZE_COLUMNS, "description", "response_id")
+        *MARKET_BRONZE_COLUMNS, "description", "response_id",
+        *(f"`{snake_case(f)}`" for f in new_fields))
 
 
 def snake_case(name: str) -> str:

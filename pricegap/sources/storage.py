@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import time
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,16 +20,22 @@ LOAD_PARTITION = "_load"
 DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 
 
+def new_load_id() -> str:
+    """Unix seconds as text, with random digits after the point: two loads
+    never share an id, even when they start in the same second."""
+    return f"{int(time.time())}.{uuid.uuid4().int % 10**12:012d}"
+
+
 def append_snapshot(df: DataFrame, path: str, load_id: str | None = None) -> int:
     """Add one load's rows to a bronze table partitioned by UTC ``snapshot_date``.
 
-    Every load is tagged with a load id (Unix seconds of the load, as text)
+    Every load is tagged with a load id (``new_load_id`` unless given)
     and written under its own ``_load=load-<id>`` partitions with dynamic
     overwrite: rows of other loads are untouched, and writing the same load
     again (a retried refresh) replaces its rows instead of adding them a
     second time.  Returns the number of rows written, observed during the
     write itself rather than by a second pass."""
-    load_id = load_id or str(int(time.time()))
+    load_id = load_id or new_load_id()
     obs = Observation("append")
     out = (df.withColumn("snapshot_date", snapshot_date(F.col("snapshot_ts")))
            .withColumn("_dlt_load_id", F.lit(load_id))
@@ -48,17 +55,13 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def publish_table(df: DataFrame, path: str, by_date: bool = False) -> None:
-    """Replace a table in full.
+def publish_table(df: DataFrame, path: str) -> None:
+    """Replace a table in full, partitioned by ``snapshot_date``.
 
-    A gold table holds one row per day and team, so it stays small at any
-    history length: a full rebuild writes it as a few files rather than one
-    folder per day.  ``by_date`` partitions it by ``snapshot_date`` instead,
-    for tables whose days are later replaced one at a time."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if by_date:
-        writer = writer.partitionBy("snapshot_date")
-    writer.parquet(path)
+    Days can then be replaced one at a time, so a full rebuild and later
+    incremental refreshes share one table.  Each day is written as one file."""
+    (df.repartition("snapshot_date").write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy("snapshot_date").parquet(path))
 
 
 def overwrite_partitions(df: DataFrame, path: str) -> None:

@@ -35,7 +35,8 @@ from pricegap.plans.load import GOLD_TABLE, market_rows, odds_rows
 from pricegap.schemas import GOLD, LANDED_RESPONSES, MARKET_BRONZE_COLUMNS, ODDS_BRONZE_COLUMNS
 from pricegap.session import ensure_checkpoint_dir
 from pricegap.sources import overwrite_partitions, publish_table
-from pricegap.sources.bronze import (BROADCAST_RETRACTIONS, MARKETS, ODDS, Bronze, is_file,
+from pricegap.sources.landing import undeclared_fields
+from pricegap.sources.bronze import (MARKETS, ODDS, Bronze, is_file,
                                      path_exists, table_path, try_scan)
 from pricegap.sources.landing import action_of, distinct_responses
 
@@ -116,10 +117,7 @@ class StreamBronze(Bronze):
                 self._retracted = False
             else:
                 ids = retracted_responses(log_df).select("response_id")
-                # A small driver-side count decides between broadcast and shuffle.
-                n = ids.count()
-                self._retracted = (False if n == 0 else
-                                   F.broadcast(ids) if n <= BROADCAST_RETRACTIONS else ids)
+                self._retracted = ids
         return self._retracted if self._retracted is not False else None
 
     def _date_filter(self, df: DataFrame, partitioned: bool) -> DataFrame:
@@ -187,7 +185,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, warehouse: str) -> list[dt.dat
         loadable = new.join(this.where(F.col("loaded")).select("response_id"), "response_id",
                             "left_semi")
         load_id = str(int(time.time()))
-        for name, rows in ((MARKETS, market_rows(loadable)), (ODDS, odds_rows(loadable))):
+        for name, rows in ((MARKETS, market_rows(loadable, undeclared_fields(loadable))), (ODDS, odds_rows(loadable))):
             (rows.withColumns({"snapshot_date": snapshot_date(F.col("snapshot_ts")),
                                "_dlt_load_id": F.lit(load_id), BATCH: F.lit(int(batch_id))})
              .write.mode("overwrite").options(**DYNAMIC).partitionBy("snapshot_date", BATCH)
@@ -311,7 +309,7 @@ def refresh_gold_incremental(spark: SparkSession, history: Sequence[str], landin
     only the UTC days it touched, however late the rows are."""
     path = gold_path(warehouse)
     if not _has_table(spark, path):
-        publish_table(build_gold(StreamBronze(spark, history, warehouse)), path, by_date=True)
+        publish_table(build_gold(StreamBronze(spark, history, warehouse)), path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         refresh_dates(spark, history, warehouse, ingest_batch(batch, batch_id, warehouse))
