@@ -35,10 +35,9 @@ from pricegap.plans.load import GOLD_TABLE, market_rows, odds_rows
 from pricegap.schemas import GOLD, LANDED_RESPONSES, MARKET_BRONZE_COLUMNS, ODDS_BRONZE_COLUMNS
 from pricegap.session import ensure_checkpoint_dir
 from pricegap.sources import overwrite_partitions, publish_table
-from pricegap.sources.landing import undeclared_fields
 from pricegap.sources.bronze import (MARKETS, ODDS, Bronze, is_file,
                                      path_exists, table_path, try_scan)
-from pricegap.sources.landing import action_of, distinct_responses
+from pricegap.sources.landing import action_of, distinct_responses, undeclared_fields
 
 log = logging.getLogger("pricegap")
 
