@@ -7,9 +7,11 @@ document stops as soon as no later value can matter.  Documents that agree on a
 band of the signature become candidates; every link is confirmed on full sets.
 
 Documents with equal sets form a class, and only classes are compared.  Within
-a bucket nobody meets everybody: classes first meet the bucket's most common
-member, and only buckets that still hold several components go on, small ones
-with the pairs left between components, large ones split by a second band.
+a bucket classes first meet the most common member, and only buckets that still
+hold several components go on, small ones with the pairs left between
+components, large ones split by a second band.  What is still large then goes
+through rounds in which everyone left meets more and more leaders, until one
+component or few members remain, so no bucket's size costs a link.
 """
 
 from __future__ import annotations
@@ -28,7 +30,8 @@ from pricegap.llm.tables import stored
 BANDS, ROWS = 40, 4      # a pair at 0.75 misses every band once in four million
 PERCENT = 75
 SMALL = 24               # members of a bucket of which all pairs are formed
-NEXT_BANDS = 5           # second bands that split a larger bucket
+NEXT_BANDS = 13          # second bands that split a larger bucket; a pair at 0.75 misses all once in 30,000
+LEADERS = 4              # members that all others of a larger bucket meet at first
 AT_ONCE = 1 << 17        # set elements sketched together
 
 SKETCH = "doc_id string, n_shingles bigint, class binary, bands array<bigint>"
@@ -118,27 +121,37 @@ def _ordered(one: str, two: str) -> Column:
     return F.struct(F.least(one, two).alias("a"), F.greatest(one, two).alias("b"))
 
 
-def _pairs_left(members: DataFrame) -> DataFrame:
-    """Pairs still to be compared, from (bucket, class, fame, root) of open buckets.
-
-    Small buckets give all pairs between components.  In a larger one each
-    class meets the most common member of another component.
-    """
+def _open(members: DataFrame) -> DataFrame:
+    """Rows (bucket, class, fame, root) of buckets that hold several components, with the bucket's size n."""
     size = members.groupBy("bucket").agg(
         F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
-    open_ = members.join(size.filter("low != high").select("bucket", "n"), "bucket")
-    small = open_.filter(F.col("n") <= SMALL).groupBy("bucket").agg(
+    return members.join(size.filter("low != high").select("bucket", "n"), "bucket")
+
+
+def _next_pairs(members: DataFrame, leaders: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs to compare in open buckets, and the rows whose comparisons aren't complete then.
+
+    Small buckets give all pairs between components.  In a larger one each class
+    meets up to ``leaders`` common members of other components; only the leaders are done.
+    """
+    small = members.filter(F.col("n") <= SMALL).groupBy("bucket").agg(
         F.sort_array(F.collect_list(F.struct("class", "root"))).alias("held"))
     small = (small.select("held", F.explode("held").alias("one"))
              .select("one", F.explode(F.filter("held", lambda o: (o["class"] > F.col("one.class"))
                                                & (o["root"] != F.col("one.root")))).alias("two"))
              .select(F.col("one.class").alias("a"), F.col("two.class").alias("b")))
-    large = open_.filter(F.col("n") > SMALL)
-    famous = large.groupBy("bucket", (F.xxhash64("class") % 4).alias("part")).agg(
-        F.max(F.struct("fame", "class", "root")).alias("top"))
-    large = (large.join(famous, "bucket").filter("root != top.root")
+    large = members.filter(F.col("n") > SMALL).drop("n")
+    famous = large.groupBy("bucket", F.pmod(F.xxhash64("class"), F.lit(leaders)).alias("part")).agg(
+        F.max(F.struct("fame", "class", "root")).alias("top")).select("bucket", "top")
+    pairs = (large.join(famous, "bucket").filter("root != top.root")
              .select(_ordered("class", "top.class").alias("pair")).select("pair.*"))
-    return small.unionByName(large)
+    done = famous.select("bucket", F.col("top.class").alias("class"))
+    return small.unionByName(pairs).distinct(), large.join(done, ["bucket", "class"], "left_anti")
+
+
+def _with_roots(members: DataFrame, roots: DataFrame) -> DataFrame:
+    return members.join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn(
+        "root", F.coalesce("root", "class"))
 
 
 def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -172,22 +185,26 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
                  .select(_ordered("class", "top.class").alias("pair")).select("pair.*").distinct(), "near-pairs")
     links = stored(_confirmed(met, sets, percent), "near-links")
 
-    # Buckets that still hold several components go on.
-    roots = connected_components(links)
-    known = members.join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn(
-        "root", F.coalesce("root", "class"))
-    known = stored(known, "near-members")
-    own = known.filter(F.col("n") > SMALL).groupBy("class", "root", "fame").agg(
-        F.sort_array(F.collect_list(F.struct("band", "bucket"))).alias("held"))  # one per band at most
-    split = own.select("class", "root", "fame", F.posexplode("held").alias("at", "one"), "held").select(
-        "class", "root", "fame", "one", F.explode(F.slice("held", F.col("at") + 2, NEXT_BANDS)).alias("two"))
-    split = split.select(F.xxhash64("one.bucket", "two.bucket").alias("bucket"), "class", "root", "fame")
-    buckets = known.filter(F.col("n") <= SMALL).select("bucket", "class", "root", "fame").unionByName(split)
-    more = _pairs_left(buckets).distinct().join(met, ["a", "b"], "left_anti")
-    links = links.unionByName(stored(_confirmed(more, sets, percent), "near-links"))
+    # Buckets that still hold several components go on, the large ones split by a second band.
+    known = stored(_open(_with_roots(members.drop("n"), connected_components(links))), "near-members")
+    second = members.select("class", F.col("band").alias("next"), F.col("bucket").alias("two"))
+    split = known.filter(F.col("n") > SMALL).join(second, "class").filter(
+        F.col("next").between(F.col("band") + 1, F.col("band") + NEXT_BANDS))
+    split = split.select(F.xxhash64("bucket", "two").alias("bucket"), "class", "fame", "root")
+    rest = stored(_open(split).unionByName(known.filter(F.col("n") <= SMALL).drop("band")), "near-members")
+    leaders = LEADERS
+    while True:
+        pairs, rest = _next_pairs(rest, leaders)
+        links = links.unionByName(stored(_confirmed(pairs.join(met, ["a", "b"], "left_anti"), sets, percent),
+                                         "near-links"))
+        roots = connected_components(links)
+        rest = stored(_open(_with_roots(rest.drop("root"), roots)), "near-members")
+        if rest.isEmpty():
+            break
+        leaders *= 4
 
     # Components of classes, named by their smallest document.
-    roots = connected_components(links).withColumnRenamed("node", "class")
+    roots = roots.withColumnRenamed("node", "class")
     rows = sketches.drop("bands").join(roots, "class", "left").withColumn("root", F.coalesce("root", "class"))
     named = rows.filter("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return (rows.join(named, "root", "left")

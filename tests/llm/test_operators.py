@@ -123,6 +123,16 @@ def test_near_duplicates_match_brute_force(docs, nothing):
     assert near_duplicates.near_duplicates(nothing).isEmpty()
 
 
+def test_rare_links_in_crowded_buckets(spark, monkeypatch):
+    # Invented texts: all share a passage, and only each two neighbours share most of the rest.
+    monkeypatch.setattr(near_duplicates, "SMALL", 3)
+    shared = " ".join(f"common{i}" for i in range(120))
+    texts = [(i, f"{shared} " + " ".join(f"own{i // 2}x{j}" for j in range(50)) + f" last{i}") for i in range(300)]
+    docs = stored(spark.createDataFrame(texts, "doc_id bigint, text string"), "test-docs")
+    rows = near_duplicates.near_duplicates(docs).collect()
+    assert {r["doc_id"]: r["component_id"] for r in rows} == {i: i - i % 2 for i in range(300)}
+
+
 def test_signatures_estimate_similarity():
     random = np.random.default_rng(3)
     pool = random.integers(0, 2 ** 63, 1500).astype(np.uint64)
