@@ -11,7 +11,9 @@ a bucket classes first meet the most common member, and only buckets that still
 hold several components go on, small ones with the pairs left between
 components, large ones split by a second band.  What is still large then goes
 through rounds in which everyone left meets more and more leaders, until one
-component or few members remain, so no bucket's size costs a link.
+component or few members remain.  Where most of a large bucket is one component,
+the others meet its most common members, not all, as that would grow with the
+square of the group; they still meet each other.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ BANDS, ROWS = 40, 4      # a pair at 0.75 misses every band once in four million
 PERCENT = 75
 SMALL = 24               # members of a bucket of which all pairs are formed
 NEXT_BANDS = 13          # second bands that split a larger bucket; a pair at 0.75 misses all once in 30,000
+FEW_BANDS = 5            # the same for members of a component that most of the bucket is in
 LEADERS = 4              # members that all others of a larger bucket meet at first
 AT_ONCE = 1 << 17        # set elements sketched together
 
@@ -122,17 +125,19 @@ def _ordered(one: str, two: str) -> Column:
 
 
 def _open(members: DataFrame) -> DataFrame:
-    """Rows (bucket, class, fame, root) of buckets that hold several components, with the bucket's size n."""
-    size = members.groupBy("bucket").agg(
-        F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
-    return members.join(size.filter("low != high").select("bucket", "n"), "bucket")
+    """Rows (bucket, class, fame, root) of buckets that hold several components, with n, the
+    bucket's size, and outside: whether a row is not in a component that most of the bucket is in."""
+    size = members.groupBy("bucket", "root").agg(F.count("*").alias("k")).groupBy("bucket").agg(
+        F.sum("k").alias("n"), F.max(F.struct("k", "root")).alias("most"))
+    return members.join(size.filter("most.k < n"), "bucket").withColumn(
+        "outside", (F.col("root") != F.col("most.root")) | (2 * F.col("most.k") <= F.col("n"))).drop("most")
 
 
 def _next_pairs(members: DataFrame, leaders: int) -> tuple[DataFrame, DataFrame]:
     """Pairs to compare in open buckets, and the rows whose comparisons aren't complete then.
 
-    Small buckets give all pairs between components.  In a larger one each class
-    meets up to ``leaders`` common members of other components; only the leaders are done.
+    Small buckets give all pairs between components.  In a larger one each class outside
+    meets up to ``leaders`` common members of other components, and those but the leaders go on.
     """
     small = members.filter(F.col("n") <= SMALL).groupBy("bucket").agg(
         F.sort_array(F.collect_list(F.struct("class", "root"))).alias("held"))
@@ -141,12 +146,13 @@ def _next_pairs(members: DataFrame, leaders: int) -> tuple[DataFrame, DataFrame]
                                                & (o["root"] != F.col("one.root")))).alias("two"))
              .select(F.col("one.class").alias("a"), F.col("two.class").alias("b")))
     large = members.filter(F.col("n") > SMALL).drop("n")
+    outside = large.filter("outside").drop("outside")
     famous = large.groupBy("bucket", F.pmod(F.xxhash64("class"), F.lit(leaders)).alias("part")).agg(
         F.max(F.struct("fame", "class", "root")).alias("top")).select("bucket", "top")
-    pairs = (large.join(famous, "bucket").filter("root != top.root")
+    pairs = (outside.join(famous, "bucket").filter("root != top.root")
              .select(_ordered("class", "top.class").alias("pair")).select("pair.*"))
     done = famous.select("bucket", F.col("top.class").alias("class"))
-    return small.unionByName(pairs).distinct(), large.join(done, ["bucket", "class"], "left_anti")
+    return small.unionByName(pairs).distinct(), outside.join(done, ["bucket", "class"], "left_anti")
 
 
 def _with_roots(members: DataFrame, roots: DataFrame) -> DataFrame:
@@ -189,9 +195,11 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     known = stored(_open(_with_roots(members.drop("n"), connected_components(links))), "near-members")
     second = members.select("class", F.col("band").alias("next"), F.col("bucket").alias("two"))
     split = known.filter(F.col("n") > SMALL).join(second, "class").filter(
-        F.col("next").between(F.col("band") + 1, F.col("band") + NEXT_BANDS))
+        F.col("next").between(F.col("band") + 1, F.col("band") + F.when(F.col("outside"), NEXT_BANDS).otherwise(
+            FEW_BANDS)))
     split = split.select(F.xxhash64("bucket", "two").alias("bucket"), "class", "fame", "root")
-    rest = stored(_open(split).unionByName(known.filter(F.col("n") <= SMALL).drop("band")), "near-members")
+    rest = stored(_open(split).unionByName(
+        known.filter(F.col("n") <= SMALL).drop("band")), "near-members")
     leaders = LEADERS
     while True:
         pairs, rest = _next_pairs(rest, leaders)
@@ -201,7 +209,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         rest = stored(_open(_with_roots(rest.drop("root"), roots)), "near-members")
         if rest.isEmpty():
             break
-        leaders *= 4
+        leaders *= 8
 
     # Components of classes, named by their smallest document.
     roots = roots.withColumnRenamed("node", "class")
