@@ -193,11 +193,14 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     # Buckets that still hold several components go on, the large ones split by a second band.
     known = stored(_open(_with_roots(members.drop("n"), connected_components(links))), "near-members")
-    second = members.select("class", F.col("band").alias("next"), F.col("bucket").alias("two"))
-    split = known.filter(F.col("n") > SMALL).join(second, "class").filter(
-        F.col("next").between(F.col("band") + 1, F.col("band") + F.when(F.col("outside"), NEXT_BANDS).otherwise(
-            FEW_BANDS)))
-    split = split.select(F.xxhash64("bucket", "two").alias("bucket"), "class", "fame", "root")
+    # A pair that shares a small or settled bucket is dealt with, so only the open large ones matter.
+    own = known.filter(F.col("n") > SMALL).groupBy("class", "fame", "root").agg(
+        F.collect_list(F.struct("band", "bucket", "outside")).alias("held"))  # one per band at most
+    reach = F.when(F.col("one.outside"), NEXT_BANDS).otherwise(FEW_BANDS)
+    split = own.select("class", "fame", "root", F.explode("held").alias("one"), "held").select(
+        "class", "fame", "root", "one.bucket", F.explode(F.filter("held", lambda o: o["band"].between(
+            F.col("one.band") + 1, F.col("one.band") + reach))).alias("other"))
+    split = split.select(F.xxhash64("bucket", "other.bucket").alias("bucket"), "class", "fame", "root")
     rest = stored(_open(split).unionByName(
         known.filter(F.col("n") <= SMALL).drop("band")), "near-members")
     leaders = LEADERS
