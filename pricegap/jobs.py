@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pricegap.operators import flatten_odds as nested_flatten
 from pricegap.operators import orphan_counts, split_nested
 from pricegap.plans import gold as gold_plan
-from pricegap.plans import layers, load, monitoring, quality, reports, requests, silver
+from pricegap.plans import forecasts, layers, load, monitoring, quality, reports, requests, silver
 from pricegap.session import ensure_checkpoint_dir, new_work_dir
 from pricegap.sources import Bronze, landing, publish_table, publish_view, read_gold, table_path
 from pricegap.sources.bronze import LANDED
@@ -79,6 +79,21 @@ def silver_markets(spark: SparkSession, root: str) -> DataFrame:
     return publish_view(_markets(_bronze(spark, root)), "silver_markets")
 
 
+def exchange_spread(spark: SparkSession, root: str) -> DataFrame:
+    """Gap between back and lay prices on betting exchanges."""
+    return forecasts.exchange_spread(_quotes(_bronze(spark, root)))
+
+
+def price_changes(spark: SparkSession, root: str) -> DataFrame:
+    """One-day and one-week price change of every market at every snapshot."""
+    return forecasts.price_changes(_bronze(spark, root).markets)
+
+
+def market_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """How well each ended market forecast its outcome."""
+    return forecasts.market_calibration(_bronze(spark, root).markets)
+
+
 # --- gold ---------------------------------------------------------------------------------
 
 def fair_probabilities(spark: SparkSession, root: str) -> DataFrame:

@@ -5,10 +5,11 @@ result of the dataset ``name``."""
 
 from __future__ import annotations
 
-from pricegap.plans import (gold_sql, load_sql, monitoring_sql, quality_sql, reports_sql,
+from pricegap.plans import (forecasts_sql, gold_sql, load_sql, monitoring_sql, quality_sql, reports_sql,
                             silver_sql)
 
-MODULES = (silver_sql, gold_sql, reports_sql, monitoring_sql, quality_sql, load_sql)
+MODULES = (silver_sql, gold_sql, reports_sql, monitoring_sql, quality_sql, load_sql,
+           forecasts_sql)
 
 
 def statements() -> dict[str, str]:
