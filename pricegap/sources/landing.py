@@ -161,14 +161,3 @@ def quota_usage(responses: DataFrame) -> DataFrame:
                     header_value(F.col("headers"), "x-requests-used").alias("credits_used"),
                     header_value(F.col("headers"), "x-requests-remaining")
                     .alias("credits_remaining"))
-
-
-def stamp_snapshot(df: DataFrame, ts) -> DataFrame:
-    """Give every record of a run the same snapshot instant (read once)."""
-    return df.withColumn("snapshot_ts", F.lit(ts).cast("timestamp"))
-
-
-def tag_request(events: DataFrame, sport: str, market: str) -> DataFrame:
-    """Tag events with the sport and market that were requested."""
-    return events.withColumns({"sport_key_requested": F.lit(sport),
-                               "market_requested": F.lit(market)})
