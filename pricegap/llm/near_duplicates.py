@@ -8,12 +8,10 @@ band of the signature become candidates; every link is confirmed on full sets.
 
 Documents with equal sets form a class, and only classes are compared.  Within
 a bucket classes first meet the most common member, and only buckets that still
-hold several components go on, small ones with the pairs left between
-components, large ones split by a second band.  What is still large then goes
-through rounds in which everyone left meets more and more leaders, until one
-component or few members remain.  Where most of a large bucket is one component,
-the others meet its most common members, not all, as that would grow with the
-square of the group; they still meet each other.
+hold several components go on.  Small ones form the pairs left between
+components.  Large ones are dealt out in tiles, blocks of classes against blocks,
+which count all shared shingles at once and return links only.  So every pair of a
+bucket is decided on full sets, whatever the bucket's size.
 """
 
 from __future__ import annotations
@@ -32,9 +30,9 @@ from pricegap.llm.tables import stored
 BANDS, ROWS = 40, 4      # a pair at 0.75 misses every band once in four million
 PERCENT = 75
 SMALL = 24               # members of a bucket of which all pairs are formed
-NEXT_BANDS = 13          # second bands that split a larger bucket; a pair at 0.75 misses all once in 30,000
-FEW_BANDS = 5            # the same for members of a component that most of the bucket is in
-LEADERS = 4              # members that all others of a larger bucket meet at first
+TILE = 2048              # classes on each side of a tile
+TILE_ELEMENTS = 1 << 22  # set elements on each side of a tile, about
+COLUMNS = 2048           # shingles counted together in a tile
 AT_ONCE = 1 << 17        # set elements sketched together
 
 SKETCH = "doc_id string, n_shingles bigint, class binary, bands array<bigint>"
@@ -125,7 +123,7 @@ def _ordered(one: str, two: str) -> Column:
 
 
 def _open(members: DataFrame) -> DataFrame:
-    """Rows (bucket, class, fame, root) of buckets that hold several components, with n, the
+    """Rows (bucket, class, size, root) of buckets that hold several components, with n, the
     bucket's size, and outside: whether a row is not in a component that most of the bucket is in."""
     size = members.groupBy("bucket", "root").agg(F.count("*").alias("k")).groupBy("bucket").agg(
         F.sum("k").alias("n"), F.max(F.struct("k", "root")).alias("most"))
@@ -133,26 +131,77 @@ def _open(members: DataFrame) -> DataFrame:
         "outside", (F.col("root") != F.col("most.root")) | (2 * F.col("most.k") <= F.col("n"))).drop("most")
 
 
-def _next_pairs(members: DataFrame, leaders: int) -> tuple[DataFrame, DataFrame]:
-    """Pairs to compare in open buckets, and the rows whose comparisons aren't complete then.
+def _small_pairs(members: DataFrame) -> DataFrame:
+    """All pairs (a, b) between components of small buckets."""
+    held = members.groupBy("bucket").agg(F.sort_array(F.collect_list(F.struct("class", "root"))).alias("held"))
+    return (held.select("held", F.explode("held").alias("one"))
+            .select("one", F.explode(F.filter("held", lambda o: (o["class"] > F.col("one.class"))
+                                              & (o["root"] != F.col("one.root")))).alias("two"))
+            .select(F.col("one.class").alias("a"), F.col("two.class").alias("b")).distinct())
+
+
+def shared_counts(rows: list[np.ndarray], columns: list[np.ndarray]) -> np.ndarray:
+    """How many elements each set of ``rows`` shares with each set of ``columns``."""
+    shared = np.zeros((len(rows), len(columns)))
+    found = np.intersect1d(np.concatenate(rows), np.concatenate(columns))
+
+    def places(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Which set each element in ``found`` is of, and its place there, by place."""
+        elements, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+        place = np.searchsorted(found, elements)
+        common = place < len(found)
+        common[common] = found[place[common]] == elements[common]
+        order = np.argsort(place[common], kind="stable")
+        return owner[common][order], place[common][order]
+
+    sides = [(len(sets), *places(sets)) for sets in (rows, columns)]
+    for low in range(0, len(found), COLUMNS):
+        has = []
+        for n, owner, place in sides:
+            part = slice(*np.searchsorted(place, [low, low + COLUMNS]))
+            has.append(np.zeros((n, COLUMNS), np.float32))
+            has[-1][owner[part], place[part] - low] = 1
+        shared += has[0] @ has[1].T
+    return shared
+
+
+def _tile_links(percent: int):
+    """Links (a, b) between components among the classes of a tile."""
+    def run(tile: pd.DataFrame) -> pd.DataFrame:
+        sides = [tile[tile["asks"]], tile[~tile["asks"]]]
+        if not all(map(len, sides)):
+            return pd.DataFrame({"a": [], "b": []})
+        sets = [[np.frombuffer(s, np.uint64) for s in side["shingles"]] for side in sides]
+        both = shared_counts(*sets)
+        sizes = [np.array([len(s) for s in side]) for side in sets]
+        roots = np.split(pd.factorize(pd.concat([side["root"] for side in sides]))[0], [len(sides[0])])
+        x, y = np.nonzero((100 * both >= percent * (sizes[0][:, None] + sizes[1] - both))
+                          & (roots[0][:, None] != roots[1]))
+        return pd.DataFrame({"a": sides[0]["class"].to_numpy()[x], "b": sides[1]["class"].to_numpy()[y]})
+    return run
 
-    Small buckets give all pairs between components.  In a larger one each class outside
-    meets up to ``leaders`` common members of other components, and those but the leaders go on.
-    """
-    small = members.filter(F.col("n") <= SMALL).groupBy("bucket").agg(
-        F.sort_array(F.collect_list(F.struct("class", "root"))).alias("held"))
-    small = (small.select("held", F.explode("held").alias("one"))
-             .select("one", F.explode(F.filter("held", lambda o: (o["class"] > F.col("one.class"))
-                                               & (o["root"] != F.col("one.root")))).alias("two"))
-             .select(F.col("one.class").alias("a"), F.col("two.class").alias("b")))
-    large = members.filter(F.col("n") > SMALL).drop("n")
-    outside = large.filter("outside").drop("outside")
-    famous = large.groupBy("bucket", F.pmod(F.xxhash64("class"), F.lit(leaders)).alias("part")).agg(
-        F.max(F.struct("fame", "class", "root")).alias("top")).select("bucket", "top")
-    pairs = (outside.join(famous, "bucket").filter("root != top.root")
-             .select(_ordered("class", "top.class").alias("pair")).select("pair.*"))
-    done = famous.select("bucket", F.col("top.class").alias("class"))
-    return small.unionByName(pairs).distinct(), outside.join(done, ["bucket", "class"], "left_anti")
+
+def _large_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between components of large buckets: classes outside a main component against all."""
+    def parts(rows: Column, elements: Column) -> Column:
+        return F.ceil(F.greatest(rows / TILE, elements / TILE_ELEMENTS)).cast("int")
+
+    def part(of: str) -> Column:
+        return F.pmod(F.xxhash64("class"), F.col(of)).cast("int")
+
+    def every(of: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(of) - 1))
+
+    outside = F.col("outside").cast("int")
+    dealt = members.join(members.groupBy("bucket").agg(
+        parts(F.sum(outside), F.sum(outside * F.col("size"))).alias("down"),
+        parts(F.count("*"), F.sum("size")).alias("across")), "bucket")
+    asking = dealt.filter("outside").select(
+        "bucket", part("down").alias("i"), every("across").alias("j"), F.lit(True).alias("asks"), "class", "root")
+    asked = dealt.select(
+        "bucket", every("down").alias("i"), part("across").alias("j"), F.lit(False).alias("asks"), "class", "root")
+    return asking.unionByName(asked).join(sets, "class").groupBy("bucket", "i", "j").applyInPandas(
+        _tile_links(percent), "a binary, b binary").distinct()
 
 
 def _with_roots(members: DataFrame, roots: DataFrame) -> DataFrame:
@@ -174,8 +223,8 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     sketches = stored(named.mapInPandas(_sketch, SKETCH).withColumn("doc_id", F.col("doc_id").cast("bigint")),
                       "near-sketches")
     classes = sketches.filter("n_shingles > 0").groupBy("class").agg(
-        F.min("doc_id").alias("first"), F.first("bands").alias("bands"))
-    keyed = stored(classes.select("class", F.posexplode("bands").alias("band", "bucket")), "near-bands")
+        F.min("doc_id").alias("first"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands"))
+    keyed = stored(classes.select("class", "size", F.explode("bands").alias("bucket")), "near-bands")
     shared = keyed.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
     members = stored(keyed.join(shared, "bucket"), "near-members")
     fame = members.groupBy("class").agg(F.sum("n").alias("fame"))
@@ -191,31 +240,14 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
                  .select(_ordered("class", "top.class").alias("pair")).select("pair.*").distinct(), "near-pairs")
     links = stored(_confirmed(met, sets, percent), "near-links")
 
-    # Buckets that still hold several components go on, the large ones split by a second band.
-    known = stored(_open(_with_roots(members.drop("n"), connected_components(links))), "near-members")
-    # A pair that shares a small or settled bucket is dealt with, so only the open large ones matter.
-    own = known.filter(F.col("n") > SMALL).groupBy("class", "fame", "root").agg(
-        F.collect_list(F.struct("band", "bucket", "outside")).alias("held"))  # one per band at most
-    reach = F.when(F.col("one.outside"), NEXT_BANDS).otherwise(FEW_BANDS)
-    split = own.select("class", "fame", "root", F.explode("held").alias("one"), "held").select(
-        "class", "fame", "root", "one.bucket", F.explode(F.filter("held", lambda o: o["band"].between(
-            F.col("one.band") + 1, F.col("one.band") + reach))).alias("other"))
-    split = split.select(F.xxhash64("bucket", "other.bucket").alias("bucket"), "class", "fame", "root")
-    rest = stored(_open(split).unionByName(
-        known.filter(F.col("n") <= SMALL).drop("band")), "near-members")
-    leaders = LEADERS
-    while True:
-        pairs, rest = _next_pairs(rest, leaders)
-        links = links.unionByName(stored(_confirmed(pairs.join(met, ["a", "b"], "left_anti"), sets, percent),
-                                         "near-links"))
-        roots = connected_components(links)
-        rest = stored(_open(_with_roots(rest.drop("root"), roots)), "near-members")
-        if rest.isEmpty():
-            break
-        leaders *= 8
+    # Only buckets that still hold several components go on.
+    rest = stored(_open(_with_roots(members.drop("n", "fame"), connected_components(links))), "near-members")
+    pairs = _small_pairs(rest.filter(F.col("n") <= SMALL)).join(met, ["a", "b"], "left_anti")
+    links = links.unionByName(stored(_confirmed(pairs, sets, percent), "near-links")).unionByName(
+        stored(_large_links(rest.filter(F.col("n") > SMALL), sets, percent), "near-links"))
 
     # Components of classes, named by their smallest document.
-    roots = roots.withColumnRenamed("node", "class")
+    roots = connected_components(links).withColumnRenamed("node", "class")
     rows = sketches.drop("bands").join(roots, "class", "left").withColumn("root", F.coalesce("root", "class"))
     named = rows.filter("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return (rows.join(named, "root", "left")

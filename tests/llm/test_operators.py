@@ -133,6 +133,29 @@ def test_rare_links_in_crowded_buckets(spark, monkeypatch):
     assert {r["doc_id"]: r["component_id"] for r in rows} == {i: i - i % 2 for i in range(300)}
 
 
+def test_links_to_one_member_of_a_large_group(spark, monkeypatch):
+    # Invented texts: one large group, texts like one member only, and texts like none.
+    for name, value in {"SMALL": 3, "TILE": 16, "COLUMNS": 64}.items():
+        monkeypatch.setattr(near_duplicates, name, value)
+    common = [f"common{i}" for i in range(200)]
+
+    def text(first, own):
+        return " ".join(common[first:] + [f"own{own}x{j}" for j in range(28)])
+    texts = [text(0, i) for i in range(100)] + [text(40, i) for i in range(70, 100)] + [
+        text(40, i) for i in range(100, 110)]
+    docs = stored(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), "test-docs")
+    rows = near_duplicates.near_duplicates(docs).collect()
+    assert {r["doc_id"]: r["component_id"] for r in rows} == {i: 0 if i < 130 else i for i in range(140)}
+
+
+def test_tiles_count_shared_elements(monkeypatch):
+    monkeypatch.setattr(near_duplicates, "COLUMNS", 7)
+    random = np.random.default_rng(5)
+    sets = [np.unique(random.integers(0, 60, n)).astype(np.uint64) for n in (1, 5, 40, 60, 90)]
+    got = near_duplicates.shared_counts(sets[:3], sets[1:])
+    assert got.tolist() == [[len(np.intersect1d(a, b)) for b in sets[1:]] for a in sets[:3]]
+
+
 def test_signatures_estimate_similarity():
     random = np.random.default_rng(3)
     pool = random.integers(0, 2 ** 63, 1500).astype(np.uint64)
