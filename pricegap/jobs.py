@@ -9,6 +9,7 @@ below the session's ``spark.checkpoint.dir`` and return what they read back.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -215,22 +216,16 @@ def split_layout_orphans(spark: SparkSession, root: str) -> DataFrame:
 def split_odds_tables(spark: SparkSession, root: str) -> DataFrame:
     """Split nested odds into the four linked tables and stack them.
 
-    Long form: ``table_name, _dlt_id, _dlt_parent_id, _dlt_list_idx, key,
-    name, price`` (``key`` is the event id for root rows)."""
-    parts = split_nested(_bronze(spark, root).with_row_ids("odds_events"), "_row_id")
-    cols = ["_dlt_id", "_dlt_parent_id", "_dlt_list_idx", "key", "name", "price"]
-    roots = parts["odds_roots"].select("_dlt_id", F.lit(None).cast("string").alias("_dlt_parent_id"),
-                                       F.lit(None).cast("bigint").alias("_dlt_list_idx"),
-                                       F.col("id").alias("key"),
-                                       F.lit(None).cast("string").alias("name"),
-                                       F.lit(None).cast("double").alias("price"))
-    out = roots.withColumn("table_name", F.lit("odds_roots"))
-    for name in ("odds_bookmakers", "odds_book_markets", "odds_outcomes"):
-        df = parts[name]
-        sel = [F.col(c) if c in df.columns else F.lit(None).cast(t).alias(c)
-               for c, t in zip(cols, ["string", "string", "bigint", "string", "string", "double"])]
-        out = out.unionByName(df.select(*sel).withColumn("table_name", F.lit(name)))
-    return out.select("table_name", *cols)
+    ``table_name`` says which table a row is of; columns that its table lacks are
+    NULL.  The events are stored with their row ids once, so the four tables don't
+    each read and number the history."""
+    stored = new_work_dir(spark, "split-odds") + "/events"
+    _bronze(spark, root).with_row_ids("odds_events").write.parquet(stored)
+    links = ["table_name", "_dlt_id", "_dlt_parent_id", "_dlt_list_idx"]
+    tables = [df.withColumn("table_name", F.lit(name))
+              for name, df in split_nested(spark.read.parquet(stored), "_row_id").items()]
+    out = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+    return out.select(*links, *(c for c in out.columns if c not in links))
 
 
 # --- quality ------------------------------------------------------------------------------

@@ -43,7 +43,8 @@ def _market_context(roots: DataFrame, bookmakers: DataFrame, book_markets: DataF
     """Market-grain rows carrying their bookmaker and event columns.
 
     Joining the three small parent tables first means the outcome table,
-    by far the largest, is shuffled only once."""
+    by far the largest, is shuffled only once.  The joins start from the roots,
+    so a filter on them reduces every later step."""
     r = roots.select(F.col("_dlt_id").alias("_root_id"), "snapshot_ts",
                      F.col("sport_key_requested").alias("sport_key"), "home_team", "away_team")
     b = bookmakers.select(F.col("_dlt_id").alias("_book_id"),
@@ -52,7 +53,7 @@ def _market_context(roots: DataFrame, bookmakers: DataFrame, book_markets: DataF
     m = book_markets.select(F.col("_dlt_id").alias("_market_id"),
                             F.col("_dlt_parent_id").alias("_book_id"),
                             F.col("key").alias("market_type"))
-    return m.join(b, "_book_id").join(r, "_root_id")
+    return r.join(b, "_root_id").join(m, "_book_id")
 
 
 def join_child_tables(roots: DataFrame, bookmakers: DataFrame, book_markets: DataFrame,
@@ -72,8 +73,7 @@ def join_child_tables(roots: DataFrame, bookmakers: DataFrame, book_markets: Dat
 def split_nested(events: DataFrame, row_id: str) -> dict[str, DataFrame]:
     """Split nested bronze odds into four linked tables.
 
-    ``row_id`` names a column that is unique per event row (for bronze read
-    from Parquet, the file path and row index).  Child ids are hashes of the
+    ``row_id`` names a column that is unique per event row.  Child ids are hashes of the
     parent id, the list field and the position, so they are deterministic and
     need no shuffle; ``_dlt_list_idx`` is the position from 0."""
     root_id = F.md5(F.col(row_id).cast("string"))

@@ -49,10 +49,10 @@ def register_layers(bronze: Bronze) -> list[str]:
     publish_view(markets, MARKETS)
     publish_view(odds, ODDS)
     quotes = publish_view(silver.silver_odds_all_history(odds, *bronze.split()),
-                          quality.SILVER_ODDS)
+                          silver.ALL_ODDS_VIEW)
     parsed = publish_view(silver.silver_markets(markets), quality.SILVER_MARKETS)
     publish_view(gold_plan.daily_divergence(quotes, parsed), quality.GOLD)
-    return [MARKETS, ODDS, quality.SILVER_ODDS, quality.SILVER_MARKETS, quality.GOLD]
+    return [MARKETS, ODDS, silver.ALL_ODDS_VIEW, quality.SILVER_MARKETS, quality.GOLD]
 
 
 def query_layers(spark: SparkSession, bronze: Bronze, sql: str = ROWS_PER_LAYER_SQL) -> DataFrame:

@@ -10,6 +10,9 @@ from pricegap.functions import (BINARY_OUTCOMES, extract_team, json_array_item,
 from pricegap.operators import flatten_odds, join_child_tables
 from pricegap.schemas import QUOTE_COLUMNS, SILVER_MARKET_COLUMNS
 
+# View of both odds layouts; ``silver_odds`` is that of the nested one alone.
+ALL_ODDS_VIEW = "silver_odds_all_history"
+
 
 def filter_valid_odds(quotes: DataFrame) -> DataFrame:
     """Keep prices strictly above 1.0 (NULL drops; NaN and infinity stay)."""

@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricegap.sources.storage import LOAD_PARTITION
@@ -130,20 +130,12 @@ class Bronze:
         return out
 
     def with_row_ids(self, name: str) -> DataFrame:
-        """The table plus ``_row_id``: file path and row index, a stable id of
-        each stored row that needs no shuffle to assign."""
-        frames = []
-        for r in self.roots:
-            df = self.root_table(r, name)
-            if df is not None:
-                frames.append(df.withColumn("_row_id", F.concat_ws(
-                    "#", F.col("_metadata.file_path"), F.col("_metadata.row_index"))))
-        if not frames:
-            raise FileNotFoundError(f"no {name} table under {self.roots}")
-        out = frames[0]
-        for df in frames[1:]:
-            out = out.unionByName(df, allowMissingColumns=True)
-        return out
+        """The table plus ``_row_id``: a hash of the row's content and, as rows can
+        repeat, which of its repetitions it is.  Moving or compacting files keeps the ids."""
+        content = F.md5(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+        repetition = F.row_number().over(Window.partitionBy("_content").orderBy("_content"))
+        return (self.table(name).withColumn("_content", content)
+                .withColumn("_row_id", F.concat_ws("#", "_content", repetition)).drop("_content"))
 
     @property
     def markets(self) -> DataFrame:

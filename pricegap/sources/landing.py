@@ -56,12 +56,13 @@ def loadable_responses(responses: DataFrame, source: str, skip=SKIP_STATUSES) ->
     """Status-200 responses of ``source`` whose run has no failing response.
 
     A run with a failing response is quarantined as a whole; the failing runs
-    are a small set, found by one aggregate and removed with an anti join."""
-    r = distinct_responses(responses.where(F.col("source") == F.lit(source)))
+    are a small set, found by one aggregate and removed with an anti join.
+    Repeated deliveries go last, so only bodies that will load are shuffled."""
+    r = responses.where(F.col("source") == F.lit(source))
     action = action_of(F.col("source"), F.col("status"), skip)
     failed = (r.where(action == F.lit("fail")).select("snapshot_ts").distinct())
-    return (r.where(F.col("status") == F.lit(200))
-            .join(failed, "snapshot_ts", "left_anti"))
+    return distinct_responses(r.where(F.col("status") == F.lit(200))
+                              .join(failed, "snapshot_ts", "left_anti"))
 
 
 def _ts(c):

@@ -8,7 +8,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from pricegap.functions import parse_snapshot_time, snapshot_date
+from pricegap.functions import (format_count, format_percent, format_signed_percent, parse_snapshot_time,
+                                snapshot_date)
 from pricegap.plans import gold, quality, reports, silver
 from tests.builders import market, market_frame, odds_event, odds_frame, question
 
@@ -172,3 +173,10 @@ def test_mean_not_latest_of_two_snapshots(spark):
     rows = {r["team"]: r for r in gold.daily_market_mean(
         silver.silver_markets(golden_markets(spark))).collect()}
     assert rows["Spain"]["market_prob"] == pytest.approx(0.45)
+
+
+def test_labels_of_shares_and_counts(spark):
+    row = spark.range(1).select(
+        format_percent(F.lit(0.1234)), format_percent(F.lit(12.0)), format_percent(F.lit(None).cast("double")),
+        format_signed_percent(F.lit(0.0123)), format_signed_percent(F.lit(-0.5)), format_count(F.lit(1234))).first()
+    assert tuple(row) == ("12.3%", "1200.0%", None, "+1.23%", "-50.00%", "1,234 rows")

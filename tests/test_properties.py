@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from pricegap import jobs
 from pricegap.operators import flatten_odds, join_child_tables, split_nested
 from pricegap.plans import gold, silver
-from pricegap.sources import Bronze
+from pricegap.sources import Bronze, loadable_responses
 from tests.compare import assert_same_rows, spark_rows
 
-# Datasets that only read: their plans are inspected without running them.
+# Datasets whose final plans are inspected without running them.
 READ_ONLY = ["silver_odds", "flatten_odds", "silver_odds_split", "silver_odds_all_history",
              "silver_markets", "fair_probabilities", "daily_book_mean", "daily_market_mean",
              "daily_divergence_by_bookmaker", "consensus_fair_probability",
@@ -94,6 +94,30 @@ def test_split_tables_count_every_list_entry(spark, sf001):
     assert got.select("_dlt_id").distinct().count() == got.count()
 
 
+def test_split_tables_rebuild_the_quotes(spark, sf0001):
+    stacked = jobs.split_odds_tables(spark, sf0001)
+    tables = [stacked.where(F.col("table_name") == name)
+              for name in ("odds_roots", "odds_bookmakers", "odds_book_markets", "odds_outcomes")]
+    assert_same_rows(spark_rows(join_child_tables(*tables)),
+                     spark_rows(flatten_odds(Bronze(spark, sf0001).odds)))
+
+
+def test_row_ids_survive_a_rewrite(spark, sf0001, tmp_path):
+    events = Bronze(spark, sf0001).odds
+    events.unionByName(events.limit(3)).repartition(5).write.parquet(f"{tmp_path}/a/odds_events.parquet")
+    spark.read.parquet(f"{tmp_path}/a/odds_events.parquet").coalesce(1).write.parquet(
+        f"{tmp_path}/b/odds_events.parquet")
+    one, two = ([r[0] for r in Bronze(spark, f"{tmp_path}/{x}").with_row_ids("odds_events")
+                 .select("_row_id").collect()] for x in "ab")
+    assert sorted(one) == sorted(two) and len(set(one)) == len(one) == events.count() + 3
+
+
+def test_only_bodies_that_load_are_shuffled(spark, sf0001):
+    plan = loadable_responses(Bronze(spark, sf0001).landed, "markets")._jdf.queryExecution().optimizedPlan()
+    lines = plan.toString().splitlines()
+    assert "Aggregate" in lines[0] and any("status" in line and "= 200" in line for line in lines[1:])
+
+
 def _formatted(df) -> str:
     return df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
