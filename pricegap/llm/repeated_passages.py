@@ -44,8 +44,8 @@ def _powers(base: int) -> np.ndarray:
 POWERS, INVERSE = _powers(STEP), _powers(pow(STEP, -1, 2 ** 64))
 BYTE = mix(np.arange(1, 257, dtype=np.uint64))
 
-PHRASE = "trigger bigint, phrase bigint, doc bigint, tag int, start bigint, n bigint, state int"
-PASSAGE = "trigger bigint, passage bigint, doc bigint, tag int, start bigint, known boolean"
+PHRASE = "trigger bigint, phrase bigint, doc bigint, tag bigint, start bigint, n bigint, state int"
+PASSAGE = "trigger bigint, passage bigint, doc bigint, tag bigint, start bigint, known boolean"
 
 
 class Parse:
@@ -189,6 +189,14 @@ def _remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_bytes"])
 
 
+def _one_of_each(rows: DataFrame) -> DataFrame:
+    """One row for each doc and tag.  Only rows that have an equal are dealt out with their text."""
+    several = stored(rows.groupBy("doc", "tag").agg(F.count("*").alias("n")).filter("n > 1").drop("n"),
+                     "passage-equals")
+    return rows.join(several, ["doc", "tag"], "left_anti").unionByName(
+        rows.join(several, ["doc", "tag"], "left_semi").dropDuplicates(["doc", "tag"]))
+
+
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """Each document without the bytes of passages that also start earlier.
 
@@ -200,9 +208,9 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     get one result each; different texts under one doc_id are ordered by hash.
     """
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", text.alias("text"), F.hash(text).alias("tag"),
+    rows = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("tag"),
                        F.coalesce("doc_id", F.lit(2 ** 63 - 1)).alias("doc"))
-    usable = rows.filter(F.octet_length("text") >= LENGTH).select("doc", "tag", "text")
+    usable = _one_of_each(rows.filter(F.octet_length("text") >= LENGTH).select("doc", "tag", "text"))
 
     same = Window.partitionBy("trigger")
     in_order = same.orderBy("phrase", "doc", "tag", "start")

@@ -216,6 +216,17 @@ def test_repeated_passages_match_brute_force(docs, nothing):
     assert repeated_passages.remove_repeated_passages(nothing).isEmpty()
 
 
+@pytest.mark.parametrize("parts", [1, 6])
+def test_equal_rows_do_not_repeat_each_other(spark, parts):
+    # Invented texts: equal rows with and without doc_id, and a later document that holds the first.
+    other = " ".join(f"other{i}" for i in range(60))
+    rows = [(1, PROSE), (1, PROSE), (1, PROSE), (2, "New. " + PROSE), (2, "New. " + PROSE), (None, other), (None, other)]
+    docs = stored(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(parts), "test-docs")
+    got = Counter((r["doc_id"], bytes(r["kept_bytes"]).decode())
+                  for r in repeated_passages.remove_repeated_passages(docs).collect())
+    assert got == {(1, PROSE): 3, (2, "New. "): 2, (None, other): 2}
+
+
 def test_rule_ledger_and_ablations(docs, nothing):
     ledger = stored(rules.rule_ledger(docs).drop("document"), "test-ledger")
     assert ledger.count() == len(TEXTS)
