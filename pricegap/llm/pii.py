@@ -78,7 +78,7 @@ KINDS = (
          r"(?![A-Za-z0-9])", mod_97, 0.6, "iban|account|bank|konto|compte|cuenta", False),
     Kind("ssn", "[0-9]-[0-9][0-9]-[0-9]", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
          None, 0.3, "ssn|social security|taxpayer", False),
-    Kind("national_phone", r"[0-9]\)? ?[0-9]{3}-[0-9]{4}",
+    Kind("national_phone", r"[0-9]\)?[ -][0-9]{3}-[0-9]{4}",
          r"(?<![0-9+(.-])\(?[0-9]{3}\)?[ -][0-9]{3}-[0-9]{4}(?![0-9-])",
          None, 0.3, "phone|call|tel|mobile|fax", False),
 )

@@ -73,7 +73,8 @@ def test_personal_data_is_found_and_redacted(docs, nothing):
 @pytest.mark.parametrize("text, kinds", [
     ("a@b.c_d@e.f", ["email", "email"]), ("4111 1111 1111 1112", []), ("1.2.3.256", []), ("1.2.3.4.5.6.7.8", ["ip", "ip"]),
     ("IBAN DE89 3704 0044 0532 0130 00.", ["iban"]), ("IBAN DE88 3704 0044 0532 0130 00.", []),
-    ("call (415) 555-2671", ["national_phone"]), ("part (415) 555-2671", []), ("1" * 9000, [])])
+    ("call (415) 555-2671", ["national_phone"]), ("part (415) 555-2671", []),
+    ("call 415-555-2671", ["national_phone"]), ("1" * 9000, [])])
 def test_validators_and_context(spark, text, kinds):
     found = pii.find_personal_data(spark.createDataFrame([(text,)], "text string"))
     assert [s["kind"] for s in found.first()["spans"]] == kinds
