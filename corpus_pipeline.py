@@ -42,8 +42,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    pieces = packing.cut_documents(docs, packing.default_tokenizer())
+    """Each piece of each document with its token ids, and where it lies in the training sequences."""
+    pieces = packing.cut_documents(docs, packing.default_tokenizer(), with_ids=True)
     return packing.pack_pieces(stored(pieces, "packing-pieces"))
 
 

@@ -284,3 +284,13 @@ def test_pipeline_stages_keep_columns_and_odd_rows(spark, docs, nothing):
         for _, stage in corpus_pipeline.STAGES[1:4]:
             frame = stored(stage(spark, frame, root), "test-stage")
             assert frame.columns == docs.columns
+
+
+def test_pipeline_returns_the_tokens_of_its_sequences(spark, docs):
+    from tokenizers import Tokenizer
+    plain = Tokenizer.from_file(packing.default_tokenizer())
+    twice = docs.unionByName(docs)  # as the mix of sources emits copies
+    rows = corpus_pipeline.STAGES[-1][1](spark, twice, "").orderBy("sequence_id", "offset").collect()
+    got = Counter(i for r in rows for i in np.frombuffer(bytes(r["ids"]), "<u4").tolist())
+    assert all(len(r["ids"]) == 4 * r["length"] for r in rows)
+    assert got == Counter(2 * [i for t in TEXTS for i in [*plain.encode(t or "", add_special_tokens=False).ids, 1]])
