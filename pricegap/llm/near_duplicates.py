@@ -232,6 +232,8 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     wanted = fame.join(classes.select("class", F.col("first").alias("doc_id")), "class").select("doc_id")
     texts = docs.select("doc_id", "text").join(wanted.distinct(), "doc_id").select("text")
+    # A join never finds texts without doc_id, and as one key they would all meet in one task.
+    texts = texts.unionByName(docs.filter("doc_id IS NULL").select("text"))
     sets = stored(texts.mapInPandas(_sets, "class binary, shingles binary").dropDuplicates(["class"]), "near-sets")
 
     # Everyone meets the most common member of each bucket.

@@ -149,6 +149,15 @@ def test_links_to_one_member_of_a_large_group(spark, monkeypatch):
     assert {r["doc_id"]: r["component_id"] for r in rows} == {i: 0 if i < 130 else i for i in range(140)}
 
 
+def test_texts_without_doc_id_are_linked(spark):
+    # Invented texts: a near copy that occurs only without doc_id.
+    rows = [(7, PROSE), (None, PROSE + " end"), (None, "quite another text of seven words")]
+    docs = stored(spark.createDataFrame(rows, "doc_id bigint, text string"), "test-docs")
+    got = near_duplicates.near_duplicates(docs).collect()
+    assert {(r["doc_id"], r["component_id"], r["kept"]) for r in got} == {
+        (7, 7, True), (None, 7, False), (None, None, True)}
+
+
 def test_tiles_count_shared_elements(monkeypatch):
     monkeypatch.setattr(near_duplicates, "COLUMNS", 7)
     random = np.random.default_rng(5)
