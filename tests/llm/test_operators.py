@@ -273,6 +273,28 @@ def test_attention_gradient():
     assert (loss(flat + way) - loss(flat - way)) / 2 == pytest.approx(float(slope @ way), rel=0.02, abs=1e-6)
 
 
+def windows_trained_on(spark, monkeypatch, rows):
+    """Training windows of (doc_id, text) rows, each with its partition."""
+    kept = []
+
+    def keep(df, purpose):
+        kept.append(stored(df.withColumn("part", F.spark_partition_id()), purpose))
+        return kept[-1]
+    monkeypatch.setattr(language_model, "stored", keep)
+    monkeypatch.setattr(language_model, "ROUNDS", 0)
+    monkeypatch.setattr(language_model, "PER_PARTITION", 50)
+    language_model.train(spark.createDataFrame(rows, "doc_id string, text string"), np.zeros(65536, int),
+                         np.zeros(language_model.IDS), language_model.default_vocabulary(), len(rows),
+                         sum(len(t.split()) + 1 for _, t in rows))
+    return kept[0].collect()
+
+
+def test_training_covers_whole_texts(spark, monkeypatch):
+    rows = [(str(i), "some words " * 50 * i) for i in range(9) if not language_model.held_out(str(i))]
+    windows = [np.frombuffer(r["ids"], np.int32) for r in windows_trained_on(spark, monkeypatch, rows)]
+    assert sum((w[1:] >= 0).sum() for w in windows) == sum(len(t.split()) + 1 for _, t in rows)
+
+
 def test_language_model_base_scores(docs, nothing):
     vocabulary = language_model.default_vocabulary()
     rows = language_model.score_texts(docs, vocabulary).collect()
