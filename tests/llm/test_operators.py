@@ -295,6 +295,12 @@ def test_training_covers_whole_texts(spark, monkeypatch):
     assert sum((w[1:] >= 0).sum() for w in windows) == sum(len(t.split()) + 1 for _, t in rows)
 
 
+def test_windows_of_copies_spread(spark, monkeypatch):
+    rows = [(str(i) if i % 2 else None, "one text in many copies") for i in range(600)]
+    parts = Counter(r["part"] for r in windows_trained_on(spark, monkeypatch, rows))
+    assert max(parts.values()) < sum(parts.values()) / 3
+
+
 def test_language_model_base_scores(docs, nothing):
     vocabulary = language_model.default_vocabulary()
     rows = language_model.score_texts(docs, vocabulary).collect()
