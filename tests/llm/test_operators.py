@@ -273,6 +273,24 @@ def test_attention_gradient():
     assert (loss(flat + way) - loss(flat - way)) / 2 == pytest.approx(float(slope @ way), rel=0.02, abs=1e-6)
 
 
+def test_rarer_subwords_have_probabilities_of_their_own():
+    random, rare = np.random.default_rng(6), 11
+    size = sum(math.prod(s) for s in language_model.shapes(rare).values())
+    flat = (random.standard_normal(size) * 0.3).astype(np.float32)
+    every = [i for i in range(language_model.RARE + rare) if i not in (language_model.REST, language_model.IDS)]
+    text = random.choice(every[60:], 20)
+
+    def log_p(flat, texts):
+        return language_model.context_gain(language_model.unpack(flat, rare), texts, np.zeros(every[-1] + 1)) * math.log(10)
+    ends = np.exp(log_p(flat, [np.append(text, i) for i in every]) - log_p(flat, [text]))
+    assert ends.sum() == pytest.approx(1, rel=1e-3) and len(set(ends[-rare:].round(9))) == rare
+    window = language_model.training_windows(text)
+    slope = language_model.gradient(language_model.unpack(flat.copy(), rare), np.maximum(window[:, :-1], 0), window[:, 1:])
+    way = random.standard_normal(size).astype(np.float32) * 1e-3
+    change = (log_p(flat - way, [text]) - log_p(flat + way, [text]))[0] / 2 / len(text)
+    assert change == pytest.approx(float(slope @ way), rel=0.02, abs=1e-6)
+
+
 def windows_trained_on(spark, monkeypatch, rows):
     """Training windows of (doc_id, text) rows, each with its partition."""
     kept = []
