@@ -48,14 +48,24 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     return near_duplicates.near_duplicates(read_table(spark, root, "documents"))
 
 
-def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
-    """Each document's shard of eight, nearly equal in bytes, and its place there."""
+def balanced_shards(spark: SparkSession, root: str, last_map: str | None = None,
+                    next_map: str | None = None) -> DataFrame:
+    """Each document's shard of eight, nearly equal in bytes, and its place there.
+
+    ``last_map`` is the folder of the slot map that an earlier run wrote, to go on from.  The map with
+    its next version goes to ``next_map``, a new folder, or else among the intermediate tables.
+    """
     docs = read_table(spark, root, "documents")
     text = F.coalesce("text", F.lit(""))
     records = docs.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
                           F.crc32(text).alias("text_crc32"))
     records = stored(sharding.with_virtual_slot(records, ["doc_id", "text_crc32"]), "shard-records")
-    placed, _ = sharding.shard_records(records, SHARDS, ["doc_id", "text_crc32", "size"])
+    placed, slot_map = sharding.shard_records(records, SHARDS, ["doc_id", "text_crc32", "size"],
+                                              last=spark.read.parquet(last_map) if last_map else None)
+    if next_map:
+        slot_map.write.parquet(next_map)
+    else:
+        stored(slot_map, "shard-map")
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
 

@@ -67,11 +67,12 @@ def with_virtual_slot(records: DataFrame, key: list[str], slots: int = SLOTS) ->
     return records.withColumn("virtual_slot", F.pmod(F.xxhash64(*key), F.lit(slots)).cast("int"))
 
 
-def map_table(spark: SparkSession, versions: list[list[int]], counts: dict[int, int]) -> DataFrame:
+def map_table(spark: SparkSession, versions: list[list[int]], counts: dict[int, int],
+              first_version: int = 1) -> DataFrame:
     """The versioned map as a table: version, virtual_slot, shard, and the first
     position of the slot's records within its shard."""
     rows = []
-    for version, shard_of in enumerate(versions, 1):
+    for version, shard_of in enumerate(versions, first_version):
         used: dict[int, int] = {}
         for slot, shard in enumerate(shard_of):
             rows.append([version, slot, shard, used.get(shard, 0)])
@@ -82,22 +83,29 @@ def map_table(spark: SparkSession, versions: list[list[int]], counts: dict[int,
 
 
 def shard_records(records: DataFrame, shards: int, order: list[str],
-                  slots: int = SLOTS) -> tuple[DataFrame, DataFrame]:
+                  slots: int = SLOTS, last: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Place records (``virtual_slot``, ``size``, ...) in shards of nearly equal bytes.
 
     Returns the records with ``shard`` and ``slot`` (position within the shard,
     gapless from 0), and the map table, whose last version is the one applied.
     ``order`` names the columns that order a slot's records.  Shards differ by
     less than one slot's bytes where a single record doesn't exceed that.  An
-    empty table gives empty shards.
+    empty table gives empty shards.  ``last`` is the map table of an earlier call:
+    its last version is edited and the result added as the next, so most records
+    stay where they were.
     """
     totals = records.groupBy("virtual_slot").agg(
         F.sum("size").alias("bytes"), F.count("*").alias("n")).collect()  # at most ``slots`` rows
-    start = first_map(shards, slots)
-    balanced = rebalance(start, {r.virtual_slot: r.bytes for r in totals}, shards)
-    table = map_table(records.sparkSession, [start, balanced],
-                      {r.virtual_slot: r.n for r in totals})
-    current = table.filter("version = 2").select("virtual_slot", "shard", "first")
+    sizes, counts = {r.virtual_slot: r.bytes for r in totals}, {r.virtual_slot: r.n for r in totals}
+    if last is None:
+        start, version = first_map(shards, slots), 2
+        table = map_table(records.sparkSession, [start, rebalance(start, sizes, shards)], counts)
+    else:
+        version = last.agg(F.max("version")).first()[0] + 1
+        edited = last.filter(F.col("version") == version - 1).orderBy("virtual_slot").collect()  # one row per slot
+        table = last.unionByName(map_table(
+            records.sparkSession, [rebalance([r.shard for r in edited], sizes, shards)], counts, version))
+    current = table.filter(F.col("version") == version).select("virtual_slot", "shard", "first")
     within = Window.partitionBy("virtual_slot").orderBy(*order)
     placed = (records.withColumn("nth", F.row_number().over(within))
               .join(F.broadcast(current), "virtual_slot")  # one row per virtual slot

@@ -186,6 +186,16 @@ def test_shards_are_even_and_gapless(docs, nothing):
     assert sharding.shard_records(records.filter("false"), 2, ["doc_id"])[0].isEmpty()
 
 
+def test_a_later_run_edits_the_stored_map(spark):
+    records = stored(sharding.with_virtual_slot(spark.range(3000).select("id", F.lit(10).alias("size")), ["id"]),
+                     "test-records")
+    before, table = sharding.shard_records(records, 4, ["id"])
+    after, table = sharding.shard_records(records, 5, ["id"], last=stored(table, "test-map"))
+    old, new = ({r["id"]: r["shard"] for r in f.collect()} for f in (before, after))
+    assert {r[0] for r in table.select("version").distinct().collect()} == {1, 2, 3}
+    assert set(new.values()) == set(range(5)) and sum(old[i] == new[i] for i in old) > 0.7 * len(old)
+
+
 def test_another_shard_takes_only_whole_slots():
     sizes = {s: 100 + s % 7 for s in range(512)}
     before = sharding.rebalance(sharding.first_map(4, 512), sizes, 4)
