@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricegap.llm import (language_model, mixing, near_duplicates, packing, pii, quality_classifier, repeated_passages,
-                          rules, sharding, topk)
+from pricegap.llm import (collocations, language_id, language_model, mixing, near_duplicates, packing, pii,
+                          quality_classifier, ranked_search, repeated_passages, rules, sharding, topk)
 from pricegap.llm.tables import read_table, stored, word_count
 
 SHARDS = 8
@@ -106,3 +106,21 @@ def language_model_scores(spark: SparkSession, root: str, vocabulary: str | None
     """How likely each document's text is, by word counts and with the attention model."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     return language_model.score_texts(docs, vocabulary or language_model.default_vocabulary())
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of each document, learned from those outside a held-out quarter."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 4 == 2
+    found = language_id.identify_languages(docs.withColumn("held_out", held_out), ~F.col("held_out"))
+    return found.select("document.doc_id", "document.held_out", "lang_pred", "score", "accepted")
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.mine_collocations(read_table(spark, root, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.search_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
