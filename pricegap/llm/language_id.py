@@ -87,7 +87,7 @@ class Table:
     def __init__(self, keys: np.ndarray, rows: np.ndarray):
         hashes = keys * ODD  # an odd factor keeps keys apart
         order = np.argsort(hashes)
-        self.hashes, self.rows = np.append(hashes[order], np.uint64(0)), rows[order].astype(np.float32)
+        self.hashes, self.rows = np.append(hashes[order], np.uint64(2 ** 64 - 1)), rows[order].astype(np.float32)
         self.shift = np.uint64(64 - max(1, len(keys).bit_length()))
         self.begin = np.searchsorted(hashes[order] >> self.shift, np.arange((1 << (64 - int(self.shift))) + 1))
         self.most = int(np.diff(self.begin).max())
@@ -105,7 +105,7 @@ class Table:
             found = self.hashes[at[open_]]
             hit = found == hashes[open_]
             row[open_[hit]] = at[open_[hit]]
-            open_ = open_[(found < hashes[open_]) & (at[open_] < len(self.rows))]
+            open_ = open_[found < hashes[open_]]
         return np.where(row < len(self.rows), row, -1)
 
 

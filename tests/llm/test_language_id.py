@@ -99,6 +99,15 @@ def test_unseen_texts_are_recognised(docs):
     assert found.count() == docs.count()
 
 
+def test_tables_find_exactly_their_keys():
+    draw = np.random.default_rng(4)
+    for n in (1, 2, 77, 5000):
+        keys = np.unique(draw.integers(0, 2 ** 63, n).astype(np.uint64))
+        table = language_id.Table(keys, np.arange(len(keys))[:, None])
+        assert table.rows[table.find(keys), 0].tolist() == list(range(len(keys)))
+        assert (table.find(draw.integers(2 ** 63, 2 ** 64, 9000, np.uint64)) == -1).all()
+
+
 def test_small_chunks_give_the_same_result(docs, monkeypatch):
     some = docs.filter("doc_id < 200 or doc_id = 704").collect()
     codes, start, _ = encode([r["text"] for r in some])
