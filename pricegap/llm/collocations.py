@@ -5,12 +5,12 @@ lower threshold, proposes phrases.  One pass over all documents then counts ever
 phrase whose two shorter parts (without its last and without its first word) were
 proposed: the proposed phrases and those just outside, their negative border.  If a
 phrase outside turns out frequent, longer ones that contain it may have been missed.
-Another pass then counts those.  A phrase that it meets for the first time may be part
-of a longer one at once, so this pass leaves nothing open.
+A last pass counts those, and gives the frequent phrases their words.  A phrase that
+it meets for the first time may be part of a longer one at once, so nothing stays open.
 
-What was proposed is kept as bits of a filter of fixed size, however large the corpus.
-Phrases that share a bit with a proposed one are counted too, which costs time and
-changes nothing: all counts are exact and each phrase is counted in one pass only.
+Until then phrases are counted by hash.  What was proposed or found frequent is kept as
+bits of a filter of fixed size, however large the corpus.  Phrases that share a hash or
+a bit only cost time: the last pass counts by text, and every count is exact.
 """
 
 from __future__ import annotations
@@ -56,31 +56,36 @@ def words_of(texts: list[bytes]) -> list[bytes]:
     return (b"\n".join(texts) + b"\n").lower().translate(PIECE_ENDS).replace(BREAK, b" " + BREAK + b" ").split()
 
 
-def place_of(keys: np.ndarray) -> np.ndarray:
-    """Each phrase's bit in the filter."""
-    return ((keys * MIX) >> np.uint64(32)).astype(np.int64) % BITS
-
-
 def holds(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    place = place_of(keys)
-    return (bits[place >> 6] >> (place & 63).astype(np.uint64)) & np.uint64(1) == 1
+    """Whether the filter has each key's bit."""
+    place = keys % np.uint64(BITS)
+    return (bits[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
 
 
-def collect_bits(places: DataFrame) -> np.ndarray:
-    """The filter that holds the column ``place``, as 64-bit words; its size doesn't depend on the rows."""
-    bit = F.expr("shiftleft(1L, cast(place % 64 as int))")
-    rows = places.groupBy(F.expr("cast(place div 64 as int)").alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
+def collect_bits(keys: DataFrame) -> np.ndarray:
+    """The filter that holds the column ``key``, as 64-bit words; its size doesn't depend on the rows."""
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"words": [batch["word"].to_numpy(np.int32).tobytes()],
+                                "bits": [batch["bits"].to_numpy(np.int64).tobytes()]})
+
+    place = F.pmod("key", F.lit(BITS))
+    words = keys.select(F.shiftright(place, 6).cast("int").alias("word"),
+                        F.expr("shiftleft(1L, cast(pmod(key, 64) as int))").alias("bit"))
     bits = np.zeros(BITS // 64, np.uint64)
-    bits[rows["word"]] = rows["bits"].to_numpy(np.int64).view(np.uint64)
+    for row in words.groupBy("word").agg(F.bit_or("bit").alias("bits")).mapInPandas(
+            pack, "words binary, bits binary").toLocalIterator():
+        bits[np.frombuffer(row["words"], np.int32)] = np.frombuffer(row["bits"], np.uint64)
     return bits
 
 
 def phrases_of(lang: str, words: list[bytes], longest: int, proposed: np.ndarray | None = None,
-               counted: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+               counted: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Distinct phrases whose two shorter parts are ``proposed`` (None: all), length by length.
 
-    Gives the number of words, each phrase's first position, its key and its count.  Phrases whose parts are
-    both in the filter ``counted`` had their turn in an earlier pass; the others may all be parts of longer ones.
+    Gives the number of words, each phrase's first position, key and count, and whether it is new: not counted
+    by an earlier pass, which took the phrases whose parts are both in ``counted``.  New phrases may all be parts
+    of longer ones.
     """
     codes, names = pd.factorize(np.array(words, object))
     hashes = pd.util.hash_array(names, categorize=False)
@@ -88,6 +93,7 @@ def phrases_of(lang: str, words: list[bytes], longest: int, proposed: np.ndarray
     at = np.flatnonzero(codes != codes[-1])  # the last word is a BREAK
     name = codes[at]
     held = np.full(len(codes) + 1, -1)  # the phrase that starts at each position
+    before = np.empty(0, bool)
     for size in range(1, longest + 1):
         if not len(at):
             return
@@ -99,9 +105,10 @@ def phrases_of(lang: str, words: list[bytes], longest: int, proposed: np.ndarray
         new = np.full(len(first), counted is None)
         if size > 1 and counted is not None:
             new = ~(before[held[start]] & before[held[start + 1]])
-        yield size, start[new], keys[new], counts[new]
-        may = new if proposed is None else holds(proposed, keys) | (new & (counted is not None))
-        before = None if counted is None else holds(counted, keys)
+        yield size, start, keys, counts, new
+        may = np.ones(len(first), bool) if proposed is None else holds(proposed, keys)
+        if counted is not None:
+            may, before = may | new, holds(counted, keys)
         held[:] = -1
         held[at[may[own]]] = own[may[own]]
         # A longer phrase starts where one part does, if the other starts at the next word.
@@ -109,46 +116,39 @@ def phrases_of(lang: str, words: list[bytes], longest: int, proposed: np.ndarray
         name = held[at] * len(first) + held[at + 1]
 
 
-def count_phrases(docs: DataFrame, proposed: np.ndarray, counted: np.ndarray | None) -> DataFrame:
-    """lang, phrase, size, place, n of every phrase whose turn it is; size 0 counts all words."""
-    spark = docs.sparkSession.sparkContext
-    filters = spark.broadcast((proposed, counted))
+def often(docs: DataFrame, least: int, longest: int, proposed: np.ndarray | None = None) -> np.ndarray:
+    """The filter of all phrases found ``least`` times or more, among those whose parts are ``proposed``."""
+    shared = docs.sparkSession.sparkContext.broadcast(proposed)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for lang, words in chunks_of(batches):
-            if filters.value[1] is None:
-                yield pd.DataFrame({"lang": lang, "phrase": [b""], "size": 0, "place": 0,
-                                    "n": len(words) - words.count(BREAK)})
-            for size, start, keys, counts in phrases_of(lang, words, LONGEST, *filters.value):
-                phrase = [words[i] for i in start] if size == 1 else [b" ".join(words[i:i + size]) for i in start]
-                yield pd.DataFrame({"lang": lang, "phrase": phrase, "size": size, "place": place_of(keys), "n": counts})
+            for _, _, keys, counts, _ in phrases_of(lang, words, longest, shared.value):
+                yield pd.DataFrame({"key": keys.view(np.int64), "n": counts})
 
-    return docs.mapInPandas(count, "lang string, phrase binary, size int, place int, n bigint").groupBy(
-        "lang", "phrase", "size", "place").agg(F.sum("n").alias("n"))
+    counts = docs.mapInPandas(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+    return collect_bits(counts.filter(F.col("n") >= least))
 
 
 def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
     """lang, phrase, size and n of all phrases found ``least`` times or more; size 0 counts a language's words."""
-    few = max(2, int(least / ONE_IN / SLACK))
-
-    def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    sample = docs.filter(F.pmod(F.xxhash64("text", "doc_id"), F.lit(ONE_IN)) == 0)
+    proposed = often(sample, max(2, int(least / ONE_IN / SLACK)), LONGEST - 1)
+    reached = often(docs, least, LONGEST, proposed)
+    filters = docs.sparkSession.sparkContext.broadcast((proposed, reached))
+
+    def name(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        proposed, reached = filters.value
+        both = proposed | reached
         for lang, words in chunks_of(batches):
-            for _, _, keys, counts in phrases_of(lang, words, LONGEST - 1):
-                yield pd.DataFrame({"key": keys.view(np.int64), "place": place_of(keys), "n": counts})
-
-    part = docs.filter(F.pmod(F.xxhash64("text", "doc_id"), F.lit(ONE_IN)) == 0)
-    proposed = collect_bits(part.mapInPandas(sample, "key bigint, place int, n bigint").groupBy("key", "place").agg(
-        F.sum("n").alias("n")).filter(F.col("n") >= few))
-
-    def count(proposed: np.ndarray, counted: np.ndarray | None) -> DataFrame:
-        counts = count_phrases(docs, proposed, counted)
-        return stored(counts.filter((F.col("n") >= least) | (F.col("size") == 0)), "phrase-counts")
-
-    found = count(proposed, None)
-    reached = collect_bits(found.filter(F.col("size").between(1, LONGEST - 1)).select("place"))
-    if (reached & ~proposed).any():
-        found = found.unionByName(count(proposed | reached, proposed))
-    return found.select("lang", F.col("phrase").cast("string").alias("phrase"), "size", "n")
+            yield pd.DataFrame({"lang": lang, "phrase": [b""], "size": 0, "n": len(words) - words.count(BREAK)})
+            for size, start, keys, counts, new in phrases_of(lang, words, LONGEST, both, proposed):
+                named = new | holds(reached, keys)
+                phrases = [b" ".join(words[i:i + size]) for i in start[named]]
+                yield pd.DataFrame({"lang": lang, "phrase": phrases, "size": size, "n": counts[named]})
+
+    counts = docs.mapInPandas(name, "lang string, phrase binary, size int, n bigint").groupBy(
+        "lang", "phrase", "size").agg(F.sum("n").alias("n"))
+    return counts.filter((F.col("n") >= least) | (F.col("size") == 0)).withColumn("phrase", F.col("phrase").cast("string"))
 
 
 def mine_collocations(docs: DataFrame, least: int = 30, best: int = 2000, absorbed: int = 80) -> DataFrame:
