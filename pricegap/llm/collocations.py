@@ -28,7 +28,7 @@ LONGEST = 4             # words of a phrase
 ONE_IN = 4              # documents for each one of the sample
 SLACK = 2.5             # how far the sample's threshold lies below the expected count
 BITS = 1 << 27          # of the filter
-CHUNK = 8_000_000       # characters counted at once
+CHUNK = 3_000_000       # characters counted at once
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 BREAK = b"\xff"         # marks the end of a piece; no text holds this byte
