@@ -1,7 +1,7 @@
 """Reading the bronze tables of a warehouse.
 
 A warehouse folder holds one Parquet table per feed, named ``<table>.parquet``
-(a single file or a folder of part files, optionally partitioned by
+(a single file, a folder of part files, or a versioned table by
 ``snapshot_date``).  A ``Bronze`` reads the same table from several folders and
 stacks them, which is how rows appended by the loaders join the history.
 A folder the loaders wrote also holds their ``load_log``; rows of responses
@@ -16,7 +16,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricegap.sources.storage import LOAD_PARTITION
+from pricegap.sources.storage import LOAD_COLUMN
+from pricegap.sources.versioned import VersionedTable
 
 MARKETS = "market_snapshots"
 ODDS = "odds_events"
@@ -40,7 +41,13 @@ def table_path(root: str, name: str) -> str:
 
 def scan_bronze(spark: SparkSession, path: str) -> DataFrame:
     """Read the full history of one raw table, admitting columns that later
-    snapshots added (earlier rows read them as NULL)."""
+    snapshots added (earlier rows read them as NULL).  A table that loads wrote
+    is read at its newest version, whose schema is known without opening files."""
+    if not path_exists(spark, path) or is_file(spark, path):
+        return spark.read.parquet(path)
+    table = VersionedTable(spark, path)
+    if table.exists():
+        return table.read()
     return spark.read.option("mergeSchema", "true").parquet(path)
 
 
@@ -105,13 +112,13 @@ class Bronze:
     def root_table(self, root: str, name: str) -> DataFrame | None:
         """One folder's table without rows of unfinished loads and retracted responses."""
         df = self.scan(root, name)
-        if df is not None and name in FEEDS and LOAD_PARTITION in df.columns:
+        if df is not None and name in FEEDS and LOAD_COLUMN in df.columns:
             # The log commits a load: rows it doesn't name are of a load that died.
             logged = self.scan(root, LOAD_LOG)
             if logged is None:
                 return df.where(F.lit(False))
-            done = logged.where(F.col("source") == F.lit(FEEDS[name])).select(LOAD_PARTITION)
-            df = df.join(done.distinct(), LOAD_PARTITION, "left_semi").select(*df.columns)
+            done = logged.where(F.col("source") == F.lit(FEEDS[name])).select(LOAD_COLUMN)
+            df = df.join(done.distinct(), LOAD_COLUMN, "left_semi").select(*df.columns)
         if df is not None and name in FEEDS and "response_id" in df.columns:
             ids = self.retracted(root)
             if ids is not None:

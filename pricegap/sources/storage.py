@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import time
 import uuid
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricegap.functions import snapshot_date
 from pricegap.schemas import GOLD
+from pricegap.sources.versioned import VersionedTable
 
 log = logging.getLogger("pricegap")
 
 
-# Partition column naming the load that wrote each bronze row.
-LOAD_PARTITION = "_load"
-DYNAMIC = {"partitionOverwriteMode": "dynamic"}
+# Column naming the load that wrote each bronze row.
+LOAD_COLUMN = "_load"
 
 
 def new_load_id() -> str:
@@ -27,23 +29,15 @@ def new_load_id() -> str:
 
 
 def append_snapshot(df: DataFrame, path: str, load_id: str | None = None) -> int:
-    """Add one load's rows to a bronze table partitioned by UTC ``snapshot_date``.
-
-    Every load is tagged with a load id (``new_load_id`` unless given)
-    and written under its own ``_load=load-<id>`` partitions with dynamic
-    overwrite: rows of other loads are untouched, and writing the same load
-    again (a retried refresh) replaces its rows instead of adding them a
-    second time.  Returns the number of rows written, observed during the
-    write itself rather than by a second pass."""
+    """Add one load's rows to a bronze table, a versioned table by UTC ``snapshot_date``.
+
+    Every load is tagged with a load id (``new_load_id`` unless given).  Writing the
+    same load again (a retried refresh) replaces its rows instead of adding them a
+    second time.  Returns the number of rows written, observed during the write."""
     load_id = load_id or new_load_id()
-    obs = Observation("append")
-    out = (df.withColumn("snapshot_date", snapshot_date(F.col("snapshot_ts")))
-           .withColumn("_dlt_load_id", F.lit(load_id))
-           .withColumn(LOAD_PARTITION, F.lit(f"load-{load_id}"))
-           .observe(obs, F.count(F.lit(1)).alias("rows")))
-    (out.write.mode("overwrite").options(**DYNAMIC)
-     .partitionBy("snapshot_date", LOAD_PARTITION).parquet(path))
-    rows = int(obs.get["rows"])
+    out = df.withColumns({"snapshot_date": snapshot_date(F.col("snapshot_ts")),
+                          "_dlt_load_id": F.lit(load_id), LOAD_COLUMN: F.lit(f"load-{load_id}")})
+    rows = VersionedTable(df.sparkSession, path).append(out, f"load-{load_id}")
     log.info("appended %d rows to %s (load %s)", rows, path, load_id)
     return rows
 
@@ -56,20 +50,19 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def publish_table(df: DataFrame, path: str) -> None:
-    """Replace a table in full, partitioned by ``snapshot_date``.
+    """Replace a table in full, in one step: readers see the old rows or the new ones.
 
     Days can then be replaced one at a time, so a full rebuild and later
     incremental refreshes share one table.  Each day is written as one file."""
-    (df.repartition("snapshot_date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "static").partitionBy("snapshot_date").parquet(path))
+    VersionedTable(df.sparkSession, path).replace(df.repartition("snapshot_date"))
 
 
-def overwrite_partitions(df: DataFrame, path: str) -> None:
-    """Replace only the ``snapshot_date`` partitions present in ``df``."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("snapshot_date").parquet(path))
+def overwrite_partitions(df: DataFrame, path: str, days: Collection[dt.date] = ()) -> None:
+    """Replace, in one step, the days present in ``df`` and those named, which may have no rows left."""
+    VersionedTable(df.sparkSession, path).replace(df.repartition("snapshot_date"), days)
 
 
 def read_gold(spark: SparkSession, path: str) -> DataFrame:
-    """Read a gold table back with its declared schema and column order."""
-    return spark.read.schema(GOLD).parquet(path).select(*GOLD.fieldNames())
+    """The newest version of a gold table, with its declared columns; empty before the first."""
+    rows = VersionedTable(spark, path).read()
+    return spark.createDataFrame([], GOLD) if rows is None else rows.select(*GOLD.fieldNames())

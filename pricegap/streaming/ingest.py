@@ -5,14 +5,17 @@ micro-batch is handled by ``foreachBatch`` and is idempotent, so a batch that
 is replayed after a failure writes exactly what it wrote the first time:
 
 * every distinct response not seen in an earlier batch is recorded in the
-  ``_responses`` log (partition ``_batch=<id>``) with its action and whether
-  its records were loaded;
+  ``_responses`` log with its action and whether its records were loaded;
 * records of status-200 responses whose run has no failing response so far
-  are written to the stream's bronze tables under partitions
-  ``snapshot_date=<day>/_batch=<id>``, replaced in full on a replay;
+  are appended to the stream's bronze tables; a replay replaces what the batch
+  wrote before;
 * a failing response that arrives after its run was loaded retracts that
   run: readers drop the rows of retracted responses, which the log names.
 
+The log and the bronze tables are versioned tables by UTC day.  All responses of
+a run, repeated deliveries included, fall on one day, so a batch reads only the
+log of the days it brings, however long the history has grown.
+
 The stream's bronze tables live in their own folder and are read only
 through :class:`StreamBronze`, never mixed with tables of batch loads.
 """
@@ -32,18 +35,16 @@ from pricegap.functions import parse_snapshot_time, snapshot_date, utc_date
 from pricegap.plans import gold as gold_plan
 from pricegap.plans import silver
 from pricegap.plans.load import GOLD_TABLE, market_rows, odds_rows
-from pricegap.schemas import GOLD, LANDED_RESPONSES, MARKET_BRONZE_COLUMNS, ODDS_BRONZE_COLUMNS
-from pricegap.session import ensure_checkpoint_dir
+from pricegap.schemas import LANDED_RESPONSES, MARKET_BRONZE_COLUMNS, ODDS_BRONZE_COLUMNS
 from pricegap.sources import overwrite_partitions, publish_table
-from pricegap.sources.bronze import (MARKETS, ODDS, Bronze, is_file,
-                                     path_exists, table_path, try_scan)
+from pricegap.sources.bronze import MARKETS, ODDS, Bronze, is_file, table_path
 from pricegap.sources.landing import action_of, distinct_responses, undeclared_fields
+from pricegap.sources.versioned import VersionedTable
 
 log = logging.getLogger("pricegap")
 
 RESPONSES = "_responses"
 BATCH = "_batch"
-DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 
 
 # --- reading the landing folder -------------------------------------------------------------
@@ -70,16 +71,14 @@ def stream_root(warehouse: str) -> str:
     return f"{warehouse.rstrip('/')}/stream"
 
 
-def _scan(spark: SparkSession, root: str, name: str, batches: str | None = None):
-    df = try_scan(spark, table_path(root, name))
-    if df is not None and batches is not None:
-        df = df.where(F.expr(batches))
-    return df
+def stream_table(spark: SparkSession, warehouse: str, name: str) -> VersionedTable:
+    return VersionedTable(spark, table_path(stream_root(warehouse), name))
 
 
-def response_log(spark: SparkSession, warehouse: str) -> DataFrame | None:
-    """Every response the stream has seen: id, run, status, action, loaded."""
-    return _scan(spark, stream_root(warehouse), RESPONSES)
+def response_log(spark: SparkSession, warehouse: str,
+                 days: Iterable[dt.date | None] | None = None) -> DataFrame | None:
+    """Every response the stream has seen, or those of runs on some UTC days: id, run, status, action, loaded."""
+    return stream_table(spark, warehouse, RESPONSES).read(days)
 
 
 def failed_runs(responses: DataFrame) -> DataFrame:
@@ -111,7 +110,7 @@ class StreamBronze(Bronze):
 
     def retracted_ids(self) -> DataFrame | None:
         if self._retracted is None:
-            log_df = response_log(self.spark, self.warehouse)
+            log_df = response_log(self.spark, self.warehouse, self.dates)
             if log_df is None:
                 self._retracted = False
             else:
@@ -119,15 +118,13 @@ class StreamBronze(Bronze):
                 self._retracted = ids
         return self._retracted if self._retracted is not False else None
 
-    def _date_filter(self, df: DataFrame, partitioned: bool) -> DataFrame:
+    def _date_filter(self, df: DataFrame) -> DataFrame:
         if self.dates is None or "snapshot_ts" not in df.columns:
             return df
         utc = dt.timezone.utc
         lo = dt.datetime.combine(min(self.dates), dt.time(), utc)
         hi = dt.datetime.combine(max(self.dates) + dt.timedelta(days=1), dt.time(), utc)
         wanted = [F.lit(d) for d in self.dates]
-        if partitioned:
-            return df.where(F.col("snapshot_date").isin(*wanted))
         if "snapshot_date" in df.columns:
             # Bronze appended by the loaders is partitioned by day: prune folders.
             df = df.where(F.col("snapshot_date").isin(*wanted))
@@ -136,11 +133,10 @@ class StreamBronze(Bronze):
                         & utc_date(F.col("snapshot_ts")).isin(*wanted))
 
     def table(self, name: str, required: bool = True) -> DataFrame | None:
-        frames = [self._date_filter(df, False) for df in
+        frames = [self._date_filter(df) for df in
                   (self.root_table(r, name) for r in self.roots) if df is not None]
-        streamed = _scan(self.spark, stream_root(self.warehouse), name)
+        streamed = stream_table(self.spark, self.warehouse, name).read(self.dates)
         if streamed is not None:
-            streamed = self._date_filter(streamed, True)
             ids = self.retracted_ids()
             if ids is not None:
                 streamed = streamed.join(ids, "response_id", "left_anti")
@@ -160,50 +156,44 @@ class StreamBronze(Bronze):
 def ingest_batch(batch: DataFrame, batch_id: int, warehouse: str) -> list[dt.date]:
     """Load one micro-batch of landed responses; returns the UTC days whose
     bronze rows it changed (appended or retracted)."""
-    spark = batch.sparkSession
-    root = stream_root(warehouse)
-    earlier = _scan(spark, root, RESPONSES, f"{BATCH} < {int(batch_id)}")
-    new = distinct_responses(batch)
-    if earlier is not None:
-        new = new.join(earlier.select("response_id"), "response_id", "left_anti")
-    new = new.persist()
+    spark, tag = batch.sparkSession, f"batch-{batch_id}"
+    run_day = snapshot_date(parse_snapshot_time(F.col("snapshot_ts")))
+    new = distinct_responses(batch).withColumn("snapshot_date", run_day).persist()
     try:
-        meta = new.select("response_id", "source", "snapshot_ts", "status",
-                          action_of(F.col("source"), F.col("status")).alias("action"))
-        known = meta if earlier is None else meta.unionByName(
-            earlier.select(*meta.columns))
+        run_days = [r[0] for r in new.select("snapshot_date").distinct().collect()]
+        earlier = response_log(spark, warehouse, run_days)
+        if earlier is not None:
+            earlier = earlier.where(F.col(BATCH) != F.lit(int(batch_id)))
+            fresh = new.join(earlier.select("response_id"), "response_id", "left_anti")
+        else:
+            fresh = new
+        meta = fresh.select("response_id", "source", "snapshot_ts", "status",
+                            action_of(F.col("source"), F.col("status")).alias("action"), "snapshot_date")
+        known = meta if earlier is None else meta.unionByName(earlier.select(*meta.columns))
         failed = failed_runs(known).withColumn("_failed", F.lit(True))
         logged = (meta.join(failed, ["source", "snapshot_ts"], "left")
                   .withColumn("loaded", (F.col("status") == F.lit(200))
                               & F.col("_failed").isNull())
                   .drop("_failed").withColumn(BATCH, F.lit(int(batch_id))))
-        (logged.write.mode("overwrite").options(**DYNAMIC).partitionBy(BATCH)
-         .parquet(table_path(root, RESPONSES)))
+        stream_table(spark, warehouse, RESPONSES).append(logged, tag)
 
-        this = _scan(spark, root, RESPONSES, f"{BATCH} = {int(batch_id)}")
-        loadable = new.join(this.where(F.col("loaded")).select("response_id"), "response_id",
-                            "left_semi")
-        load_id = str(int(time.time()))
+        this = response_log(spark, warehouse, run_days).where(F.col(BATCH) == F.lit(int(batch_id)))
+        loadable = new.drop("snapshot_date").join(this.where(F.col("loaded")).select("response_id"), "response_id",
+                                                  "left_semi")
+        days = set()
         for name, rows in ((MARKETS, market_rows(loadable, undeclared_fields(loadable))), (ODDS, odds_rows(loadable))):
-            (rows.withColumns({"snapshot_date": snapshot_date(F.col("snapshot_ts")),
-                               "_dlt_load_id": F.lit(load_id), BATCH: F.lit(int(batch_id))})
-             .write.mode("overwrite").options(**DYNAMIC).partitionBy("snapshot_date", BATCH)
-             .parquet(table_path(root, name)))
+            table = stream_table(spark, warehouse, name)
+            table.append(rows.withColumns({"snapshot_date": snapshot_date(F.col("snapshot_ts")),
+                                           "_dlt_load_id": F.lit(str(int(time.time())))}), tag)
+            days |= {part.date for part in table.contents()[1] if part.tag == tag}
 
-        # Days changed: those appended to now, and those of runs this batch
-        # failed after earlier batches had loaded them.
-        days = set()
-        for name in (MARKETS, ODDS):
-            stored = _scan(spark, root, name, f"{BATCH} = {int(batch_id)}")
-            if stored is not None:
-                days |= {r[0] for r in stored.select("snapshot_date").distinct().collect()}
+        # Runs that this batch failed after earlier batches had loaded them change their days too.
         if earlier is not None:
             newly_failed = failed_runs(this).join(failed_runs(earlier),
                                                   ["source", "snapshot_ts"], "left_anti")
             undone = (earlier.where(F.col("loaded"))
                       .join(newly_failed, ["source", "snapshot_ts"], "left_semi"))
-            days |= {r[0] for r in undone.select(
-                snapshot_date(parse_snapshot_time(F.col("snapshot_ts")))).distinct().collect()}
+            days |= {r[0] for r in undone.select("snapshot_date").distinct().collect()}
         days.discard(None)
         log.info("landing batch %d: days changed %s", batch_id, sorted(days))
         return sorted(days)
@@ -270,31 +260,12 @@ def build_gold(bronze: Bronze) -> DataFrame:
         silver.silver_markets(bronze.markets))
 
 
-def _has_table(spark: SparkSession, path: str) -> bool:
-    """Whether a completed write left a table at ``path``."""
-    return path_exists(spark, path + "/_SUCCESS")
-
-
 def refresh_dates(spark: SparkSession, history: Sequence[str], warehouse: str,
                   days: Sequence[dt.date]) -> None:
     """Recompute gold for ``days`` from all their bronze rows and replace
-    exactly those date partitions; a day left with no rows is emptied.
-
-    The recomputed rows (a few days of gold) are checkpointed first, so the
-    days they cover are known before the write: a dynamic overwrite leaves a
-    day without new rows untouched, so such a day is emptied explicitly."""
-    if not days:
-        return
-    path = gold_path(warehouse)
-    ensure_checkpoint_dir(spark)
-    rows = build_gold(StreamBronze(spark, history, warehouse, days)).checkpoint(eager=True)
-    covered = {r[0] for r in rows.select("snapshot_date").distinct().collect()}
-    overwrite_partitions(rows, path)
-    empty = spark.createDataFrame([], GOLD).drop("snapshot_date")
-    for day in sorted(set(days) - covered):
-        part = f"{path}/snapshot_date={day.isoformat()}"
-        if path_exists(spark, part):
-            empty.write.mode("overwrite").parquet(part)
+    exactly those days in one step; a day left with no rows is emptied."""
+    if days:
+        overwrite_partitions(build_gold(StreamBronze(spark, history, warehouse, days)), gold_path(warehouse), days)
 
 
 def refresh_gold_incremental(spark: SparkSession, history: Sequence[str], landing: str,
@@ -307,7 +278,7 @@ def refresh_gold_incremental(spark: SparkSession, history: Sequence[str], landin
     after that each micro-batch appends its rows to bronze and recomputes
     only the UTC days it touched, however late the rows are."""
     path = gold_path(warehouse)
-    if not _has_table(spark, path):
+    if not VersionedTable(spark, path).exists():
         publish_table(build_gold(StreamBronze(spark, history, warehouse)), path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
