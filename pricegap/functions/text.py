@@ -16,17 +16,19 @@ BINARY_OUTCOMES = '["Yes", "No"]'
 PLAIN_NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Leading or trailing Unicode space separators (includes the no-break space).
-EDGE_SPACES_PATTERN = r"^\p{Zs}+|\p{Zs}+$"
+EDGE_SPACES_PATTERN = r"^\p{Zs}+|\p{Zs}+\z"
 
 
 def json_string_array(text: Column) -> Column:
     """Parse text holding a JSON array into ``array<string>``.
 
     Malformed JSON, a non-array or NULL gives NULL; JSON nulls inside the
-    array stay NULL elements.  The text is parsed as the value of an object,
-    since the parser ignores whatever follows a complete array."""
-    wrapped = F.concat(F.lit('{"v":'), text, F.lit("}"))
-    return F.from_json(wrapped, "v array<string>")["v"]
+    array stay NULL elements.  The parser ignores whatever follows a complete
+    value, so the text must also be the only element of a list."""
+    strict = {"allowSingleQuotes": "false"}
+    inside = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v array<string>", strict)["v"]
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", strict)
+    return F.when(F.size(alone) == 1, inside)
 
 
 def json_array_item(text: Column, index: int) -> Column:

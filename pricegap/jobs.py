@@ -14,13 +14,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricegap.functions import snapshot_date
 from pricegap.operators import flatten_odds as nested_flatten
 from pricegap.operators import orphan_counts, split_nested
+from pricegap.plans import (alerts, briefing, fields, forecasts, layers, load, matches, monitoring, quality, reports,
+                            requests, silver, teams)
 from pricegap.plans import gold as gold_plan
-from pricegap.plans import forecasts, layers, load, monitoring, quality, reports, requests, silver
+from pricegap.plans import lead_lag as lead_lag_plan
 from pricegap.session import ensure_checkpoint_dir, new_work_dir
 from pricegap.sources import Bronze, landing, publish_table, publish_view, read_gold, table_path
-from pricegap.sources.bronze import LANDED
+from pricegap.sources.bronze import DELIVERIES, LANDED
+from pricegap.sources.versioned import VersionedTable
 from pricegap.streaming import ingest
 
 log = logging.getLogger("pricegap")
@@ -75,6 +79,15 @@ def silver_odds_all_history(spark: SparkSession, root: str) -> DataFrame:
     return _quotes(_bronze(spark, root))
 
 
+def merge_odds_history(spark: SparkSession, root: str) -> DataFrame:
+    """Both odds layouts as one table of nested events, stored and read back."""
+    b = _bronze(spark, root)
+    table = VersionedTable(spark, new_work_dir(spark, "merge-odds") + "/odds_events.parquet")
+    merged = silver.merge_odds_history(b.odds, *b.split())
+    table.replace(merged.withColumn("snapshot_date", snapshot_date(F.col("snapshot_ts"))))
+    return table.read().drop("snapshot_date")
+
+
 def silver_markets(spark: SparkSession, root: str) -> DataFrame:
     """Parsed open binary markets, published as view ``silver_markets``."""
     return publish_view(_markets(_bronze(spark, root)), "silver_markets")
@@ -137,6 +150,34 @@ def bookmaker_overround(spark: SparkSession, root: str) -> DataFrame:
     return gold_plan.bookmaker_overround(_quotes(_bronze(spark, root)))
 
 
+def resolve_team_names(spark: SparkSession, root: str) -> DataFrame:
+    """Every spelling of a World Cup team with the entity it stands for."""
+    b = _bronze(spark, root)
+    return teams.resolve_team_names(_quotes(b), _markets(b))
+
+
+def lead_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per team, how the bookmaker's daily changes go with the market's up to three days apart."""
+    return lead_lag_plan.lead_lag(daily_book_mean(spark, root), daily_market_mean(spark, root))
+
+
+def divergence_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts over the whole gold table, added to a fresh alert history and read back."""
+    history = table_path(new_work_dir(spark, "alerts"), "alert_history")
+    return alerts.record_alerts(alerts.divergence_alerts(_gold(_bronze(spark, root))), history)
+
+
+def sure_bets(spark: SparkSession, root: str) -> DataFrame:
+    """Matches where the best prices of several bookmakers guarantee a profit."""
+    return matches.sure_bets(_quotes(_bronze(spark, root)))
+
+
+def line_movement(spark: SparkSession, root: str) -> DataFrame:
+    """How the bookmakers' view of each match moved until its start."""
+    b = _bronze(spark, root)
+    return matches.line_movement(silver.merge_odds_history(b.odds, *b.split()))
+
+
 # --- reports ------------------------------------------------------------------------------
 
 def divergence_history(spark: SparkSession, root: str) -> DataFrame:
@@ -167,6 +208,11 @@ def divergence_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     return reports.divergence_leaderboard(_stored_gold(spark, _bronze(spark, root)))
 
 
+def daily_briefing(spark: SparkSession, root: str) -> DataFrame:
+    """Headline figures, every team's comparison and the feeds' sizes as labelled lines."""
+    return briefing.daily_briefing(_stored_gold(spark, _bronze(spark, root)), feed_health(spark, root))
+
+
 def top_teams(spark: SparkSession, root: str) -> DataFrame:
     return reports.top_teams(_stored_gold(spark, _bronze(spark, root)), 4)
 
@@ -285,6 +331,27 @@ def load_odds_responses(spark: SparkSession, root: str) -> DataFrame:
     return load.loaded_odds(spark, warehouse)
 
 
+def feed_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Every field that the landed records of both feeds carry."""
+    return fields.feed_fields(_landed(spark, root))
+
+
+def load_every_field(spark: SparkSession, root: str) -> DataFrame:
+    """Load all deliveries into fresh bronze tables and list what undeclared fields hold there."""
+    warehouse = new_work_dir(spark, "load-fields")
+    responses = _bronze(spark, root).table(DELIVERIES)
+    load.load_market_responses(responses, warehouse)
+    load.load_odds_responses(responses, warehouse)
+    b = _bronze(spark, warehouse)
+    return fields.undeclared_values(b.markets, landing.MARKETS_SOURCE).unionByName(
+        fields.undeclared_values(b.odds, landing.ODDS_SOURCE))
+
+
+def replay_refreshes(spark: SparkSession, root: str) -> DataFrame:
+    """The scheduled refresh, delivery by delivery, from an empty warehouse."""
+    return load.replay_refreshes(spark, _bronze(spark, root).table(DELIVERIES), new_work_dir(spark, "replay"))
+
+
 def refresh_touched_dates(spark: SparkSession, root: str) -> DataFrame:
     """Per feed and UTC day, the bronze rows a load of the landed responses adds."""
     return load.touched_dates(_landed(spark, root))

@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pricegap.functions import implied_probability, is_valid_price
-from pricegap.schemas import QUOTE_COLUMNS
+from pricegap.schemas import BOOK_MARKET, BOOKMAKER, BOOKMAKERS, QUOTE_COLUMNS
 
 def _event_columns() -> list:
     return ["snapshot_ts", F.col("sport_key_requested").alias("sport_key"),
@@ -110,6 +111,33 @@ def split_nested(events: DataFrame, row_id: str) -> dict[str, DataFrame]:
             "odds_book_markets": book_markets, "odds_outcomes": outcomes}
 
 
+def _children(child: DataFrame, value: Column) -> DataFrame:
+    """Each parent's children as one list, in the order of their positions, ties by row id."""
+    item = F.struct("_dlt_list_idx", "_dlt_id", value.alias("value"))
+    return child.groupBy(F.col("_dlt_parent_id").alias("_parent")).agg(
+        F.transform(F.array_sort(F.collect_list(item)), lambda c: c["value"]).alias("_items"))
+
+
+def nest_split(roots: DataFrame, bookmakers: DataFrame, book_markets: DataFrame,
+               outcomes: DataFrame) -> DataFrame:
+    """Rebuild nested odds events from the four linked tables, one row per root.
+
+    Lists grow from the bottom up, so each table is shuffled once, by its parent.
+    A parent without children gets an empty list, gaps in the positions close up, and
+    children without a parent vanish with everything below them."""
+    def with_items(parents: DataFrame, children: DataFrame, kind: T.DataType) -> DataFrame:
+        joined = parents.join(children, parents["_dlt_id"] == children["_parent"], "left")
+        return joined.withColumn("_items", F.coalesce(F.col("_items").cast(kind), F.array().cast(kind)))
+
+    quotes = _children(outcomes, F.struct("name", "price"))
+    markets = with_items(book_markets, quotes, BOOK_MARKET["outcomes"].dataType)
+    markets = _children(markets, F.struct("key", "last_update", F.col("_items").alias("outcomes")))
+    books = with_items(bookmakers, markets, BOOKMAKER["markets"].dataType)
+    books = _children(books, F.struct("key", "title", "last_update", F.col("_items").alias("markets")))
+    events = with_items(roots, books, BOOKMAKERS)
+    return events.withColumn("bookmakers", F.col("_items")).drop("_dlt_id", "_parent", "_items")
+
+
 def _len(arr: Column) -> Column:
     return F.when(arr.isNull(), F.lit(0)).otherwise(F.size(arr))
 
@@ -209,5 +237,5 @@ def orphan_counts(roots: DataFrame, bookmakers: DataFrame, book_markets: DataFra
             .unionByName(count("odds_outcomes", outcomes, market_ids, reach_markets)))
 
 
-__all__ = ["flatten_odds", "join_child_tables", "split_nested", "nested_sizes", "split_sizes",
+__all__ = ["flatten_odds", "join_child_tables", "split_nested", "nest_split", "nested_sizes", "split_sizes",
            "orphan_counts", "QUOTE_COLUMNS"]

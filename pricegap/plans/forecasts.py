@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricegap.operators import latest_value
 from pricegap.plans.silver import parsed_markets
 
 BACK_MARKETS = ("h2h", "outrights")
@@ -68,10 +69,12 @@ def market_calibration(markets: DataFrame) -> DataFrame:
     A market has ended when the end date of its last row is not after the newest
     snapshot of all.  Only prices from before the end count, the last row excluded."""
     rows = _snapshots(markets)
-    newest = parsed_markets(markets).agg(F.max("snapshot_ts").alias("ts")).first()["ts"]
+    newest = latest_value(parsed_markets(markets), "snapshot_ts")
+    if newest is None:
+        newest = F.lit(None)
     last = F.max(F.struct("snapshot_ts", "yes_price", "end_date")).over(Window.partitionBy("id"))
     ended = rows.select("id", "snapshot_ts", "yes_price", last.alias("last")).where(
-        F.col("last.end_date") <= F.lit(newest).cast("timestamp"))
+        F.col("last.end_date") <= newest)
     outcome = (F.col("last.yes_price") > 0.5).cast("int")
     counts = (F.col("snapshot_ts") < F.col("last.end_date")) & (
         F.col("snapshot_ts") < F.col("last.snapshot_ts"))

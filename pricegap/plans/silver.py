@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from pricegap.functions import (BINARY_OUTCOMES, extract_team, json_array_item,
                                 json_string_array, parse_price)
-from pricegap.operators import flatten_odds, join_child_tables
-from pricegap.schemas import QUOTE_COLUMNS, SILVER_MARKET_COLUMNS
+from pricegap.operators import flatten_odds, join_child_tables, nest_split
+from pricegap.schemas import ODDS_BRONZE_COLUMNS, QUOTE_COLUMNS, SILVER_MARKET_COLUMNS
 
 # View of both odds layouts; ``silver_odds`` is that of the nested one alone.
 ALL_ODDS_VIEW = "silver_odds_all_history"
@@ -43,6 +43,15 @@ def silver_odds_all_history(events: DataFrame, roots: DataFrame, bookmakers: Dat
         silver_odds(events))
 
 
+def merge_odds_history(events: DataFrame, roots: DataFrame, bookmakers: DataFrame,
+                       book_markets: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The whole odds history in nested form: the newer events as they are and the older
+    ones rebuilt from the split layout, whatever their prices."""
+    columns = [*ODDS_BRONZE_COLUMNS, "_dlt_load_id"]
+    return events.select(*columns).unionByName(
+        nest_split(roots, bookmakers, book_markets, outcomes).select(*columns))
+
+
 def filter_open_markets(markets: DataFrame) -> DataFrame:
     """Active, unclosed markets; a NULL flag drops the row."""
     return markets.where(F.col("active") & ~F.col("closed"))

@@ -36,7 +36,10 @@ ODDS_EVENT_JSON = T.StructType([
         T.StructField("markets", T.ArrayType(T.StructType([
             T.StructField("key", T.StringType()),
             T.StructField("last_update", T.StringType()),
-            T.StructField("outcomes", T.ArrayType(OUTCOME)),
+            T.StructField("outcomes", T.ArrayType(T.StructType([
+                T.StructField("name", T.StringType()),
+                T.StructField("price", T.VariantType()),  # one odd price doesn't cost the others
+            ]))),
         ]))),
     ]))),
 ])
@@ -99,3 +102,15 @@ MARKET_BRONZE_COLUMNS = ["id", "snapshot_ts", "question", "slug", "event_slug",
 ODDS_BRONZE_COLUMNS = ["id", "snapshot_ts", "sport_key_requested", "market_requested",
                        "sport_key", "sport_title", "commence_time", "home_team",
                        "away_team", "bookmakers"]
+
+# The older odds history: four tables linked by row id and parent id.
+SPLIT_SCHEMAS = {
+    "odds_roots": "_dlt_id string, _dlt_load_id string, snapshot_ts timestamp, sport_key_requested string, "
+                  "market_requested string, id string, sport_key string, sport_title string, "
+                  "commence_time timestamp, home_team string, away_team string",
+    "odds_bookmakers": "_dlt_id string, _dlt_parent_id string, _dlt_list_idx bigint, key string, title string, "
+                       "last_update timestamp",
+    "odds_book_markets": "_dlt_id string, _dlt_parent_id string, _dlt_list_idx bigint, key string, "
+                         "last_update timestamp",
+    "odds_outcomes": "_dlt_id string, _dlt_parent_id string, _dlt_list_idx bigint, name string, price double",
+}

@@ -16,6 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pricegap.schemas import SPLIT_SCHEMAS
 from pricegap.sources.storage import LOAD_COLUMN
 from pricegap.sources.versioned import VersionedTable
 
@@ -26,6 +27,7 @@ ODDS_BOOKMAKERS = "odds_bookmakers"
 ODDS_BOOK_MARKETS = "odds_book_markets"
 ODDS_OUTCOMES = "odds_outcomes"
 LANDED = "landed_responses"
+DELIVERIES = "feed_deliveries"
 REQUEST_PLAN = "request_plan"
 
 SPLIT_TABLES = (ODDS_ROOTS, ODDS_BOOKMAKERS, ODDS_BOOK_MARKETS, ODDS_OUTCOMES)
@@ -153,7 +155,10 @@ class Bronze:
         return self.table(ODDS)
 
     def split(self) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-        return tuple(self.table(t) for t in SPLIT_TABLES)
+        """The four tables of the older odds layout, empty where a warehouse never had it."""
+        found = [self.table(t, required=False) for t in SPLIT_TABLES]
+        return tuple(self.spark.createDataFrame([], SPLIT_SCHEMAS[name]) if df is None else df
+                     for name, df in zip(SPLIT_TABLES, found))
 
     @property
     def landed(self) -> DataFrame:

@@ -8,9 +8,8 @@ schemas; nothing here needs the network or the driver.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,39 +68,32 @@ def _ts(c):
     return parse_snapshot_time(c)
 
 
-def undeclared_fields(responses: DataFrame) -> list[str]:
-    """Names of fields that loadable market records carry but no schema declares.
+def landed_records(responses: DataFrame, source: str) -> DataFrame:
+    """One row per JSON record of each loadable response, the record as sent.
 
-    The names are gathered on the executors; only the distinct ones, which a
-    feed's design bounds, reach the driver.  A name whose column would clash
-    with a declared one is left out."""
-    records = loadable_responses(responses, MARKETS_SOURCE).select(
-        F.explode(F.from_json("body", "array<map<string,string>>")).alias("record"))
-    names = records.select(F.explode(F.map_keys("record")).alias("name")).distinct()
-    taken = {snake_case(f.name) for f in MARKET_JSON} | {*MARKET_BRONZE_COLUMNS, "response_id",
-                                                         "snapshot_date", "_load"}
-    found: dict[str, str] = {}
-    for row in names.orderBy("name").collect():
-        if snake_case(row["name"]) not in taken:
-            found.setdefault(snake_case(row["name"]), row["name"])
-    return list(found.values())
+    ``record`` is a variant, so every field is kept at any depth and with its own
+    type, whether or not a column is declared for it."""
+    ok = loadable_responses(responses, source)
+    parsed = F.from_json("body", "array<variant>", {"allowNonNumericNumbers": "true"})
+    return ok.select(_ts(F.col("snapshot_ts")).alias("snapshot_ts"), "response_id", "sport_key", "market",
+                     F.explode(parsed).alias("record"))
 
 
-def read_market_snapshots(responses: DataFrame, new_fields: Iterable[str] = ()) -> DataFrame:
+def _fields(schema: T.StructType) -> list[Column]:
+    """Declared top-level fields of ``record``; NULL where missing or of a type that doesn't convert."""
+    return [F.try_variant_get("record", F.lit(f"$.{f.name}"), f.dataType.simpleString()).alias(f.name) for f in schema]
+
+
+def read_market_snapshots(responses: DataFrame) -> DataFrame:
     """One bronze market row per record of each loadable markets page.
 
-    Bodies are parsed with a declared schema; camelCase fields are
-    snake-cased; text is kept byte for byte; an empty page adds nothing.
-    Extra columns ``response_id`` and ``description`` ride along for storage,
-    and so do ``new_fields``, undeclared fields kept as text."""
-    new_fields = list(new_fields)
-    record = T.StructType([*MARKET_JSON, *(T.StructField(f, T.StringType()) for f in new_fields)])
-    ok = loadable_responses(responses, MARKETS_SOURCE)
-    recs = ok.select(_ts(F.col("snapshot_ts")).alias("snapshot_ts"), "response_id",
-                     F.inline(F.from_json("body", T.ArrayType(record))))
-    return normalize_schema(recs, timestamps=("endDate",)).select(
-        *MARKET_BRONZE_COLUMNS, "description", "response_id",
-        *(f"`{snake_case(f)}`" for f in new_fields))
+    camelCase fields are snake-cased; text is kept byte for byte; an empty page
+    adds nothing.  Extra columns ride along for storage: ``description``,
+    ``response_id`` and the whole ``record``."""
+    records = landed_records(responses, MARKETS_SOURCE)
+    rows = normalize_schema(records.select("snapshot_ts", "response_id", *_fields(MARKET_JSON), "record"),
+                            timestamps=("endDate",))
+    return rows.select(*MARKET_BRONZE_COLUMNS, "description", "response_id", "record")
 
 
 def snake_case(name: str) -> str:
@@ -118,10 +110,14 @@ def normalize_schema(df: DataFrame, timestamps=()) -> DataFrame:
 
 
 def _typed_bookmakers(books):
+    def outcome(o):
+        return F.when(o.isNull(), F.lit(None)).otherwise(F.struct(
+            o["name"].alias("name"), F.try_variant_get(o["price"], F.lit("$"), "double").alias("price")))
+
     def market(m):
         return F.when(m.isNull(), F.lit(None)).otherwise(F.struct(
             m["key"].alias("key"), _ts(m["last_update"]).alias("last_update"),
-            m["outcomes"].alias("outcomes")))
+            F.transform(m["outcomes"], outcome).alias("outcomes")))
 
     def book(b):
         return F.when(b.isNull(), F.lit(None)).otherwise(F.struct(
@@ -136,19 +132,17 @@ def read_odds_snapshots(responses: DataFrame) -> DataFrame:
     """One nested bronze odds row per event of each loadable odds response.
 
     Tagged with the requested sport and market; list order, empty lists and
-    NULL prices are kept, and the JSON number ``Infinity`` reads as +inf."""
-    ok = loadable_responses(responses, ODDS_SOURCE)
-    ev = ok.select(_ts(F.col("snapshot_ts")).alias("snapshot_ts"),
-                   F.col("sport_key").alias("sport_key_requested"),
-                   F.col("market").alias("market_requested"), "response_id",
-                   F.inline(F.from_json("body", T.ArrayType(ODDS_EVENT_JSON),
-                                        {"allowNonNumericNumbers": "true"})))
+    NULL prices are kept, the JSON number ``Infinity`` reads as +inf, and a price
+    that is no number is NULL.  ``response_id`` and the whole ``record`` ride along."""
+    records = landed_records(responses, ODDS_SOURCE)
+    ev = records.select("snapshot_ts", F.col("sport_key").alias("sport_key_requested"),
+                        F.col("market").alias("market_requested"), "response_id", "record", *_fields(ODDS_EVENT_JSON))
     return ev.select("id", "snapshot_ts", "sport_key_requested", "market_requested",
                      "sport_key", "sport_title",
                      _ts(F.col("commence_time")).alias("commence_time"),
                      "home_team", "away_team",
                      _typed_bookmakers(F.col("bookmakers")).alias("bookmakers"),
-                     "response_id")
+                     "response_id", "record")
 
 
 def quota_usage(responses: DataFrame) -> DataFrame:
