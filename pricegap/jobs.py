@@ -21,6 +21,7 @@ from pricegap.plans import (alerts, briefing, fields, forecasts, layers, load, m
                             requests, silver, teams)
 from pricegap.plans import gold as gold_plan
 from pricegap.plans import lead_lag as lead_lag_plan
+from pricegap.plans import market_versions as versions
 from pricegap.session import ensure_checkpoint_dir, new_work_dir
 from pricegap.sources import Bronze, landing, publish_table, publish_view, read_gold, table_path
 from pricegap.sources.bronze import DELIVERIES, LANDED
@@ -108,6 +109,12 @@ def market_calibration(spark: SparkSession, root: str) -> DataFrame:
     return forecasts.market_calibration(_bronze(spark, root).markets)
 
 
+def market_versions(spark: SparkSession, root: str) -> DataFrame:
+    """The history of every market's details, stored as a fresh table and read back."""
+    table = table_path(new_work_dir(spark, "versions"), "market_versions")
+    return versions.extend_versions(spark, _bronze(spark, root).markets, table)
+
+
 # --- gold ---------------------------------------------------------------------------------
 
 def fair_probabilities(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,7 @@ COOLDOWN_DAYS = 3
 def daily_rows(gold: DataFrame) -> DataFrame:
     """One gold row per team and day with all values present: the one that diverges most."""
     prob, size = F.col("polymarket_prob"), F.col("abs_divergence")
-    rows = gold.where(F.col("team").isNotNull() & ~F.isnan(prob) & ~F.isnan(size))
+    rows = gold.where(F.col("team").isNotNull() & prob.isNotNull() & size.isNotNull() & ~F.isnan(prob) & ~F.isnan(size))
     return rows.groupBy("team", "snapshot_date").agg(
         F.min_by(F.struct(*gold.columns), F.struct(-size, prob, F.struct(*ALERT_COLUMNS))).alias("row")).select("row.*")
 

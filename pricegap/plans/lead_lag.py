@@ -39,6 +39,7 @@ def lead_lag(book_daily: DataFrame, market_daily: DataFrame, max_lag: int = MAX_
     book = book.withColumn("snapshot_date", F.date_add("snapshot_date", F.col("lag_days")))
     market = daily_changes(market_daily, "market_prob").withColumnRenamed("change", "market")
     varies = (F.min("book") < F.max("book")) & (F.min("market") < F.max("market"))
+    spread = F.stddev_pop("book") * F.stddev_pop("market")
     return book.join(market, ["team", "snapshot_date"]).groupBy("team", "lag_days").agg(
-        F.count(F.lit(1)).alias("pairs"), F.when(varies, F.corr("book", "market")).alias("correlation")).where(
+        F.count(F.lit(1)).alias("pairs"), F.when(varies, F.try_divide(F.covar_pop("book", "market"), spread)).alias("correlation")).where(
             F.col("pairs") >= min_pairs)

@@ -34,11 +34,12 @@ OTHER_NAMES = {
 # Latin, Greek and Cyrillic letters that are a base letter with marks, by their canonical decomposition.
 _BASES = {chr(c): unicodedata.normalize("NFD", chr(c))[0] for c in [*range(0xC0, 0x530), *range(0x1E00, 0x2000)]
           if unicodedata.decomposition(chr(c)) and unicodedata.normalize("NFD", chr(c))[0].isalpha()}
+_BASES |= {"ı": "i", "ς": "σ"}  # these have the capitals of i and σ
 
 
 def spelling_words(name: Column) -> Column:
     """A name's letters and digits: lower-case words without accents or a leading "the"."""
-    plain = F.translate(F.lower(F.upper(name)), "".join(_BASES), "".join(_BASES.values()))
+    plain = F.translate(F.replace(F.lower(name), F.lit("ß"), F.lit("ss")), "".join(_BASES), "".join(_BASES.values()))
     words = F.regexp_replace(F.regexp_replace(plain, r"\p{M}", ""), r"[^\p{L}\p{N}]+", " ")
     return F.regexp_replace(F.trim(words), "^the ", "")
 

@@ -54,12 +54,13 @@ def test_load_that_died_before_its_log_is_stored_once(spark, monkeypatch, earlie
         ["1", "2"] if earlier else ["2"])
 
 
-def test_new_feed_field_becomes_a_column(spark):
+def test_new_feed_field_can_be_read(spark):
     warehouse = tempfile.mkdtemp(prefix="field-")
     load.load_market_responses(response(spark, 1), warehouse)
     load.load_market_responses(response(spark, 2, oneWeekPriceChange=0.25), warehouse)
-    rows = load.Bronze(spark, warehouse).markets.select("id", "one_week_price_change").collect()
-    assert {tuple(r) for r in rows} == {("1", None), ("2", "0.25")}
+    change = F.try_variant_get("record", F.lit("$.oneWeekPriceChange"), "double")
+    rows = load.Bronze(spark, warehouse).markets.select("id", change).collect()
+    assert {tuple(r) for r in rows} == {("1", None), ("2", 0.25)}
 
 
 def test_replacing_a_day_keeps_the_rest_of_a_full_build(spark):
@@ -76,6 +77,7 @@ def test_replacing_a_day_keeps_the_rest_of_a_full_build(spark):
 
 @pytest.mark.parametrize("text, price", [
     ('["0.4", "0.6"]', 0.4), ('["0.4", "0.6"] x', None), ('["0.4", "0.6"]]', None), ('["0.4", "0.6"', None),
+    ('["0.4", "0.6"]}', None), ('["0.4", "0.6"]} x', None), ('["0.4", "0.6"], "w": 1', None), ("['0.4', '0.6']", None),
     ('["0.4\\n", "0.6"]', None), ("[null]", None), ("[]", None), (None, None)])
 def test_price_texts(spark, text, price):
     frame = spark.createDataFrame([(text,)], "t string")
