@@ -329,6 +329,26 @@ def test_windows_of_copies_spread(spark, monkeypatch):
     assert max(parts.values()) < sum(parts.values()) / 3
 
 
+def test_words_of_a_subword_share_its_probability(docs, monkeypatch):
+    """All words with one leading subword, and one for the unknown ones, add up to the subword's own share."""
+    used = []
+    train = language_model.train
+    monkeypatch.setattr(language_model, "train", lambda *args: used.append(args) or train(*args))
+    vocabulary = language_model.default_vocabulary()
+    rows = language_model.score_texts(docs, vocabulary).collect()
+    _, id_of, usual, *_ = used[0]
+    counts = Counter(w for r in rows if not r["held_out"] for w in language_model.words_of(TEXTS[r["doc_id"]]))
+    assert b"x" * 5000 in counts
+    ends = sum(not r["held_out"] for r in rows)
+    total = sum(counts.values()) + ends + len(counts) + 2
+    shares = defaultdict(lambda: 1 / total)
+    for (word, n), lead in zip(counts.items(), language_model.Subwords.of(vocabulary).leading(list(counts))):
+        shares[int(id_of[lead])] += (n + 1) / total
+    shares[language_model.END] = (ends + 1) / total
+    for i, share in shares.items():
+        assert math.exp(usual[i]) == pytest.approx(share, rel=1e-4)
+
+
 def test_language_model_base_scores(docs, nothing):
     vocabulary = language_model.default_vocabulary()
     rows = language_model.score_texts(docs, vocabulary).collect()
