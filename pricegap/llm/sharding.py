@@ -28,9 +28,10 @@ def rebalance(shard_of: list[int], slot_bytes: dict[int, int], shards: int) -> l
     """Edit a map until no move or swap between the fullest and emptiest shard helps.
 
     ``shards`` may exceed the number used so far; the new ones fill up from
-    the fullest shards.  Empty slots stay where they are.
+    the fullest shards.  It may also be smaller: the slots of removed shards are
+    dealt round the others first.  Empty slots stay where they are otherwise.
     """
-    shard_of = list(shard_of)
+    shard_of = [shard if shard < shards else slot % shards for slot, shard in enumerate(shard_of)]
     held: list[list[tuple[int, int]]] = [[] for _ in range(shards)]
     for slot, size in slot_bytes.items():
         held[shard_of[slot]].append((size, slot))

@@ -196,6 +196,17 @@ def test_a_later_run_edits_the_stored_map(spark):
     assert set(new.values()) == set(range(5)) and sum(old[i] == new[i] for i in old) > 0.7 * len(old)
 
 
+def test_removed_shards_leave_their_slots_to_the_others():
+    sizes = {slot: 10 + slot % 7 for slot in range(sharding.SLOTS)}
+    five = sharding.rebalance(sharding.first_map(5), sizes, 5)
+    four = sharding.rebalance(five, sizes, 4)
+    load = Counter()
+    for slot, size in sizes.items():
+        load[four[slot]] += size
+    assert set(load) == set(range(4)) and max(load.values()) - min(load.values()) <= 1
+    assert sum(a != b for a, b in zip(five, four)) < sharding.SLOTS / 2
+
+
 def test_another_shard_takes_only_whole_slots():
     sizes = {s: 100 + s % 7 for s in range(512)}
     before = sharding.rebalance(sharding.first_map(4, 512), sizes, 4)
