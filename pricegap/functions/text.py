@@ -24,11 +24,11 @@ def json_string_array(text: Column) -> Column:
 
     Malformed JSON, a non-array or NULL gives NULL; JSON nulls inside the
     array stay NULL elements.  The parser ignores whatever follows a complete
-    value, so the text must also be the only element of a list."""
-    strict = {"allowSingleQuotes": "false"}
-    inside = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v array<string>", strict)["v"]
-    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", strict)
-    return F.when(F.size(alone) == 1, inside)
+    value, so the text is parsed as the first of two list members: the second one
+    is only found in its place if the text is one array and nothing more."""
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(',["end"]]')), "array<array<string>>",
+                       {"allowSingleQuotes": "false"})
+    return F.when((F.size(pair) == 2) & (F.get(F.get(pair, 1), 0) == "end"), F.get(pair, 0))
 
 
 def json_array_item(text: Column, index: int) -> Column:

@@ -67,9 +67,9 @@ def with_prices(markets: DataFrame) -> DataFrame:
 
     The JSON text is parsed once per row; elements that are not plain
     decimal numbers, missing elements and malformed JSON give NULL."""
-    prices = json_string_array(F.col("outcome_prices"))
-    return markets.withColumns({"yes_price": parse_price(F.get(prices, 0)),
-                                "no_price": parse_price(F.get(prices, 1))})
+    parsed = markets.withColumn("_prices", json_string_array(F.col("outcome_prices")))
+    return parsed.withColumns({"yes_price": parse_price(F.get("_prices", 0)),
+                               "no_price": parse_price(F.get("_prices", 1))}).drop("_prices")
 
 
 def filter_priced_markets(markets: DataFrame) -> DataFrame:
