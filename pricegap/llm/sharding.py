@@ -27,6 +27,9 @@ def first_map(shards: int, slots: int = SLOTS) -> list[int]:
 def rebalance(shard_of: list[int], slot_bytes: dict[int, int], shards: int) -> list[int]:
     """Edit a map until no move or swap between the fullest and emptiest shard helps.
 
+    A shard that can't be relieved, since one slot outweighs a fair share, is left
+    alone, and the others are evened out among themselves.
+
     ``shards`` may exceed the number used so far; the new ones fill up from
     the fullest shards.  It may also be smaller: the slots of removed shards are
     dealt round the others first.  Empty slots stay where they are otherwise.
@@ -38,8 +41,10 @@ def rebalance(shard_of: list[int], slot_bytes: dict[int, int], shards: int) -> l
     load = [sum(size for size, _ in own) for own in held]
     for own in held:
         own.sort()
-    while True:
-        full, spare = load.index(max(load)), load.index(min(load))
+    uneven = set(range(shards))
+    while len(uneven) > 1:
+        full = max(uneven, key=lambda shard: (load[shard], -shard))
+        spare = min(uneven, key=lambda shard: (load[shard], shard))
         gap = load[full] - load[spare]
         # Moving ``size`` more bytes than come back narrows the gap if 0 < size < gap.
         best = None
@@ -52,7 +57,8 @@ def rebalance(shard_of: list[int], slot_bytes: dict[int, int], shards: int) -> l
             if best and best[0] <= 1:
                 break
         if best is None:
-            return shard_of
+            uneven.remove(full)
+            continue
         _, out, back = best
         for slot, old, new in ((out, full, spare), (back, spare, full)):
             if slot[1] >= 0:
@@ -61,6 +67,7 @@ def rebalance(shard_of: list[int], slot_bytes: dict[int, int], shards: int) -> l
                 shard_of[slot[1]] = new
         load[full] -= out[0] - back[0]
         load[spare] += out[0] - back[0]
+    return shard_of
 
 
 def with_virtual_slot(records: DataFrame, key: list[str], slots: int = SLOTS) -> DataFrame:
