@@ -108,7 +108,8 @@ def phrases_of(lang: str, words: list[bytes], longest: int, proposed: np.ndarray
         yield size, start, keys, counts, new
         may = np.ones(len(first), bool) if proposed is None else holds(proposed, keys)
         if counted is not None:
-            may, before = may | new, holds(counted, keys)
+            # A new phrase has no bit of its own there; one that it shares must not hide the longer ones.
+            may, before = may | new, holds(counted, keys) & ~new
         held[:] = -1
         held[at[may[own]]] = own[may[own]]
         # A longer phrase starts where one part does, if the other starts at the next word.

@@ -73,5 +73,20 @@ def test_a_full_filter_changes_nothing(spark, rows, monkeypatch):
     assert sorted(map(tuple, got.collect())) == expected(rows, 20)
 
 
+def test_a_shared_bit_hides_no_longer_phrase():
+    """"a" was not proposed, but "a b" shares its bit with a phrase that was."""
+    words, key = collocations.words_of([b"a b c"]), {}
+    for size, start, keys, *_ in collocations.phrases_of("en", words, 3):
+        key |= {b" ".join(words[i:i + size]): int(k) % collocations.BITS for i, k in zip(start, keys)}
+    counted = np.zeros(collocations.BITS // 64, np.uint64)
+    for phrase in (b"b", b"c", b"b c", b"a b"):
+        counted[key[phrase] // 64] |= np.uint64(1 << key[phrase] % 64)
+    proposed = counted.copy()
+    proposed[key[b"a"] // 64] |= np.uint64(1 << key[b"a"] % 64)
+    new = {b" ".join(words[i:i + size]) for size, start, _, _, new in
+           collocations.phrases_of("en", words, 3, proposed, counted) for i in start[new]}
+    assert new == {b"a b", b"a b c"}
+
+
 def test_no_documents(spark):
     assert mine_collocations(spark.createDataFrame([], SCHEMA)).isEmpty()
