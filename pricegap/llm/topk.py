@@ -8,13 +8,13 @@ goes back to all blocks.  A score that reaches it has at least one slice that
 reaches an equal share of it, so each slice only passes on entries that do.
 (3) The scores of those entries are resolved exactly.
 
-Queries and candidates meet block by block, and a block pair returns only
-entries that reach the cutoff.  Nothing is broadcast, since both sides grow.
+Queries and candidates meet block by block.  A block is one row of packed numbers, and
+a pair of blocks returns k entries a query at most, however many candidates tie.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -24,84 +24,128 @@ from pyspark.sql import functions as F
 from pricegap.llm.tables import stored
 
 SLICES = 4
-QUERIES_PER_BLOCK = 512
-CANDIDATES_PER_BLOCK = 4096
+QUERY_BLOCK = 1 << 21   # components of a block of queries
+BLOCK = 1 << 20         # components of a block of candidates
+TOGETHER = 1 << 20      # scores held at once
+FOLD = 64               # scores that one maximum stands for
+LOWEST = -2 ** 63       # below every score
 ENTRY = "query_id bigint, vec_id bigint, score bigint"
 
 
-def _blocks(vectors: DataFrame, per_block: int, name: str) -> tuple[DataFrame, int]:
-    """Vectors gathered into blocks of about ``per_block`` rows of one length."""
-    n = max(1, -(-vectors.count() // per_block))
-    return (vectors.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int"))
-            .groupBy("dimension", name)
-            .agg(F.collect_list(F.struct(*(c for c in vectors.columns if c != "dimension")))
-                 .alias(f"{name}_rows"))), n
+def _pack(rows: pd.DataFrame) -> pd.DataFrame:
+    """One row for a block: its ids, cutoffs and vectors, in the fewest bytes that hold every component."""
+    vectors = np.stack(rows["vector"].to_numpy()).astype(np.int64)
+    kind = next(c for c in ("i2", "i4", "i8") if vectors.min(initial=0) >= np.iinfo(c).min
+                and vectors.max(initial=0) <= np.iinfo(c).max)
+    first = rows.iloc[0]
+    return pd.DataFrame({"dimension": [first["dimension"]], "place": [first["place"]], "others": [first["others"]],
+                         "ids": [rows["vec_id"].to_numpy(np.int64).tobytes()],
+                         "cutoffs": [rows["cutoff"].to_numpy(np.int64).tobytes()],
+                         "kind": [kind], "vectors": [vectors.astype(kind).tobytes()]})
 
 
-def _met(queries: tuple[DataFrame, int], blocks: tuple[DataFrame, int]) -> DataFrame:
-    """Every block of queries beside every block of candidates, one row a pair.
+def _blocks(vectors: DataFrame, own: str, other: str) -> DataFrame:
+    """Vectors packed into as many blocks as the column ``own`` says, each once for every block of the ``other`` side."""
+    packed = vectors.withColumns({"place": F.pmod(F.xxhash64("vec_id"), own).cast("int"), "others": F.col(other)})
+    packed = packed.select("dimension", "place", "others", "vec_id", "vector", "cutoff").groupBy(
+        "dimension", "place").applyInPandas(_pack, "dimension int, place int, others int, ids binary, cutoffs binary, "
+                                                   "kind string, vectors binary")
+    return packed.select("dimension", F.col("place").alias(own), F.explode(F.sequence(F.lit(0), F.col("others") - 1))
+                         .alias(other), F.struct("ids", "cutoffs", "kind", "vectors").alias(f"{own}_rows"))
 
-    Both numbers are part of the join key, so the pairs spread over all tasks.
-    """
-    (queries, n_queries), (blocks, n_blocks) = queries, blocks
-    each = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
-    other = F.explode(F.sequence(F.lit(0), F.lit(n_queries - 1)))
-    return (queries.withColumn("block", each)
-            .join(blocks.withColumn("query_block", other), ["dimension", "block", "query_block"])
-            .select("query_block_rows", "block_rows"))
-
-
-def _matrix(rows: list) -> tuple[np.ndarray, np.ndarray]:
-    ids = np.array([r["vec_id"] for r in rows], np.int64)
-    return ids, np.array([r["vector"] for r in rows], np.int64).reshape(len(rows), -1)
 
+def _met(queries: DataFrame, candidates: DataFrame, pairs: int) -> DataFrame:
+    """Every block of queries beside every block of candidates of the same length, one row and about one task a pair."""
+    both = ["dimension", "query_blocks", "blocks"]
+    return _blocks(queries, "query_blocks", "blocks").repartition(pairs, *both).join(
+        _blocks(candidates, "blocks", "query_blocks").repartition(pairs, *both), both).select(
+        "dimension", "query_blocks_rows", "blocks_rows")
 
-def _slices(row: dict) -> tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
-    """Query ids, candidate ids, and for each slice the components of both."""
-    query_ids, queries = _matrix(row["query_block_rows"])
-    ids, vectors = _matrix(row["block_rows"])
-    width = queries.shape[1]
-    largest = int(max(np.abs(queries).max(initial=0), np.abs(vectors).max(initial=0)))
-    if largest ** 2 * max(width, 1) < 2 ** 53:  # floating point is exact here, and fastest
-        queries, vectors = queries.astype(float), vectors.astype(float)
-    cuts = np.array_split(np.arange(width), SLICES)
-    return query_ids, ids, [(queries[:, c], vectors[:, c]) for c in cuts]
 
+def _unpack(block: dict, width: int) -> tuple[np.ndarray, np.ndarray]:
+    ids = np.frombuffer(block["ids"], np.int64)
+    return ids, np.frombuffer(block["vectors"], block["kind"]).reshape(len(ids), width)
 
-def _entries(query_ids, ids, row, column, score) -> pd.DataFrame:
-    return pd.DataFrame({"query_id": query_ids[row], "vec_id": ids[column], "score": score.astype(np.int64)})
 
-
-def _best_of_slices(k: int):
+def _scored(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
+    """Some queries beside a block of candidates: ids and cutoffs of the queries, ids of the candidates, each slice's
+    scores, and where a query meets itself."""
+    for row in (r for batch in batches for r in batch.to_dict("records")):
+        width = row["dimension"]
+        query_ids, queries = _unpack(row["query_blocks_rows"], width)
+        ids, vectors = _unpack(row["blocks_rows"], width)
+        cutoffs = np.frombuffer(row["query_blocks_rows"]["cutoffs"], np.int64)
+        largest = max(abs(int(end)) for v in (queries, vectors) for end in (v.min(initial=0), v.max(initial=0)))
+        # Floating point is exact as long as every sum fits its digits, and fastest.
+        bound = largest ** 2 * max(width, 1)
+        kind = np.float32 if bound < 2 ** 24 else np.float64 if bound < 2 ** 53 else np.int64
+        cuts = np.array_split(np.arange(width), SLICES)
+        sides = [(queries[:, c].astype(kind), np.ascontiguousarray(vectors[:, c].astype(kind).T)) for c in cuts]
+        same = pd.DataFrame({"id": query_ids, "row": np.arange(len(query_ids))}).merge(
+            pd.DataFrame({"id": ids, "column": np.arange(len(ids))}), on="id")
+        step = max(1, TOGETHER // len(ids))
+        for at in range(0, len(query_ids), step):
+            own = same[(same["row"] >= at) & (same["row"] < at + step)]
+            yield (query_ids[at:at + step], cutoffs[at:at + step], ids, [q[at:at + step] @ v for q, v in sides],
+                   (own["row"].to_numpy() - at, own["column"].to_numpy()))
+
+
+def _highest(scores: np.ndarray, k: int) -> np.ndarray:
+    """Columns of the k highest scores of each row.
+
+    They lie in the k groups of columns with the highest maxima, so only those are searched."""
+    rows, columns = scores.shape
+    groups = columns // FOLD
+    if groups <= k:
+        return np.argpartition(-scores, min(k, columns) - 1, axis=1)[:, :k]
+    tops = scores[:, :groups * FOLD].reshape(rows, FOLD, groups).max(axis=1)
+    best = np.argpartition(-tops, k - 1, axis=1)[:, :k]
+    among = (best[:, :, None] + np.arange(FOLD) * groups).reshape(rows, -1)
+    among = np.hstack([among, np.broadcast_to(np.arange(groups * FOLD, columns), (rows, columns - groups * FOLD))])
+    found = np.argpartition(-np.take_along_axis(scores, among, axis=1), k - 1, axis=1)[:, :k]
+    return np.take_along_axis(among, found, axis=1)
+
+
+def _entries(query_ids: np.ndarray, ids: np.ndarray, row: np.ndarray, column: np.ndarray, score: np.ndarray,
+             k: int) -> pd.DataFrame:
+    """The k best of each query's entries; ties go to the smaller id."""
+    score = score.astype(np.int64)
+    order = np.lexsort((ids[column], ~score, row))
+    row, column, score = row[order], column[order], score[order]
+    kept = np.arange(len(row)) - np.searchsorted(row, row) < k
+    return pd.DataFrame({"query_id": query_ids[row[kept]], "vec_id": ids[column[kept]], "score": score[kept]})
+
+
+def _best_of_slices(k: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """Phase 1: the k best partial scores of each slice and query, resolved in full."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for row in (r for batch in batches for r in batch.to_dict("records")):
-            query_ids, ids, slices = _slices(row)
-            own = query_ids[:, None] == ids[None, :]
-            total, listed = 0, np.zeros(own.shape, bool)
-            for queries, vectors in slices:
-                partial = queries @ vectors.T
-                total = total + partial
-                partial = np.where(own, -np.inf, partial)
-                best = np.argpartition(-partial, min(k, len(ids)) - 1, axis=1)[:, :k]
-                np.put_along_axis(listed, best, True, axis=1)
-            at = np.nonzero(listed & ~own)
-            yield _entries(query_ids, ids, *at, total[at])
+        for query_ids, _, ids, partial, own in _scored(batches):
+            for scores in partial:
+                scores[own] = -np.inf if scores.dtype.kind == "f" else LOWEST // SLICES
+            columns = np.sort(np.hstack([_highest(scores, k) for scores in partial]), axis=1)
+            listed = np.diff(columns, axis=1, prepend=-1) > 0
+            row, column = np.nonzero(listed)[0], columns[listed]
+            score = sum(scores[row, column] for scores in partial)
+            other = query_ids[row] != ids[column]
+            yield _entries(query_ids, ids, row[other], column[other], score[other], k)
     return run
 
 
-def _at_least_cutoff(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _at_least_cutoff(k: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """Phases 2 and 3: entries of which a slice has an equal share of the cutoff
     or more, resolved in full and returned if they reach the cutoff."""
-    for row in (r for batch in batches for r in batch.to_dict("records")):
-        query_ids, ids, slices = _slices(row)
-        cutoff = np.array([-np.inf if r["cutoff"] is None else r["cutoff"]
-                           for r in row["query_block_rows"]])[:, None]
-        partial = [queries @ vectors.T for queries, vectors in slices]
-        at = np.nonzero(np.logical_or.reduce([p >= cutoff / SLICES for p in partial]))
-        score = sum(p[at] for p in partial)
-        keep = (score >= cutoff[at[0], 0]) & (query_ids[at[0]] != ids[at[1]])
-        yield _entries(query_ids, ids, at[0][keep], at[1][keep], score[keep])
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for query_ids, cutoffs, ids, partial, own in _scored(batches):
+            share = (cutoffs // SLICES).astype(partial[0].dtype)[:, None]
+            passed = partial[0] >= share
+            for scores in partial[1:]:
+                passed |= scores >= share
+            passed[own] = False
+            row, column = np.divmod(np.flatnonzero(passed), len(ids))
+            score = sum(scores[row, column] for scores in partial).astype(np.int64)
+            kept = score >= cutoffs[row]
+            yield _entries(query_ids, ids, row[kept], column[kept], score[kept], k)
+    return run
 
 
 def _ranked(entries: DataFrame, k: int) -> DataFrame:
@@ -123,15 +167,22 @@ def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
         .filter(F.col("vec_id").isNotNull() & F.col("vector").isNotNull()
                 & ~F.exists("vector", lambda x: x.isNull()))
         .distinct().withColumn("dimension", F.size("vector")), "top-k-vectors")
-    blocks = _blocks(usable, CANDIDATES_PER_BLOCK, "block")
-    queries = usable.filter(is_query)
 
-    listed = _met(_blocks(queries, QUERIES_PER_BLOCK, "query_block"), blocks).mapInPandas(
-        _best_of_slices(k), ENTRY)
-    cutoffs = _ranked(listed, k).filter(F.col("rank") == k).select(
-        F.col("query_id").alias("vec_id"), F.col("score").alias("cutoff"))
-    aware = stored(queries.join(cutoffs, "vec_id", "left"), "top-k-queries")
+    def blocks(rows: Column, components: int) -> Column:
+        return F.ceil(rows * F.greatest("dimension", F.lit(1)) / components).cast("int")
+
+    # One row for each length of vectors that has queries.
+    sizes = usable.groupBy("dimension").agg(F.count("*").alias("rows"), F.count_if(is_query).alias("queries")).filter(
+        "queries > 0").select("dimension", blocks(F.col("rows"), BLOCK).alias("blocks"),
+                              blocks(F.col("queries"), QUERY_BLOCK).alias("query_blocks"))
+    pairs = sizes.agg(F.sum(F.col("blocks").cast("long") * F.col("query_blocks"))).first()[0] or 1
+    candidates = usable.join(F.broadcast(sizes), "dimension").withColumn("cutoff", F.lit(LOWEST))
+    queries = candidates.filter(is_query)
+
+    listed = _met(queries, candidates, pairs).mapInPandas(_best_of_slices(k), ENTRY)
+    cutoffs = _ranked(listed, k).filter(F.col("rank") == k).select("query_id", F.col("score").alias("reached"))
+    aware = stored(queries.join(cutoffs, F.col("vec_id") == F.col("query_id"), "left").withColumn(
+        "cutoff", F.coalesce("reached", "cutoff")).drop("query_id", "reached"), "top-k-queries")
 
-    entries = _met(_blocks(aware, QUERIES_PER_BLOCK, "query_block"), blocks).mapInPandas(
-        _at_least_cutoff, ENTRY)
+    entries = _met(aware, candidates, pairs).mapInPandas(_at_least_cutoff(k), ENTRY)
     return _ranked(entries, k).select("query_id", "rank", "vec_id", "score")

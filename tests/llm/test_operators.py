@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -231,6 +232,31 @@ def test_top_k_matches_brute_force(spark):
     assert got == want
 
 
+def test_top_k_of_many_copies_over_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(topk, "BLOCK", 900)
+    monkeypatch.setattr(topk, "QUERY_BLOCK", 60)
+    vectors = np.random.default_rng(4).integers(-50, 50, (12, 6))[np.arange(300) % 12]
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, vector array<bigint>")
+    got = {(r["query_id"], r["rank"]): (r["vec_id"], r["score"])
+           for r in topk.top_k(frame, F.col("vec_id") % 20 == 0, 5).collect()}
+    want = {}
+    for q in range(0, 300, 20):
+        best = sorted((-int(vectors[q] @ vectors[j]), j) for j in range(300) if j != q)[:5]
+        want |= {(q, n): (j, -s) for n, (s, j) in enumerate(best, 1)}
+    assert got == want
+
+
+def test_a_pair_of_blocks_returns_k_entries_a_query_however_many_tie():
+    rows = pd.DataFrame({"dimension": 4, "place": 0, "others": 1, "vec_id": range(900), "vector": [[1, 2, 3, 4]] * 900,
+                         "cutoff": 30})
+    block = topk._pack(rows).iloc[0].to_dict()
+    pair = pd.DataFrame({"dimension": [4], "query_blocks_rows": [block], "blocks_rows": [block]})
+    for phase in (topk._best_of_slices(5), topk._at_least_cutoff(5)):
+        found = pd.concat(phase(iter([pair])))
+        assert len(found) == 900 * 5 and set(found["score"]) == {30}
+    assert sorted(found.loc[found["query_id"] == 2, "vec_id"]) == [0, 1, 3, 4, 5]
+
+
 def test_repeated_passages_match_brute_force(docs, nothing):
     seen, want = set(), []
     for i, t in enumerate(TEXTS):
