@@ -17,22 +17,25 @@ def market_versions(markets: DataFrame, open_versions: DataFrame | None = None)
 
     A market's rows of one snapshot count once, with the smallest details.  ``open_versions`` are the stretches
     that earlier snapshots left without an end; ``markets`` then holds later snapshots, which extend or end
-    them.  Only a digest of the details goes through the window over a market's history."""
-    rows = markets.groupBy("id", "snapshot_ts").agg(F.min(F.struct(*DETAILS)).alias("details")).withColumn(
-        "snapshots", F.lit(1).cast("bigint"))
+    them.  Details are long and rarely change, so only the distinct ones of each market are kept and put in
+    order; its snapshots carry their place in that order."""
+    rows = markets.select("id", "snapshot_ts", F.lit(1).cast("bigint").alias("snapshots"), *DETAILS)
     if open_versions is not None:
-        rows = rows.unionByName(open_versions.select("id", F.col("valid_from").alias("snapshot_ts"),
-                                                     F.struct(*DETAILS).alias("details"), "snapshots"))
+        rows = rows.unionByName(open_versions.select("id", F.col("valid_from").alias("snapshot_ts"), "snapshots", *DETAILS))
     # JSON text would cut the end date to milliseconds.
-    text = F.to_json(F.struct("details", F.unix_micros("details.end_date")), {"ignoreNullFields": "false"})
-    digests = rows.select("id", "snapshot_ts", "snapshots", F.sha2(text, 256).alias("digest"))
+    text = F.to_json(F.struct(F.struct(*DETAILS), F.unix_micros("end_date")), {"ignoreNullFields": "false"})
+    rows = rows.where(F.col("id").isNotNull()).withColumn("digest", F.unhex(F.sha2(text, 256)))
+    details = rows.select("id", "digest", *DETAILS).distinct().withColumn(
+        "place", F.row_number().over(Window.partitionBy("id").orderBy(*DETAILS)))
+    placed = rows.select("id", "snapshot_ts", "snapshots", "digest").join(details.select("id", "digest", "place"), ["id", "digest"])
+    placed = placed.groupBy("id", "snapshot_ts").agg(F.min("place").alias("place"), F.max("snapshots").alias("snapshots"))
     in_order = Window.partitionBy("id").orderBy("snapshot_ts")
-    starts = F.coalesce(F.col("digest") != F.lag("digest").over(in_order), F.lit(True))
-    numbered = digests.withColumn("starts", starts.cast("int")).withColumn("version", F.sum("starts").over(in_order))
-    spans = numbered.groupBy("id", "version").agg(F.min("snapshot_ts").alias("valid_from"), F.sum("snapshots").alias("snapshots"))
+    starts = F.coalesce(F.col("place") != F.lag("place").over(in_order), F.lit(True))
+    numbered = placed.withColumn("starts", starts.cast("int")).withColumn("version", F.sum("starts").over(in_order))
+    spans = numbered.groupBy("id", "version").agg(F.min("snapshot_ts").alias("valid_from"), F.sum("snapshots").alias("snapshots"),
+                                                  F.first("place").alias("place"))
     spans = spans.withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy("id").orderBy("valid_from")))
-    first = rows.select("id", F.col("snapshot_ts").alias("valid_from"), "details")
-    return spans.join(first, ["id", "valid_from"]).select("id", "valid_from", "valid_to", "snapshots", "details.*")
+    return spans.where(F.col("valid_from").isNotNull()).join(details, ["id", "place"]).select(*VERSION_COLUMNS)
 
 
 def extend_versions(spark: SparkSession, markets: DataFrame, path: str) -> DataFrame:

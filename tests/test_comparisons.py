@@ -15,7 +15,7 @@ from pricegap import jobs
 from pricegap.functions import team_key
 from pricegap.operators import flatten_odds
 from pricegap.plans import alerts, briefing, forecasts, lead_lag, matches, silver, teams
-from pricegap.plans.market_versions import DETAILS, VERSION_COLUMNS, extend_versions
+from pricegap.plans.market_versions import DETAILS, VERSION_COLUMNS, extend_versions, market_versions
 from pricegap.schemas import GOLD, SPLIT_SCHEMAS
 from pricegap.sources import Bronze
 from tests.builders import market, market_frame, question
@@ -272,6 +272,12 @@ def test_versions_match_a_plain_walk_and_can_be_extended(spark, request, folder)
     assert_same_rows(spark_rows(found), expected)
 
 
+def test_versions_sort_no_snapshot_with_its_details(spark, sf0001, capsys):
+    """Only the distinct details of a market are ordered, so a task's memory doesn't follow their repeats."""
+    market_versions(Bronze(spark, sf0001).markets).explain()
+    assert "SortAggregate" not in capsys.readouterr().out
+
+
 # --- briefing, order and clocks -----------------------------------------------------------------
 
 def test_briefing_lines(spark):
