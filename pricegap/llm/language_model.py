@@ -1,14 +1,11 @@
 """Score texts with a small causal self-attention model over subword ids.
 
-A word's probability has two factors.  An attention model, written in numpy, predicts
-each word's leading subword from the words before it.  Counts over all training
-documents then choose among the words that start with this subword, one of which
-stands for all words that training never met:
+Each word is spelled in subwords of a public vocabulary, and a text ends with an end of
+its own.  A small model, written in numpy, predicts every subword from those before it:
 
-    log P(subword | context) + log P(word | subword).
+    log P(text) = sum of log P(subword | the subwords before it).
 
-Both factors add up to one over their choices, so a text's score, the sum over its words
-and its end, is the log of a probability.
+The choices at each step add up to one, so a text's score is the log of a probability.
 
 Every subword has an id of its own.  The model first chooses among the common
 ones and "the rest"; a rarer subword is then named by its group and its place in
@@ -25,8 +22,10 @@ from __future__ import annotations
 import base64
 import itertools
 import math
+import operator
 import os
 import zlib
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 
@@ -45,15 +44,17 @@ WIDTH = 16
 ROUNDS = 1
 PER_PARTITION = 32768   # training windows for one partition's steps
 HEAD = 150_000          # most frequent words that every task knows
-CACHE_WORDS = 500_000   # words whose subword a worker remembers
+CACHE_WORDS = 500_000   # words whose subwords a worker remembers
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 SHAPES = {"ids": (IDS + 1, WIDTH), "places": (SPAN, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH),
           "value": (WIDTH, WIDTH), "out": (IDS, WIDTH), "bias": (IDS,)}
 SIZE = sum(math.prod(s) for s in SHAPES.values())
 HIDDEN = np.triu(np.full((SPAN, SPAN), -1e9, np.float32), 1)  # a token sees itself and what came before
+NEVER = -1e4            # score of a choice that isn't there
 
-ONES, ALL_IDS = np.ones((SPAN, 1), np.float32), np.ones(IDS, np.float32)
+ONES = np.ones((SPAN, 1), np.float32)
+ROOT = np.float32(math.sqrt(WIDTH))
 TOGETHER = 96  # windows scored at once, few enough to stay in the processor's cache
 
 
@@ -66,16 +67,16 @@ def held_out(doc_id: str | None) -> bool:
     return zlib.crc32((doc_id or "").encode()) % 7 == 2
 
 
-class Subwords:
-    """The id of each word's leading subword, by a public vocabulary of ranks."""
+class Subwords(dict[bytes, bytes]):
+    """The subwords of each word, by a public vocabulary of ranks, as packed 16-bit numbers."""
     loaded: dict[str, "Subwords"] = {}
 
     def __init__(self, path: str):
         import tiktoken
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
+        self.size = len(ranks)
         self.encoding = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.known: dict[bytes, int] = {}
 
     @classmethod
     def of(cls, path: str) -> "Subwords":
@@ -84,17 +85,15 @@ class Subwords:
             cls.loaded[path] = cls(path)
         return cls.loaded[path]
 
-    def leading(self, words: list[bytes]) -> list[int]:
-        known = self.known
-        for word in set(words).difference(known):
-            if len(known) >= CACHE_WORDS:
-                known.clear()
-                return self.leading(words) if len(set(words)) < CACHE_WORDS else [self._first(w) for w in words]
-            known[word] = self._first(word)
-        return list(map(known.__getitem__, words))
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= CACHE_WORDS:
+            self.clear()
+        found = self[word] = array("H", self.encoding.encode_ordinary(" " + word.decode(errors="ignore"))).tobytes()
+        return found
 
-    def _first(self, word: bytes) -> int:
-        return self.encoding.encode_ordinary(" " + word.decode(errors="ignore"))[0]
+    def spell(self, words: list[bytes]) -> np.ndarray:
+        """All subwords of the words, in order."""
+        return np.frombuffer(b"".join(map(self.__getitem__, words)), np.uint16)
 
 
 def group_size(rare: int) -> int:
@@ -105,96 +104,114 @@ def shapes(rare: int) -> dict[str, tuple[int, ...]]:
     """Shapes of all weights of a model with so many rarer subwords."""
     if not rare:
         return SHAPES
-    groups = -(-rare // group_size(rare))
-    return SHAPES | {"rare": (rare, WIDTH), "group": (groups, WIDTH), "group_bias": (groups,),
-                     "member": (rare, WIDTH), "member_bias": (rare,)}
+    each = group_size(rare)
+    groups = -(-rare // each)
+    return SHAPES | {"ids": (RARE + rare, WIDTH), "group": (groups, WIDTH), "group_bias": (groups,),
+                     "stretch": (groups, WIDTH), "member": (each, WIDTH), "member_bias": (rare,)}
 
 
 def unpack(flat: np.ndarray, rare: int = 0) -> dict[str, np.ndarray]:
     """Views of the weights by name."""
-    all_ = shapes(rare)
-    ends = np.cumsum([math.prod(s) for s in all_.values()])
-    return {n: part.reshape(s) for (n, s), part in zip(all_.items(), np.split(flat, ends[:-1]))}
-
-
-def choices(chosen: np.ndarray, rare: int) -> Iterator[tuple[str, slice, np.ndarray, np.ndarray]]:
-    """The choices that name rarer subwords: each one's group, then its place in the group.
-
-    Gives the table and the part of it to choose from, the tokens concerned and what they choose.
-    """
-    each = group_size(rare)
-    group = chosen // each
-    yield "group", slice(None), np.arange(len(chosen)), group
-    order = np.argsort(group, kind="stable")
-    for own in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
-        if len(own):
-            first = int(group[own[0]]) * each
-            yield "member", slice(first, first + each), own, chosen[own] - first
+    found, at = {}, 0
+    for name, shape in shapes(rare).items():
+        found[name] = flat[at:at + math.prod(shape)].reshape(shape)
+        at += found[name].size
+    return found
 
 
 def first_choice(ids: np.ndarray) -> np.ndarray:
     return np.where(ids < RARE, ids, REST)
 
 
-def forward(w: dict[str, np.ndarray], seen: np.ndarray):
-    """What the model knows after each token of ``seen`` (windows by SPAN ids), and what led to it."""
-    x = w["ids"][first_choice(seen)] + w["places"]
-    if "rare" in w:
-        there = np.nonzero(seen >= RARE)
-        x[there] += w["rare"][seen[there] - RARE]
-    q, k, v = x @ w["query"], x @ w["key"], x @ w["value"]
+def lowered(z: np.ndarray) -> np.ndarray:
+    """The scores, with rows whose exp could overflow moved down in place."""
+    if z.size and z.max() > 60:
+        z -= np.maximum(z.max(-1, keepdims=True) - 60, 0)
+    return z
+
+
+def forward(w: dict[str, np.ndarray], seen: np.ndarray, fresh: int = SPAN):
+    """What the model knows after each of the last ``fresh`` tokens of windows, and what led to it."""
+    x = w["ids"].take(seen, 0)
+    x += w["places"]
+    own = x[:, SPAN - fresh:]
+    q, k, v = own @ (w["query"] / ROOT), x @ w["key"], x @ w["value"]
     a = q @ np.ascontiguousarray(k.transpose(0, 2, 1))
-    a /= np.float32(math.sqrt(WIDTH))
-    a += HIDDEN
-    a = np.exp(np.minimum(a, 60, out=a), out=a)  # far above any trained score, below overflow
-    total = a @ ONES
-    return x + a @ v / total, (x, q, k, v, a, total)
+    a += HIDDEN[SPAN - fresh:]
+    total = np.exp(lowered(a), out=a) @ ONES
+    found = a @ v
+    found /= total
+    return own + found, (x, q, k, v, a, total, found)
+
+
+def choices(w: dict[str, np.ndarray], h: np.ndarray, ids: np.ndarray) -> Iterator[tuple]:
+    """The choices that name each id: one of the common ones, then the rest's group, then the place in it.
+
+    Gives the choice's name, the rows concerned (rarer ids in order), their groups, what is known there,
+    the scores of all options, what to add to each option's score, and the option taken.
+    """
+    yield "out", slice(None), None, h, h @ w["out"].T, w["bias"], first_choice(ids)
+    rows = np.flatnonzero(ids >= RARE)
+    if not len(rows):
+        return
+    each = len(w["member"])
+    rows = rows[np.argsort(ids[rows])]
+    group, place = np.divmod(ids[rows] - RARE, each)
+    known = h.take(rows, 0)
+    yield "group", rows, group, known, known @ w["group"].T, w["group_bias"], group
+    usual = np.full((len(w["group"]), each), NEVER, np.float32)
+    usual.ravel()[:len(w["member_bias"])] = w["member_bias"]
+    known *= w["stretch"].take(group, 0)
+    z = known @ w["member"].T
+    z += usual.take(group, 0)
+    yield "member", rows, group, known, z, np.zeros(each, np.float32), place
 
 
 def gradient(w: dict[str, np.ndarray], seen: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Gradient of the mean cross entropy; tokens wanted as -1 don't count."""
-    h, (x, q, k, v, a, total) = forward(w, seen)
-    a /= total
-    flat = (-1, WIDTH)
-    counts = np.flatnonzero(wanted.ravel() >= 0)
-    count = np.float32(max(1, len(counts)))
-    known = h.reshape(flat)[counts]
-    # The largest array of a step, so it is changed in place and as rarely as possible.
-    p = known @ w["out"].T
-    p += w["bias"]
-    np.exp(np.minimum(p, 60, out=p), out=p)
-    p /= (p @ ALL_IDS * count)[:, None]
-    p[np.arange(len(p)), first_choice(wanted.ravel()[counts])] -= 1 / count
-    g = {"out": p.T @ known, "bias": np.ones(len(p), np.float32) @ p}
-    dh = np.zeros_like(h)
-    dh.reshape(flat)[counts] = p @ w["out"]
-    if "rare" in w:
-        g |= {n: np.zeros_like(w[n]) for n in ("rare", "group", "group_bias", "member", "member_bias")}
-        there = np.nonzero(wanted >= RARE)
-        known, more = h[there], dh[there]
-        for name, part, own, choice in choices(wanted[there] - RARE, len(w["rare"])):
-            z = known[own] @ w[name][part].T + w[name + "_bias"][part]
-            p = np.exp(z - z.max(-1, keepdims=True))
-            p /= p.sum(-1, keepdims=True)
-            p[np.arange(len(own)), choice] -= 1
-            p /= count
-            g[name][part], g[name + "_bias"][part] = p.T @ known[own], p.sum(0)
-            more[own] += p @ w[name][part]
-        dh[there] = more
-    dv, da = a.transpose(0, 2, 1) @ dh, dh @ v.transpose(0, 2, 1)
-    ds = a * (da - (da * a).sum(-1, keepdims=True)) / np.float32(math.sqrt(WIDTH))
-    dq, dk = ds @ k, ds.transpose(0, 2, 1) @ q
-    dx = dh + dq @ w["query"].T + dk @ w["key"].T + dv @ w["value"].T
+    h, (x, q, k, v, a, total, found) = forward(w, seen)
+    flat, shape = h.reshape(-1, WIDTH), h.shape
+    counts = (wanted.ravel() >= 0).astype(np.float32)
+    counts /= max(1, counts.sum())
+    slope = np.zeros(sum(part.size for part in w.values()), np.float32)
+    g = unpack(slope, len(w.get("member_bias", ())))
+    dh = np.zeros_like(flat)
+    for name, rows, group, known, z, bias, taken in choices(w, flat, wanted.ravel()):
+        # The largest arrays of a step, so they are changed in place and as rarely as possible.
+        p, usual = np.exp(lowered(z), out=z), np.exp(bias)
+        sums = p @ usual
+        p[np.arange(len(p)), taken] -= sums / usual[taken]
+        share = counts[rows] / sums
+        g[name][:] = (p.T @ (known * share[:, None])) * usual[:, None]
+        back = p @ (w[name] * usual[:, None])
+        back *= share[:, None]
+        if name == "member":
+            starts = np.flatnonzero(np.diff(group, prepend=-1))
+            g["stretch"][group[starts]] = np.add.reduceat(back * flat.take(rows, 0), starts)
+            p *= share[:, None]
+            apart = np.zeros((len(w["group"]), p.shape[1]), np.float32)
+            apart[group[starts]] = np.add.reduceat(p, starts)
+            g["member_bias"][:] = apart.ravel()[:len(w["member_bias"])]
+            back *= w["stretch"].take(group, 0)
+        else:
+            g["bias" if name == "out" else "group_bias"][:] = (share @ p) * usual
+        dh[rows] += back
+    dh = dh.reshape(shape)
+    spread = dh / total
+    dv = a.transpose(0, 2, 1) @ spread
+    da = spread @ np.ascontiguousarray(v.transpose(0, 2, 1))
+    da -= np.einsum("bsw,bsw->bs", spread, found)[:, :, None]
+    a *= da
+    dq, dk = a @ k, a.transpose(0, 2, 1) @ q
+    dq /= ROOT
+    dx, x = dh.reshape(-1, WIDTH), x.reshape(-1, WIDTH)
     for name, d in (("query", dq), ("key", dk), ("value", dv)):
-        g[name] = x.reshape(flat).T @ d.reshape(flat)
-    g["places"] = dx.sum(0)
-    is_id = np.zeros((seen.size, IDS + 1), np.float32)
-    is_id[np.arange(seen.size), first_choice(seen).ravel()] = 1
-    g["ids"] = is_id.T @ dx.reshape(flat)
-    if "rare" in w:
-        there = np.nonzero(seen >= RARE)
-        np.add.at(g["rare"], seen[there] - RARE, dx[there])
-    return np.concatenate([g[n].ravel() for n in w])
+        d = d.reshape(-1, WIDTH)
+        g[name][:] = x.T @ d
+        dx += d @ w[name].T
+    g["places"][:] = dx.reshape(shape).sum(0)
+    np.add.at(g["ids"].reshape(-1), (seen.reshape(-1, 1) * WIDTH + np.arange(WIDTH)).ravel(), dx.ravel())
+    return slope
 
 
 def descend(flat: np.ndarray, windows: np.ndarray, batch: int = 64, rate: float = 0.01,
@@ -207,7 +224,7 @@ def descend(flat: np.ndarray, windows: np.ndarray, batch: int = 64, rate: float
     for t, at in enumerate(range(0, len(windows), batch), 1):
         part = windows[at:at + batch]
         slope = gradient(unpack(flat, rare), np.maximum(part[:, :-1], 0), part[:, 1:])
-        used = np.flatnonzero(slope)
+        used = np.flatnonzero(slope != 0)
         slope = slope[used]
         m[used] = m_used = 0.9 * m[used] + 0.1 * slope
         v[used] = v_used = 0.99 * v[used] + 0.01 * slope ** 2
@@ -215,18 +232,15 @@ def descend(flat: np.ndarray, windows: np.ndarray, batch: int = 64, rate: float
     return flat
 
 
-def windows_of(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Overlapping windows over a text: what each sees and the tokens it scores (-1: not here).
+def windows_of(ids: np.ndarray) -> np.ndarray:
+    """Overlapping windows over a text (SPAN + 1 ids each, -1 after its end).
 
     The first window scores all its tokens, each later one its last FRESH.
     """
     n = max(0, -(-(len(ids) - SPAN) // FRESH)) + 1
-    padded = np.full(1 + (n - 1) * FRESH + SPAN, -1, np.int64)
+    padded = np.full(1 + (n - 1) * FRESH + SPAN, -1, np.int32)
     padded[0], padded[1:len(ids) + 1] = IDS, ids
-    both = np.lib.stride_tricks.sliding_window_view(padded, SPAN + 1)[::FRESH]
-    wanted = both[:, 1:].copy()
-    wanted[1:, :SPAN - FRESH] = -1
-    return np.maximum(both[:, :-1], 0), wanted
+    return np.lib.stride_tricks.sliding_window_view(padded, SPAN + 1)[::FRESH]
 
 
 def training_windows(ids: np.ndarray) -> np.ndarray:
@@ -237,28 +251,22 @@ def training_windows(ids: np.ndarray) -> np.ndarray:
 
 
 def context_gain(w: dict[str, np.ndarray], texts: list[np.ndarray], usual: np.ndarray) -> np.ndarray:
-    """Per text, the sum over tokens of log10 P(id | context) - log10 P(id)."""
+    """Per text, the sum over tokens of log10 P(id | context), less each id's ``usual`` (a natural log)."""
     total = np.zeros(len(texts))
-    pairs = [windows_of(t) for t in texts]
-    owner = np.repeat(np.arange(len(texts)), [len(s) for s, _ in pairs])
-    seen, wanted = (np.concatenate(c) for c in zip(*pairs)) if pairs else (np.empty((0, SPAN), int),) * 2
-    rarer = []
-    for at in range(0, len(seen), TOGETHER):
-        h, _ = forward(w, seen[at:at + TOGETHER])
-        row, col = np.nonzero(wanted[at:at + TOGETHER] >= 0)
-        z = h[row, col] @ w["out"].T + w["bias"]
-        ids = wanted[at:at + TOGETHER][row, col]
-        own = np.minimum(z[np.arange(len(z)), first_choice(ids)], 60)
-        gain = own - np.log(np.exp(np.minimum(z, 60, out=z), out=z) @ ALL_IDS) - usual[ids]
-        total += np.bincount(owner[at:at + TOGETHER][row], gain, len(texts))
-        there = ids >= RARE
-        rarer.append((h[row[there], col[there]], ids[there] - RARE, owner[at:at + TOGETHER][row[there]]))
-    if "rare" in w and rarer:
-        known, chosen, owner = (np.concatenate(c) for c in zip(*rarer))
-        for name, part, own, choice in choices(chosen, len(w["rare"])):
-            z = np.minimum(known[own] @ w[name][part].T + w[name + "_bias"][part], 60)
-            gain = z[np.arange(len(own)), choice] - np.log(np.exp(z).sum(-1))
-            total += np.bincount(owner[own], gain, len(texts))
+    cut = [windows_of(t) for t in texts]
+    for windows, owner, fresh in (
+            (np.concatenate([c[:1] for c in cut]), np.arange(len(cut)), SPAN),
+            (np.concatenate([c[1:] for c in cut]), np.repeat(np.arange(len(cut)), [len(c) - 1 for c in cut]), FRESH)):
+        for at in range(0, len(windows), TOGETHER):
+            part = windows[at:at + TOGETHER]
+            h, _ = forward(w, np.maximum(part[:, :-1], 0), fresh)
+            ids = part[:, SPAN + 1 - fresh:].ravel()
+            gain = -usual.take(np.maximum(ids, 0)).astype(float)
+            for _, rows, _, _, z, bias, taken in choices(w, h.reshape(-1, WIDTH), ids):
+                own = lowered(z)[np.arange(len(z)), taken] + bias[taken]
+                gain[rows] += own - np.log(np.exp(z, out=z) @ np.exp(bias))
+            gain[ids < 0] = 0
+            total += np.bincount(owner[at:at + TOGETHER], gain.reshape(-1, fresh).sum(1), len(texts))
     return total / math.log(10)
 
 
@@ -278,23 +286,24 @@ def train(docs: DataFrame, id_of: np.ndarray, usual: np.ndarray, vocabulary: str
           n_tokens: int) -> np.ndarray:
     """Weights of the attention model, from all tokens of every training document."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        subwords, number = Subwords.of(vocabulary), itertools.count()
+        subwords, number, long = Subwords.of(vocabulary), itertools.count(), 4 * (SPAN + 1)
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                if held_out(doc_id):
-                    continue
-                ids = np.append(id_of[subwords.leading(words_of(text))], END)
-                rows += [(doc_id, next(number), w.tobytes()) for w in training_windows(ids)]
-                if len(rows) >= PER_PARTITION:
-                    yield pd.DataFrame(rows, columns=["doc_id", "number", "ids"])
-                    rows = []
-            yield pd.DataFrame(rows, columns=["doc_id", "number", "ids"])
+            for at in range(0, len(batch), 256):
+                part, names, windows = batch.iloc[at:at + 256], [], []
+                for doc_id, text in zip(part["doc_id"], part["text"]):
+                    if not held_out(doc_id):
+                        ids = np.append(id_of[subwords.spell(words_of(text))], END)
+                        packed = training_windows(ids).tobytes()
+                        windows += [packed[start:start + long] for start in range(0, len(packed), long)]
+                        names += [doc_id] * (len(windows) - len(names))
+                if windows:
+                    order = list(itertools.islice(number, len(names)))
+                    yield pd.DataFrame({"doc_id": names, "number": order, "ids": windows})
 
     rare = max(0, len(usual) - RARE)
     size = sum(map(math.prod, shapes(rare).values()))
     # A text's last window is half full on average.  A partition's windows outweigh the weights it returns.
-    parts = max(1, round((n_tokens / SPAN + n_docs / 2) / max(PER_PARTITION, (size - SIZE) // 4)))
+    parts = max(1, round((n_tokens / SPAN + n_docs / 2) / max(PER_PARTITION, size - SIZE)))
     # Dealt by name and number, not by content, so the windows of copies spread over all partitions.
     windows = stored(docs.mapInPandas(cut, "doc_id string, number bigint, ids binary").repartition(
         parts, F.xxhash64("doc_id", "number")).select("ids"), "lm-windows")
@@ -303,6 +312,7 @@ def train(docs: DataFrame, id_of: np.ndarray, usual: np.ndarray, vocabulary: str
     first = unpack(flat, rare)
     first["bias"][:] = usual[:IDS]
     if rare:
+        first["stretch"] += 1
         first["member_bias"][:] = usual[RARE:]
         first["group_bias"][:] = np.log(np.add.reduceat(np.exp(usual[RARE:]), np.arange(0, rare, group_size(rare))))
     for turn in range(ROUNDS):
@@ -326,7 +336,7 @@ def score_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
 
     Returns one row per input row: doc_id, held_out, n_tokens (words and one
     end), n_known (tokens seen in training), train_tokens, base_score (log10
-    probability by add-one word counts alone) and score (with the attention
+    probability by add-one word counts) and score (log10 probability by the attention
     model).  A null text is empty and scores its end.  Repeated rows score alike.
     """
     rows = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text")
@@ -337,60 +347,67 @@ def score_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
     n_train, types = sums.words + ends, sums.types + (ends > 0)
     floor = math.log10(n_train + types + 1)
 
-    def lead(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def spell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        subwords = Subwords.of(vocabulary)
         for batch in batches:
-            yield pd.DataFrame({"lead": Subwords.of(vocabulary).leading(batch["word"].tolist()), "n": batch["n"]})
+            words = batch["word"].tolist()
+            times = np.repeat(batch["n"].to_numpy(np.int64), [len(subwords[w]) // 2 for w in words])
+            found = pd.Series(times).groupby(subwords.spell(words)).sum()
+            yield pd.DataFrame({"subword": found.index, "n": found.to_numpy()})
     # One row for each subword of the vocabulary at most.
-    leads = counts.select("word", "n").mapInPandas(lead, "lead int, n bigint").groupBy("lead").agg(
-        F.sum(F.col("n") + 1).alias("n")).orderBy(F.desc("n"), "lead").toPandas()
-    rare = max(0, len(leads) - REST) + 1  # the last stands for subwords that training never meets
-    place = np.arange(len(leads))
-    id_of = np.full(65536, RARE + rare - 1, np.int64)
-    id_of[leads["lead"]] = np.where(place < REST, place, place - REST + RARE)
-    # As word counts are raised by one, a subword has the counts of its words, and one for all unknown ones.
-    mass = np.bincount(id_of[leads["lead"]], leads["n"], RARE + rare) + 1.0
-    mass[END] += ends
+    met = counts.select("word", "n").mapInPandas(spell, "subword int, n bigint").groupBy("subword").agg(
+        F.sum("n").alias("n")).orderBy(F.desc("n"), "subword").toPandas()
+    rare = max(0, len(met) - REST) + 1  # the last stands for subwords that training never meets
+    place = np.arange(len(met))
+    id_of = np.full(65536, RARE + rare - 1, np.int32)
+    id_of[met["subword"]] = np.where(place < REST, place, place - REST + RARE)
+    # Counts are raised by one; all subwords that training never meets count as one.
+    mass = np.zeros(RARE + rare)
+    mass[id_of[met["subword"]]] = met["n"] + 1
+    mass[END], mass[-1] = ends + 1, 1
     mass[REST] = mass[RARE:].sum()
-    usual = (np.log(mass) - floor * math.log(10)).astype(np.float32)
+    with np.errstate(divide="ignore"):
+        usual = np.maximum(np.log(mass / mass[:IDS].sum()), NEVER).astype(np.float32)
     spark = docs.sparkSession.sparkContext
-    model = spark.broadcast((train(rows, id_of, usual, vocabulary, ends, n_train), id_of, usual))
+    model = spark.broadcast((train(rows, id_of, usual, vocabulary, ends, int(met["n"].sum()) + ends), id_of))
 
     # Every task knows the HEAD most frequent words; the others meet their counts in a join.
     head = counts.orderBy(F.desc("n"), "word").limit(HEAD).toPandas()
-    frequent = spark.broadcast(dict(zip(map(bytes, head["word"]), head["n"].tolist())))
+    frequent = spark.broadcast(dict(zip(map(bytes, head["word"]), np.log10(head["n"] + 1).tolist())))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         subwords, known = Subwords.of(vocabulary), frequent.value
-        flat, id_of, usual = model.value
-        weights = unpack(flat, len(usual) - RARE)
+        flat, id_of = model.value
+        weights = unpack(flat, rare)
+        # Each subword that training never met has an equal part of what they have together.
+        parts = np.zeros(RARE + rare)
+        parts[-1] = math.log(max(1, np.count_nonzero(id_of[:subwords.size] == len(parts) - 1)))
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part, out, texts = batch.iloc[at:at + 256], [], []
                 for doc_id, text in zip(part["doc_id"], part["text"]):
                     words = words_of(text)
-                    texts.append(np.append(id_of[subwords.leading(words)], END))
+                    texts.append(np.append(id_of[subwords.spell(words)], END))
                     found = list(map(known.get, words))
-                    rare = Counter(w for w, n in zip(words, found) if n is None)
-                    own = np.array([n for n in found if n is not None] + [ends], float)
-                    out.append((doc_id, held_out(doc_id), len(words) + 1, len(own) - (ends == 0),
-                                np.log10(own + 1).sum() - floor * (len(words) + 1), list(rare), list(rare.values())))
+                    others = Counter(itertools.compress(words, map(operator.not_, found)))
+                    out.append((doc_id, held_out(doc_id), len(words) + 1, len(words) - others.total() + (ends > 0),
+                                math.fsum(filter(None, found)) + math.log10(ends + 1) - floor * (len(words) + 1),
+                                list(others), list(others.values())))
                 table = pd.DataFrame(out, columns=["doc_id", "held_out", "n_tokens", "n_known", "base", "words", "times"])
-                yield table.assign(gain=context_gain(weights, texts, usual))
+                yield table.assign(score=context_gain(weights, texts, parts))
 
     scored = stored(rows.mapInPandas(score, (
         "doc_id string, held_out boolean, n_tokens bigint, n_known bigint, base double, "
-        "words array<binary>, times array<bigint>, gain double")).withColumn("row", F.monotonically_increasing_id()),
+        "words array<binary>, times array<bigint>, score double")).withColumn("row", F.monotonically_increasing_id()),
         "lm-scores")
-    rare = scored.select("row", F.explode(F.arrays_zip("words", "times")).alias("w")).select(
+    others = scored.select("row", F.explode(F.arrays_zip("words", "times")).alias("w")).select(
         "row", F.col("w.words").alias("word"), F.col("w.times").alias("times"))
-    more = rare.join(counts, "word").groupBy("row").agg(
+    more = others.join(counts, "word").groupBy("row").agg(
         F.sum("times").alias("known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("sum"))
-    base = F.col("base") + F.coalesce("sum", F.lit(0.0))
     return scored.drop("words", "times").join(more, "row", "left").select(
         F.col("doc_id").cast("bigint").alias("doc_id"), "held_out", "n_tokens",
         (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
-        F.lit(n_train).cast("long").alias("train_tokens"), base.alias("base_score"),
-        (base + F.col("gain")).alias("score"))
+        F.lit(n_train).cast("long").alias("train_tokens"), (F.col("base") + F.coalesce("sum", F.lit(0.0))).alias("base_score"), "score")
 
 
 def default_vocabulary() -> str:

@@ -367,7 +367,7 @@ def test_windows_of_copies_spread(spark, monkeypatch):
 
 
 def test_words_of_a_subword_share_its_probability(docs, monkeypatch):
-    """All words with one leading subword, and one for the unknown ones, add up to the subword's own share."""
+    """Each subword of every word counts, wherever in the word it stands; one more stands for all unknown ones."""
     used = []
     train = language_model.train
     monkeypatch.setattr(language_model, "train", lambda *args: used.append(args) or train(*args))
@@ -377,15 +377,31 @@ def test_words_of_a_subword_share_its_probability(docs, monkeypatch):
     counts = Counter(w for r in rows if not r["held_out"] for w in language_model.words_of(TEXTS[r["doc_id"]]))
     assert b"x" * 5000 in counts
     ends = sum(not r["held_out"] for r in rows)
-    total = sum(counts.values()) + ends + len(counts) + 2
-    shares = defaultdict(lambda: 1 / total)
-    for (word, n), lead in zip(counts.items(), language_model.Subwords.of(vocabulary).leading(list(counts))):
-        shares[int(id_of[lead])] += (n + 1) / total
+    subwords = Counter()
+    for word, n in counts.items():
+        for subword in language_model.Subwords.of(vocabulary).spell([word]).tolist():
+            subwords[subword] += n
+    total = sum(subwords.values()) + ends + len(subwords) + 2
+    shares = {int(id_of[subword]): (n + 1) / total for subword, n in subwords.items()}
+    assert len(shares) == len(subwords)
+    shares[len(usual) - 1] = 1 / total
     shares[language_model.END] = (ends + 1) / total
     for i, share in shares.items():
         assert math.exp(usual[i]) == pytest.approx(share, rel=1e-4)
 
 
+def test_every_subword_is_trained_on_and_scored(spark, monkeypatch):
+    word, doc_id = "unbelievablenesswards", next(str(i) for i in range(99) if not language_model.held_out(str(i)))
+    ids = language_model.Subwords.of(language_model.default_vocabulary()).spell([word.encode()] * 40)
+    assert len(ids) > 2 * 40
+    windows = windows_trained_on(spark, monkeypatch, [(doc_id, f"{word} " * 40)])
+    assert sum((np.frombuffer(r["ids"], np.int32)[1:] >= 0).sum() for r in windows) == len(ids) + 1
+    # Weights of zero give each of the common ids the same chance.
+    weights = language_model.unpack(np.zeros(language_model.SIZE, np.float32))
+    score = language_model.context_gain(weights, [ids % 50], np.zeros(language_model.IDS))
+    assert score[0] == pytest.approx(-len(ids) * math.log10(language_model.IDS), rel=1e-4)
+
+
 def test_language_model_base_scores(docs, nothing):
     vocabulary = language_model.default_vocabulary()
     rows = language_model.score_texts(docs, vocabulary).collect()
