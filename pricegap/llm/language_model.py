@@ -407,7 +407,8 @@ def score_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
     return scored.drop("words", "times").join(more, "row", "left").select(
         F.col("doc_id").cast("bigint").alias("doc_id"), "held_out", "n_tokens",
         (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
-        F.lit(n_train).cast("long").alias("train_tokens"), (F.col("base") + F.coalesce("sum", F.lit(0.0))).alias("base_score"), "score")
+        F.lit(n_train).cast("long").alias("train_tokens"),
+        (F.col("base") + F.coalesce("sum", F.lit(0.0))).alias("base_score"), "score")
 
 
 def default_vocabulary() -> str:
